@@ -1,7 +1,17 @@
-"""Mean prices that misread prices cannot distort, by dropping outliers until none is left."""
+"""Mean prices that misread prices cannot distort, by dropping outliers until none is left.
+
+Clipping can take dozens of repeats, too many to spend a Spark job on each. Spark therefore reduces
+a category's prices to a bounded number of very narrow cells, and one task repeats the clipping on
+those. That is exact for as long as the limits fall between cells. When a limit cuts through a
+cell, Spark builds new cells from the prices that remain.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,69 +25,98 @@ from shelfmart.workspace import materialize, materialize_measured
 # Keeps a price that lies exactly on the limit from being dropped by a rounding error.
 _MARGIN = 1 + 1e-11
 
+_PROGRESS = """
+    category STRING, rounds INT, all_rows BIGINT, floor DOUBLE, ceiling DOUBLE, unfinished BOOLEAN,
+    kept_rows BIGINT, avg_price DOUBLE, lowest_price DOUBLE, highest_price DOUBLE
+"""
 
-def _review(prices: DataFrame, limits: DataFrame, deviations: float) -> DataFrame:
-    """Summarise the prices within each category's limits, and narrow the limits to their spread.
 
-    Log prices are measured from the last mean, so that the variance loses no precision.
-    """
-    rows, price, offset = F.col("count"), F.col(PRICE), F.log(PRICE) - F.col("centre")
+def _cells(prices: DataFrame, limits: DataFrame, max_cells: int) -> DataFrame:
+    """Summaries of the prices within each category's limits, in cells of equal logarithmic width."""
+    log_price, rows, floor = F.log(PRICE), F.col("count"), F.col("floor")
+    width = (F.col("ceiling") - floor) / (max_cells - 1)
+    edge = floor + width * F.zeroifnull(F.floor(F.try_divide(log_price - floor, width)))
+    # Measured from the cell's edge, the variance loses no precision.
+    offset = log_price - F.col("edge")
     shift = weighted_mean(offset, rows)
-    spread = F.sqrt(F.abs(weighted_mean(offset * offset, rows) - shift * shift))
-    summaries = (
+    return (
         join_groups(prices, limits, ["category"])
-        .where(F.log(PRICE).between(F.col("floor"), F.col("ceiling")))
-        .groupBy(*limits.columns)
+        .where(log_price.between(floor, F.col("ceiling")))
+        .withColumn("edge", edge)
+        .groupBy(*limits.columns, "edge")
         .agg(
-            F.sum(rows).alias("kept_rows"),
-            weighted_mean(price, rows).alias("avg_price"),
-            F.min(price).alias("lowest_price"),
-            F.max(price).alias("highest_price"),
-            (F.col("centre") + shift).alias("mean"),
-            (deviations * _MARGIN * spread).alias("reach"),
+            F.sum(rows).alias("rows"),
+            F.sum(rows * F.col(PRICE)).alias("price_sum"),
+            F.min(PRICE).alias("lowest_price"),
+            F.max(PRICE).alias("highest_price"),
+            F.min(log_price).alias("low"),
+            F.max(log_price).alias("high"),
+            (F.col("edge") + shift).alias("centre"),
+            F.abs(weighted_mean(offset * offset, rows) - shift * shift).alias("variance"),
         )
     )
-    lowest, highest = F.log("lowest_price"), F.log("highest_price")
-    floor, ceiling = F.col("mean") - F.col("reach"), F.col("mean") + F.col("reach")
-    drops = (lowest < highest) & ((lowest < floor) | (highest > ceiling))
-    return summaries.withColumns(
-        {
-            "drops": drops,
-            "rounds": F.col("rounds") + drops.cast("int"),
-            "centre": F.col("mean"),
-            "floor": F.greatest(floor, lowest),
-            "ceiling": F.least(ceiling, highest),
-        }
-    )
 
 
-def clipped_category_prices(listings: DataFrame, deviations: float = 3.0) -> DataFrame:
-    """Per category, drop prices whose logarithm is far from the mean, again and again.
+def _clipper(deviations: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The work of one task, as a closure so that executors need not import this package."""
+
+    def clip(cells: pd.DataFrame) -> pd.DataFrame:
+        progress, unfinished = cells[["category", "all_rows"]].head(1), False
+        rounds, floor, ceiling = (cells[name].iloc[0] for name in ("rounds", "floor", "ceiling"))
+        while not unfinished and cells.low.min() < cells.high.max():
+            mean = np.average(cells.centre, weights=cells.rows)
+            variance = np.average(cells.variance + (cells.centre - mean) ** 2, weights=cells.rows)
+            reach = deviations * _MARGIN * np.sqrt(variance)
+            floor, ceiling = max(floor, mean - reach), min(ceiling, mean + reach)
+            inside = (cells.low >= floor) & (cells.high <= ceiling)
+            if inside.all():
+                break
+            touching = (cells.high >= floor) & (cells.low <= ceiling)
+            cells, rounds, unfinished = cells[touching], rounds + 1, (touching & ~inside).any()
+        return progress.assign(
+            rounds=rounds,
+            floor=floor,
+            ceiling=ceiling,
+            unfinished=unfinished,
+            kept_rows=cells.rows.sum(),
+            avg_price=cells.price_sum.sum() / cells.rows.sum(),
+            lowest_price=cells.lowest_price.min(),
+            highest_price=cells.highest_price.max(),
+        )
+
+    return clip
+
 
-    The listings are read once. Each repeat works on the counts of distinct prices, and only on
-    the categories that are still changing.
+def clipped_category_prices(
+    listings: DataFrame, deviations: float = 3.0, max_cells: int = 100_000
+) -> DataFrame:
+    """Per category, keep dropping the prices whose logarithm is ``deviations`` from the mean.
+
+    ``rounds`` counts the repeats that dropped something. ``max_cells`` bounds the rows that a task
+    holds and does not change the result.
     """
     if deviations < 1:
         raise ValueError("a limit below one deviation could drop every price")
     prices = materialize(listings.where(is_priced()).groupBy("category", PRICE).count())
-    limits = prices.groupBy("category").agg(
-        F.sum("count").alias("all_rows"),
-        F.lit(0).alias("rounds"),
-        weighted_mean(F.log(PRICE), F.col("count")).alias("centre"),
-        F.min(F.log(PRICE)).alias("floor"),
-        F.max(F.log(PRICE)).alias("ceiling"),
+    limits, waiting = materialize_measured(
+        prices.groupBy("category").agg(
+            F.lit(0).alias("rounds"),
+            F.sum("count").alias("all_rows"),
+            F.min(F.log(PRICE)).alias("floor"),
+            F.max(F.log(PRICE)).alias("ceiling"),
+        )
     )
-    finished = []
-    while True:
-        reviewed, changing = materialize_measured(
-            _review(prices, limits, deviations), counted=F.col("drops")
+    results = []
+    while waiting.rows or not results:
+        cells = _cells(prices, waiting.join_side(limits), max_cells)
+        progress, waiting = materialize_measured(
+            cells.groupBy("category").applyInPandas(_clipper(deviations), _PROGRESS),
+            counted=F.col("unfinished"),
         )
-        finished.append(reviewed.where(~F.col("drops")))
-        if not changing.rows:
-            break
-        limits = changing.join_side(reviewed.where("drops").select(*limits.columns))
+        results.append(progress.where(~F.col("unfinished")))
+        limits = progress.where("unfinished").select(*limits.columns)
 
     dropped = (F.col("all_rows") - F.col("kept_rows")).alias("dropped_rows")
-    return union_all(finished).select(
+    return union_all(results).select(
         "category", "rounds", "kept_rows", dropped, "avg_price", "lowest_price", "highest_price"
     )

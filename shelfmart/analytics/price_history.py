@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from shelfmart.functions.listings import has_instant, is_named, is_priced
 from shelfmart.functions.times import time_slot
+from shelfmart.operators.joins import join_groups
 from shelfmart.schemas import NAME, PRICE
+from shelfmart.workspace import materialize
 
 _COLUMNS = [NAME, "version_number", "price", "valid_from", "valid_to", "instants"]
 
@@ -40,7 +42,7 @@ def price_intervals(listings: DataFrame, slot_seconds: int = 3600) -> DataFrame:
     ``valid_to`` is the start of the next interval, and null for the current one. The result does
     not depend on ``slot_seconds``.
     """
-    stretches = _intervals_within_slots(listings, slot_seconds)
+    stretches = materialize(_intervals_within_slots(listings, slot_seconds))
     opens_slot = F.col("stretch") == 0
     at_edge = opens_slot | F.isnull("valid_to")
 
@@ -62,9 +64,7 @@ def price_intervals(listings: DataFrame, slot_seconds: int = 3600) -> DataFrame:
     # A slot's last stretch knows its version, and those before it count back from there.
     before_slot = (F.col("version_number") - F.col("stretch")).alias("opening_version")
     busy_slots = edges.where(F.col("stretch") > 1).select(NAME, "slot", before_slot)
-    inner = (
-        stretches.where(~at_edge)
-        .join(busy_slots, [NAME, "slot"])
-        .withColumn("version_number", F.col("opening_version") + F.col("stretch"))
+    inner = join_groups(stretches.where(~at_edge), busy_slots, [NAME, "slot"]).withColumn(
+        "version_number", F.col("opening_version") + F.col("stretch")
     )
     return joined_up.select(*_COLUMNS).unionByName(inner.select(*_COLUMNS))

@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+
 
 def row_hash(names: Iterable[str], seed: int = 0) -> Column:
     """A 64-bit hash of some columns. Unlike Spark's own, it tells which of them are null."""
@@ -19,6 +21,7 @@ def unit_fraction(hashed: Column) -> Column:
     return (F.shiftrightunsigned(hashed, 12) + 0.5) / 2.0**52
 
 
-def fingerprint(text: Column | str) -> Column:
-    """128 bits of SHA-256 in hexadecimal: an id that different texts do not share in practice."""
-    return F.substring(F.sha2(text, 256), 1, 32)
+def fingerprint(*values: Column | str) -> Column:
+    """The first 128 bits of the values' SHA-256: an id that different values never share in practice."""
+    as_text = F.to_json(F.struct(*values), _EXACT_JSON)
+    return F.substring(F.unhex(F.sha2(as_text, 256)), 1, 16)

@@ -18,7 +18,7 @@ def quoted(name: str) -> str:
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or back quotes."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
 
 
 def normalize_name(header: str) -> str:

@@ -118,7 +118,7 @@ def resolve_products(raw_listings: DataFrame) -> DataFrame:
         .agg(plainest.alias("plainest"), F.count("*").alias("names"), *_merged_history())
         .select(
             "component",
-            fingerprint("plainest.title").alias("product_id"),
+            F.hex(fingerprint("plainest.title")).alias("product_id"),
             F.col("plainest")[NAME].alias("master_name"),
             F.col("category.value").alias("category"),
             F.col("latest_price.value").alias("latest_price"),

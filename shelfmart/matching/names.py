@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmart.functions.evaluation import computed_once
 from shelfmart.functions.listings import is_named
 from shelfmart.functions.text import letters_and_digits, words
 from shelfmart.operators.set_similarity import similar_pairs
@@ -18,14 +19,15 @@ def respelled_listings(fact: DataFrame) -> DataFrame:
         fact.where(is_named())
         .groupBy(NAME)
         .count()
-        .groupBy(letters_and_digits(NAME).alias("name_key"))
+        .withColumn("name_key", computed_once(letters_and_digits(NAME)))
+        .where(F.col("name_key") != "")
+        .groupBy("name_key")
         .agg(
             usual_name.alias("usual_name"),
             F.count("*").alias("spellings"),
             F.sum("count").alias("listings"),
         )
-        # As one condition, the test of the key stays above the grouping instead of on every row.
-        .where(F.length("name_key") * (F.col("spellings") - 1) > 0)
+        .where(F.col("spellings") > 1)
     )
 
 

@@ -20,48 +20,45 @@ from shelfmart.workspace import scratch_table
 _ANY_NAME = ""
 
 
-def _best_categories(names: DataFrame, counts: DataFrame, smoothing: float) -> DataFrame:
-    """The likeliest category of each name. Words that were never seen in training are ignored."""
-    is_word, count = F.col("word") != _ANY_NAME, F.col("count")
-    vocabulary = counts.select("word").distinct().count()
-    sizes = counts.groupBy("category").agg(F.sum(count).alias("size"))
-    # A word adds a cost that depends on the category alone, and a gain if the category has it.
-    cost = F.log(F.col("size") / smoothing + vocabulary)
-    gain = F.when(is_word, F.log1p(count / smoothing)).otherwise(F.log(count))
-    first_category = F.min("category").over(Window.partitionBy("word"))
-    weights = counts.select(
-        "word",
-        "category",
-        # Exact sums make ties, and with them the predictions, independent of row order.
-        gain.cast("decimal(18,9)").alias("gain"),
-        (is_word & (F.col("category") == first_category)).alias("counts_word"),
-    )
-    known_words = F.sum("known_words").over(Window.partitionBy(NAME))
+def _words_of(names: DataFrame) -> DataFrame:
+    return names.withColumn("word", F.explode(F.array_append(words(NAME), _ANY_NAME)))
+
+
+def _train(examples: DataFrame, smoothing: float) -> DataFrame:
+    """One row per word, with its ``evidence`` for each category that it was seen in.
+
+    In log likelihood, every known word of a name has a ``cost`` that depends on the category
+    alone, and a ``gain`` if the category has that word.
+    """
+    counts = scratch_table(_words_of(examples).groupBy("word", "category").count(), "word_counts")
+    count, vocabulary = F.col("count"), counts.select("word").distinct().count()
+    costs = counts.groupBy("category").agg(F.log(F.sum(count) / smoothing + vocabulary).alias("cost"))
+    gain = F.when(F.col("word") == _ANY_NAME, F.log(count)).otherwise(F.log1p(count / smoothing))
+    # Decimals add up exactly, so that ties and predictions do not depend on the order of rows.
+    evidence = F.struct("category", "cost", gain.cast("decimal(8,5)").alias("gain"))
+    weights = join_groups(counts, costs, ["category"])
+    return weights.groupBy("word").agg(F.collect_list(evidence).alias("evidence"))
+
+
+def _likeliest(names: DataFrame, model: DataFrame) -> DataFrame:
+    """The likeliest category of each name. Words that the model has never seen are ignored."""
+    known_words = F.count("*").over(Window.partitionBy(NAME)) - 1
+    surprise = F.col("known_words") * F.col("cost") - F.sum("gain")
     return (
-        join_groups(_words_of(names), weights, ["word"])
-        .groupBy(NAME, "category")
-        .agg(F.sum("gain").alias("gain"), F.count_if("counts_word").alias("known_words"))
+        join_groups(_words_of(names), model, ["word"])
         .withColumn("known_words", known_words)
-        .transform(join_groups, sizes, ["category"])
+        .select(NAME, "known_words", F.inline("evidence"))
+        .groupBy(NAME, "known_words", "category", "cost")
+        .agg(surprise.alias("surprise"))
         .groupBy(NAME)
-        .agg(
-            F.min(F.struct(F.col("known_words") * cost - F.col("gain"), "category"))["category"].alias(
-                "predicted_category"
-            )
-        )
+        .agg(F.min(F.struct("surprise", "category"))["category"].alias("predicted_category"))
     )
 
 
-def _words_of(names: DataFrame) -> DataFrame:
-    return names.withColumn("word", F.explode(F.array_append(words(NAME), _ANY_NAME)))
-
-
 def predict_category(dim_product: DataFrame, smoothing: float = 0.1) -> DataFrame:
     """A category for each name that has none (``missing``) and for each ``held_out`` name."""
     products = dim_product.where(is_named())
     examples = products.where(F.col("category").isNotNull() & ~is_held_out()).distinct()
-    counts = scratch_table(_words_of(examples).groupBy("word", "category").count(), "word_counts")
-
     role = F.when(F.count("category") == 0, "missing").when(is_held_out(), "held_out")
     asked = products.groupBy(NAME).agg(role.alias("row_role")).dropna()
-    return asked.join(_best_categories(asked.select(NAME), counts, smoothing), NAME, "left")
+    return asked.join(_likeliest(asked, _train(examples, smoothing)), NAME, "left")

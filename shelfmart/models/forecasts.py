@@ -3,11 +3,12 @@
 Each monthly series is smoothed by Holt's method (Hyndman and Athanasopoulos, "Forecasting:
 Principles and Practice", chapter 8), with the smoothing rates that predicted its own past best.
 Histories are too short for a season per category, so the season is shared: what all categories did
-in the same month a year earlier, against the months around it.
+in the same month of earlier years, against the months around it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +29,9 @@ _PRIOR_VARIANCE = 0.04
 
 _SEASON_MONTHS_AROUND = 3
 
+# A series as it was known at the end of the month ``cutoff``.
+_SERIES = ("cutoff", "category", "measure")
+
 
 def monthly_history(listings: DataFrame) -> DataFrame:
     """Per category and ``month``: the median product's price and the mean product's discount share.
@@ -48,21 +52,37 @@ def monthly_history(listings: DataFrame) -> DataFrame:
     return join_groups(shares, prices.agg(median_of_ranks("price").alias("typical_price")), keys)
 
 
-def _unbounded_series(history: DataFrame) -> DataFrame:
-    """Log prices and log odds, on which forecasts cannot leave the range of possible values."""
+def _series(listings: DataFrame) -> tuple[DataFrame, int]:
+    """Log prices and log odds, on which no forecast is impossible; and the last month among them."""
     share = (F.col("discount_share") * F.col("products") + 0.5) / (F.col("products") + 1)
-    return history.withColumns(
-        {"typical_price": F.log("typical_price"), "discount_share": F.log(share / (1 - share))}
-    ).unpivot(["category", "month"], ["typical_price", "discount_share"], "measure", "value")
+    measures = {"typical_price": F.log("typical_price"), "discount_share": F.log(share / (1 - share))}
+    series = materialize(
+        monthly_history(listings)
+        .withColumns(measures)
+        .unpivot(["category", "month"], list(measures), "measure", "value")
+    )
+    return series, series.agg(F.max("month")).first()[0] or 0
+
 
+def _month_of_year() -> Column:
+    return (F.col("month") % 12).alias("month_of_year")
 
-def _seasons(series: DataFrame) -> DataFrame:
-    around = Window.partitionBy("category", "measure").orderBy("month")
-    around = around.rangeBetween(-_SEASON_MONTHS_AROUND, _SEASON_MONTHS_AROUND)
+
+def _seasons(known: DataFrame) -> DataFrame:
+    """How far each month of the year stands out, beyond what chance would explain."""
+    series = Window.partitionBy(*_SERIES)
+    in_order = series.orderBy("month")
+    around = in_order.rangeBetween(-_SEASON_MONTHS_AROUND, _SEASON_MONTHS_AROUND)
+    rise, run = (F.col(name) - F.lag(name).over(in_order) for name in ("value", "month"))
+    slope = F.zeroifnull(F.percentile("slope", 0.5).over(series))
+    shared = F.avg("surprise")
+    chance = 2 * F.stddev("surprise") / F.sqrt(F.count("*"))
     return (
-        series.withColumn("surprise", F.col("value") - F.percentile("value", 0.5).over(around))
-        .groupBy("measure", (F.col("month") + 12).alias("month"))
-        .agg(F.percentile_approx("surprise", 0.5).alias("season"))
+        known.withColumn("slope", rise / run)
+        .withColumn("level", F.col("value") - slope * (F.col("month") - F.col("cutoff")))
+        .withColumn("surprise", F.col("level") - F.percentile("level", 0.5).over(around))
+        .groupBy("cutoff", "measure", _month_of_year())
+        .agg((F.signum(shared) * F.greatest(F.abs(shared) - chance, F.lit(0))).alias("season"))
     )
 
 
@@ -88,15 +108,52 @@ def _smoothed(points: Column, level_rate: Column, trend_rate: Column) -> Column:
 def _fit(series: DataFrame) -> DataFrame:
     """One row per series with its best smoothing. A series has one point per month."""
     points = F.sort_array(F.collect_list(F.struct("month", "value")))
-    fits = F.transform(
-        F.lit(_RATES),
-        lambda rates: _smoothed(F.col("points"), rates[0], rates[1]).withField("rates", rates),
-    )
+    months = F.size("points")
+
+    def candidate(rates: Column) -> Column:
+        return _smoothed(F.col("points"), rates[0], rates[1]).withField("rates", rates)
+
+    def by_merit(fit: Column) -> Column:
+        """Akaike's criterion, by which a trend must earn its two further parameters."""
+        penalty = F.when(fit.rates[1] > 0, 4).otherwise(0)
+        return F.struct(months * F.log(fit.errors) + penalty, fit.alias("fit"))
+
+    best = F.array_min(F.transform(F.transform(F.lit(_RATES), candidate), by_merit))["fit"]
     return (
-        series.groupBy("category", "measure")
-        .agg(points.alias("points"))
-        .select("category", "measure", F.size("points").alias("months"), F.array_min(fits).alias("fit"))
-        .select("category", "measure", "months", "fit.*")
+        series.groupBy(*_SERIES)
+        .agg(points.alias("points"), F.max_by("observed", "month").alias("last_observed"))
+        .withColumn("fit", best)
+        .select(*_SERIES, "last_observed", months.alias("months"), "fit.*")
+    )
+
+
+def _forecasts(series: DataFrame, cutoffs: Iterable[int], horizon: int, coverage: float) -> DataFrame:
+    """The ``expected`` value and its ``margin`` for the months after each cutoff."""
+    known = series.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+    known = known.where(F.col("month") <= F.col("cutoff"))
+    seasons, season = _seasons(known), F.zeroifnull("season")
+
+    def with_season(rows: DataFrame) -> DataFrame:
+        keys = ["cutoff", "measure", "month_of_year"]
+        return join_groups(rows.select("*", _month_of_year()), seasons, keys, "left")
+
+    adjusted = with_season(known).withColumns(
+        {"observed": F.col("value"), "value": F.col("value") - season}
+    )
+
+    steps, alpha, beta = F.col("month") - F.col("origin"), F.col("rates")[0], F.col("rates")[1]
+    growth = alpha**2 + alpha * beta * steps + beta**2 * steps * (2 * steps - 1) / 6
+    deviation = F.sqrt(F.col("errors") / F.col("months") * (1 + (steps - 1) * growth))
+    ahead = (
+        _fit(adjusted)
+        .withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        .withColumn("month", F.col("cutoff") + F.col("months_ahead"))
+    )
+    return with_season(ahead).withColumns(
+        {
+            "expected": F.col("level") + steps * F.col("trend") + season,
+            "margin": NormalDist().inv_cdf((1 + coverage) / 2) * deviation,
+        }
     )
 
 
@@ -108,31 +165,37 @@ def forecast_category_prices(
     ``typical_price`` and ``discount_share`` are as in :func:`monthly_history`. Each comes with a
     ``_low`` and a ``_high`` end of a range that should hold the outcome with chance ``coverage``.
     """
-    series = _unbounded_series(materialize(monthly_history(listings)))
-    (last_month,) = series.agg(F.max("month")).first()
-    seasons, season = _seasons(series), F.zeroifnull("season")
-    adjusted = series.join(seasons, ["measure", "month"], "left")
-    adjusted = adjusted.withColumn("value", F.col("value") - season)
-
-    steps, alpha, beta = F.col("month") - F.col("origin"), F.col("rates")[0], F.col("rates")[1]
-    growth = alpha**2 + alpha * beta * steps + beta**2 * steps * (2 * steps - 1) / 6
-    deviation = F.sqrt(F.col("errors") / F.col("months") * (1 + (steps - 1) * growth))
-    margin = NormalDist().inv_cdf((1 + coverage) / 2) * deviation
-    expected = F.col("level") + steps * F.col("trend") + season
-
+    series, last_month = _series(listings)
+    expected, margin = F.col("expected"), F.col("margin")
     restore = {"typical_price": F.exp, "discount_share": lambda odds: 1 / (1 + F.exp(-odds))}
     ends = {"": expected, "_low": expected - margin, "_high": expected + margin}
+    columns = (
+        F.max(F.when(F.col("measure") == measure, undo(end))).alias(measure + suffix)
+        for measure, undo in restore.items()
+        for suffix, end in ends.items()
+    )
+    forecasts = _forecasts(series, [last_month], horizon, coverage)
+    return forecasts.groupBy("category", *year_and_month("month"), "months_ahead").agg(*columns)
+
+
+def forecast_accuracy(
+    listings: DataFrame, cutoffs: int = 6, horizon: int = 3, coverage: float = 0.9
+) -> DataFrame:
+    """How the forecasts would have fared had they been made in each of the last months.
+
+    One row per measure and ``months_ahead``. Errors are mean absolute differences of log prices or
+    log odds; ``naive_error`` is that of expecting no change from the last known month.
+    """
+    series, last_month = _series(listings)
+    error = F.abs(F.col("value") - F.col("expected"))
+    forecasts = _forecasts(series, range(last_month - cutoffs, last_month), horizon, coverage)
     return (
-        _fit(adjusted)
-        .withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-        .withColumn("month", F.col("months_ahead") + F.lit(last_month))
-        .join(seasons, ["measure", "month"], "left")
-        .groupBy("category", *year_and_month("month"), "months_ahead")
+        join_groups(forecasts, series, ["category", "measure", "month"])
+        .groupBy("measure", "months_ahead")
         .agg(
-            *(
-                F.max(F.when(F.col("measure") == measure, undo(end))).alias(measure + suffix)
-                for measure, undo in restore.items()
-                for suffix, end in ends.items()
-            )
+            F.count("*").alias("forecasts"),
+            F.avg(error).alias("error"),
+            F.avg(F.abs(F.col("value") - F.col("last_observed"))).alias("naive_error"),
+            F.avg((error <= F.col("margin")).cast("int")).alias("within_range"),
         )
     )

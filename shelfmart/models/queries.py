@@ -31,3 +31,8 @@ def predict_discount(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_category_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's typical price and discount share for the next three months, with ranges."""
     return forecasts.forecast_category_prices(read_listings(spark, data_dir))
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far such forecasts would have been off over the last six months."""
+    return forecasts.forecast_accuracy(read_listings(spark, data_dir))

@@ -21,8 +21,7 @@ from shelfmart.schemas import DERIVED_COLUMNS, NUMBER_COLUMNS, PRICE, URL_COLUMN
 
 
 def _rewrite(df: DataFrame, names: Iterable[str], rule: Callable[[Column], Column]) -> DataFrame:
-    chosen = set(names)
-    return df.select([rule(column(c)).alias(c) if c in chosen else column(c) for c in df.columns])
+    return df.withColumns({name: rule(column(name)) for name in names if name in df.columns})
 
 
 def _derive(df: DataFrame, needs: Iterable[str], **derived: Column) -> DataFrame:
@@ -44,7 +43,7 @@ def normalize_names(df: DataFrame) -> DataFrame:
 
 def trim_all(df: DataFrame, skip: Collection[str] = ()) -> DataFrame:
     """Make every column text without outer spaces. Tabs and no-break spaces stay."""
-    return _rewrite(df, set(df.columns) - set(skip), lambda value: F.trim(value.cast("string")))
+    return _rewrite(df, (name for name in df.columns if name not in skip), F.trim)
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:

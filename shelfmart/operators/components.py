@@ -1,24 +1,32 @@
 """Connected components by graph contraction.
 
-Each step merges every node into a neighbour and keeps only the edges between what remains. Nodes
-are ranked by a hash, so the graph shrinks by a constant factor per step whatever its shape, and
-the number of steps grows with the logarithm of a component's size rather than with its length.
-See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
+In each step every task finds the components among the edges it happens to hold, every node merges
+into the best-ranked node that any task connected it to, and only the edges between what remains
+are kept. Nodes are ranked by a hash, so the graph shrinks by a constant factor per step whatever
+its shape, even if no two edges of a task touch. See Bögeholz, Brand and Todor, "In-database
+connected component analysis" (ICDE 2020).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.operators.joins import join_groups
+from shelfmart.schemas import struct_of
 from shelfmart.workspace import scratch_table
 
+# A task holds this many Arrow batches at a time: a million edges at Spark's default batch size.
+_BATCHES_AT_ONCE = 100
 
-def _first_in_rank(node: Column | str) -> Column:
-    return F.min(F.struct(F.xxhash64(node), F.col(node).alias("node")))["node"]
+
+def _first_in_rank(name: str) -> Column:
+    return F.min(F.struct(F.xxhash64(name), name))[name]
 
 
 def _follow(df: DataFrame, name: str, parents: DataFrame) -> DataFrame:
@@ -34,13 +42,33 @@ def _distinct_edges(pairs: DataFrame) -> DataFrame:
 
 
 def _choose_parents(edges: DataFrame) -> DataFrame:
-    """For each node, the first in rank among itself and its neighbours."""
+    """A better-ranked ``parent`` in the same component, for every node that has such a neighbour."""
+
+    # Nested, so that executors need not import this package.
+    def local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+            held = pa.Table.from_batches(chunk)
+            ends = pa.concat_arrays(held["a"].chunks + held["b"].chunks).dictionary_encode()
+            ranks = np.empty(len(ends.dictionary), dtype=np.int64)
+            ranks[ends.indices] = np.concatenate([held["rank_a"], held["rank_b"]])
+            by_rank = np.argsort(ranks)
+            nodes, pairs = ends.dictionary.take(by_rank), np.argsort(by_rank)[ends.indices]
+
+            roots, pairs = np.arange(len(nodes)), pairs.reshape(2, -1)
+            while (pairs[0] != pairs[1]).any():
+                np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+                pairs = roots[pairs]
+            yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})
+
+    node_type = edges.schema["a"].dataType
     return scratch_table(
-        edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        .select("node", F.explode(F.array("a", "b")).alias("near"))
+        edges.withColumns({"rank_a": F.xxhash64("a"), "rank_b": F.xxhash64("b")})
+        .mapInArrow(local_roots, struct_of(node=node_type, root=node_type))
+        .where(F.col("node") != F.col("root"))
         .groupBy("node")
-        .agg(_first_in_rank("near").alias("parent"))
-        .where(F.col("node") != F.col("parent")),
+        .agg(_first_in_rank("root").alias("parent")),
         "parents",
     )
 

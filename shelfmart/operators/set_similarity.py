@@ -93,13 +93,13 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def similar_pairs(df: DataFrame, name: str, words: Column, threshold: float) -> DataFrame:
     """``name_a`` < ``name_b`` and their ``similarity``, for all pairs that reach the threshold.
 
-    ``name`` is a unique column, and ``words`` an array of distinct words without spaces. Rows
-    without words are left out.
+    ``name`` is a unique column, and ``words`` an array of distinct words. Rows without words are
+    left out.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(10_000)
-    set_id = F.unhex(fingerprint(F.array_join(F.sort_array("words"), " ")))
+    set_id = fingerprint(F.sort_array("words"))
     members = scratch_table(
         df.select(name, words.alias("words")).withColumn("set_id", set_id), "word_sets"
     ).where(F.size("words") > 0)

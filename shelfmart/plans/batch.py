@@ -7,8 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from itertools import dropwhile
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfmart.operators.arrivals import last_delivery_per_month
 from shelfmart.operators.cleaning import clean_listings
@@ -45,28 +44,21 @@ def replace_delivered_months(raw_listings: DataFrame, deliveries: DataFrame, zon
     clean(last_delivery_per_month(raw_listings, deliveries), zone)
 
 
-def write_star(mart: Mart, zone_rows: DataFrame, fact_by_month: bool = False) -> int:
-    """Replace the curated star with that of the given rows, and return their number."""
-    star = split_star(zone_rows)
-    written = Observation()
-    counted = star.fact_sales.observe(written, F.count("*").alias("rows"))
-    mart.curated.write(star._replace(fact_sales=counted), fact_by_month)
-    log.info("split %d rows into %s", written.get["rows"], mart.curated.root)
-    return written.get["rows"]
-
-
 def split(mart: Mart, input_folder: str | None = None, fact_by_month: bool = False) -> int:
     """The split job, on the mart's zone or another folder under its root. Returns the rows read.
 
     The columns are taken from the files, and nothing is written if any needed one is missing.
     """
     zone = mart.folder(input_folder) if input_folder else mart.zone
-    return write_star(mart, parquet_scan(mart.spark, zone), fact_by_month)
+    mart.curated.write(split_star(parquet_scan(mart.spark, zone)), fact_by_month)
+    rows = mart.curated.read().fact_sales.count()
+    log.info("split %d rows of %s", rows, zone)
+    return rows
 
 
-def rebuild_star(mart: Mart) -> int:
+def rebuild_star(mart: Mart, fact_by_month: bool = False) -> None:
     """Split a zone that only checked feeds have written, without inspecting its files first."""
-    return write_star(mart, read_zone(mart.spark, mart.zone))
+    mart.curated.write(split_star(read_zone(mart.spark, mart.zone)), fact_by_month)
 
 
 def load(mart: Mart) -> None:

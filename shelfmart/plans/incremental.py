@@ -92,9 +92,9 @@ def refresh_months(mart: Mart, months: Collection[Partition]) -> DataFrame:
     )
 
 
-def refresh_changed_months(mart: Mart, feed: DataFrame) -> DataFrame:
+def refresh_changed_months(mart: Mart, feed: DataFrame, number_mode: str = "strip") -> DataFrame:
     """Let a feed replace its months in the zone and in the star; return the star's changes."""
-    with cached(clean_listings(feed)) as cleaned:
+    with cached(clean_listings(feed, number_mode=number_mode)) as cleaned:
         require_columns(cleaned.columns, STAR_COLUMNS, "the feed, once cleaned,")
         write_zone(cleaned, mart.zone)
         months = partitions_of(cleaned, MONTH)
@@ -107,8 +107,10 @@ def _remove_misfiled(zone: str, keys: DataFrame) -> None:
     A key's instant tells its month, but rows written by other tools may have lost theirs.
     """
     spark = keys.sparkSession
-    misfiled = read_zone(spark, zone).where(~has_month()).join(keys, OBSERVATION_KEY, "left_semi")
-    for partition in partitions_of(misfiled, MONTH):
+    misfiled = read_zone(spark, zone).where(~has_month() & has_instant())
+    if misfiled.isEmpty():
+        return
+    for partition in partitions_of(misfiled.join(keys, OBSERVATION_KEY, "left_semi"), MONTH):
         folder = partition_folder(zone, MONTH, partition)
         others = spark.read.parquet(folder).join(keys, OBSERVATION_KEY, "left_anti")
         overwrite_unpartitioned(materialize(others), folder)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfmart.sources.catalog import Database
 from shelfmart.sources.curated import CuratedStar
 from shelfmart.sources.warehouse import Warehouse
+from shelfmart.sources.zone import write_zone
 from shelfmart.workspace import new_folder, unique_name
 
 
@@ -21,9 +22,12 @@ class Mart:
     database_name: str = "shelfmart"
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Mart:
-        """A new, empty mart in the session's shared folder."""
-        return cls(spark, new_folder(spark, "mart"), unique_name("mart"))
+    def scratch(cls, spark: SparkSession, listings: DataFrame | None = None) -> Mart:
+        """A new mart in the session's shared folder: empty, or with cleaned listings in its zone."""
+        mart = cls(spark, new_folder(spark, "mart"), unique_name("mart"))
+        if listings is not None:
+            write_zone(listings, mart.zone)
+        return mart
 
     def folder(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"

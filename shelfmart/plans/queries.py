@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmart.operators.star import split_star as split_rows
 from shelfmart.operators.star import union_all
 from shelfmart.plans import batch, dimensions, guarded_load, incremental
 from shelfmart.plans.mart import Mart
@@ -17,14 +16,7 @@ from shelfmart.sources.jdbc import ExternalWarehouse
 from shelfmart.sources.parquet import no_rows, store
 from shelfmart.sources.replay import archived_id, land_csv_files
 from shelfmart.sources.tables import read_listings, read_star, read_tables, read_whole_feed
-from shelfmart.sources.zone import read_zone, write_zone
-
-
-def restored_mart(spark: SparkSession, data_dir: str) -> Mart:
-    """A new mart whose zone holds the archived cleaned listings."""
-    mart = Mart.scratch(spark)
-    write_zone(read_listings(spark, data_dir), mart.zone)
-    return mart
+from shelfmart.sources.zone import read_zone
 
 
 def _mart_with_csv_files(spark: SparkSession, data_dir: str) -> Mart:
@@ -42,7 +34,7 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_into_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the whole raw feed into the archived zone, where it replaces only its own months."""
-    mart = restored_mart(spark, data_dir)
+    mart = Mart.scratch(spark, read_listings(spark, data_dir))
     batch.clean(read_whole_feed(spark, data_dir), mart.zone)
     return read_zone(spark, mart.zone)
 
@@ -61,7 +53,7 @@ def clean_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_delivered_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone after each delivery in turn has replaced the months it contains."""
-    mart = restored_mart(spark, data_dir)
+    mart = Mart.scratch(spark, read_listings(spark, data_dir))
     delivered = read_tables(spark, data_dir, "raw_listings", "deliveries")
     batch.replace_delivered_months(*delivered, mart.zone)
     return read_zone(spark, mart.zone)
@@ -69,7 +61,7 @@ def replace_delivered_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the zone into the curated star; its three tables stacked."""
-    mart = restored_mart(spark, data_dir)
+    mart = Mart.scratch(spark, read_listings(spark, data_dir))
     batch.split(mart)
     return mart.curated.read().stacked()
 
@@ -92,7 +84,7 @@ def csv_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery drill: abandon a run twice, finish it, and count every layer's rows by month."""
-    mart = restored_mart(spark, data_dir)
+    mart = Mart.scratch(spark, read_listings(spark, data_dir))
     batch.BatchRun(mart, feeds={}).finish()
 
     feeds = {"archive": read_whole_feed(spark, data_dir)}
@@ -105,14 +97,14 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the raw feed to a built star by rewriting only its months; the star's changes."""
-    mart = restored_mart(spark, data_dir)
-    mart.curated.write(split_rows(read_zone(spark, mart.zone)), fact_by_month=True)
+    mart = Mart.scratch(spark, read_listings(spark, data_dir))
+    batch.rebuild_star(mart, fact_by_month=True)
     return incremental.refresh_changed_months(mart, read_whole_feed(spark, data_dir))
 
 
 def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone after merging the deliveries into it by product and instant."""
-    mart = restored_mart(spark, data_dir)
+    mart = Mart.scratch(spark, read_listings(spark, data_dir))
     incremental.upsert_observations(mart, *read_tables(spark, data_dir, "raw_listings", "deliveries"))
     return read_zone(spark, mart.zone, incremental.MERGED_ZONE)
 
@@ -141,6 +133,6 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_external_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload a JDBC warehouse that enforces its keys and widths; each table's rows by outcome."""
-    star, warehouse = read_star(spark, data_dir), ExternalWarehouse.from_settings(spark)
-    quarantine = Mart.scratch(spark).quarantine
+    warehouse = ExternalWarehouse.from_settings_or_in_memory(spark)
+    star, quarantine = read_star(spark, data_dir), Mart.scratch(spark).quarantine
     return guarded_load.load_with_quarantine(star, warehouse, quarantine, unique_keys=True)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.functions import csv_text
+from shelfmart.functions.evaluation import computed_once
 from shelfmart.functions.text import normalized_name
 from shelfmart.schemas import REQUIRED_FEED_COLUMNS
 
@@ -48,17 +49,19 @@ def check_headers(
 
 def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines that the tolerant reader would pad, cut or take for data, with the ``reason``."""
-    line = F.col("line_text")
-    surplus = F.signum(csv_text.field_count(line) - F.col("width")).cast("int")
+    line, outline = F.col("line_text"), F.col("outline")
+    fields = F.octet_length(outline) - F.octet_length(F.replace(outline, F.lit(",")))
     reason = (
         F.when(line == F.col("header_line"), "repeated_header")
-        .when(csv_text.ends_inside_quotes(line), "unclosed_quote")
-        .otherwise(F.get(F.lit(["too_few_fields", None, "too_many_fields"]), surplus + 1))
+        .when(outline.contains(',"'), "unclosed_quote")
+        .when(fields < F.col("width"), "too_few_fields")
+        .when(fields > F.col("width"), "too_many_fields")
     )
     return (
         _lines_with_header(files, lines)
+        .withColumn("outline", computed_once(csv_text.outline(line)))
         .select("line_id", "file_id", reason.alias("reason"), line)
-        .where(F.col("reason").isNotNull())
+        .dropna(subset="reason")
     )
 
 

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmart.functions.hashing import fingerprint
 from shelfmart.functions.numbers import first_number, stripped_number, sum_if
 from shelfmart.functions.times import iso_instant
 from shelfmart.operators import cleaning
@@ -56,25 +57,20 @@ def compare_number_readings(raw_listings: DataFrame) -> DataFrame:
 def repeat_causes(raw_listings: DataFrame) -> DataFrame:
     """Each delivery's distinct rows after each further cleaning step.
 
-    Every step regroups the distinct rows of the step before and carries the earlier counts along,
-    so the feed is read once.
+    A row leaves its SHA-256 fingerprint after every step, so the feed is read once and only the
+    fingerprints are shuffled.
     """
     steps = {
         "distinct_raw": lambda rows: rows,
-        "after_trim": cleaning.trim_all,
+        "after_trim": partial(cleaning.trim_all, skip=["delivery_id", "distinct_raw"]),
         "after_blanks": cleaning.blank_to_null,
         "after_urls": cleaning.drop_columns,
         "after_parsing": lambda rows: cleaning.parse_timestamp(cleaning.parse_numbers(rows)),
     }
-    steps["after_trim"] = partial(cleaning.trim_all, skip=["delivery_id", "raw_rows", *steps])
-
-    rows, counts = raw_listings.withColumn("raw_rows", F.lit(1)), ["raw_rows"]
-    for count, step in steps.items():
+    rows = raw_listings
+    for name, step in steps.items():
         rows = step(rows)
-        rows = (
-            rows.groupBy([name for name in rows.columns if name not in counts])
-            .agg(*(F.sum(name).alias(name) for name in counts))
-            .withColumn(count, F.lit(1))
-        )
-        counts.append(count)
-    return rows.groupBy("delivery_id").agg(*(F.sum(name).alias(name) for name in counts))
+        rows = rows.withColumn(name, fingerprint(*(c for c in FEED_COLUMNS if c in rows.columns)))
+    return rows.groupBy("delivery_id").agg(
+        F.count("*").alias("raw_rows"), *(F.count_distinct(name).alias(name) for name in steps)
+    )

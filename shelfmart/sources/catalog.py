@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.errors import LayoutError
 from shelfmart.functions.text import column, quoted
+from shelfmart.sources.files import absolute
 from shelfmart.workspace import new_folder, unique_name
 
 
@@ -27,12 +28,15 @@ class Database:
 
     def create(self) -> None:
         """Create the database unless it exists."""
-        location = self.location.replace("\\", "\\\\").replace("'", "\\'")
+        location = absolute(self.spark, self.location).replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION '{location}'")
 
     def qualified(self, table: str) -> str:
         return f"{quoted(self.name)}.{quoted(table)}"
 
+    def folder(self, table: str) -> str:
+        return absolute(self.spark, f"{self.location}/{table}")
+
     def has(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(table))
 
@@ -47,7 +51,7 @@ class Database:
             if catalog.getTable(name).tableType != "EXTERNAL":
                 raise LayoutError(f"{name} exists and is not a registered folder")
             self.spark.sql(f"DROP TABLE {name}")
-        registered = catalog.createTable(name, path=folder, source="parquet")
+        registered = catalog.createTable(name, path=absolute(self.spark, folder), source="parquet")
         if not registered.inputFiles():
             catalog.recoverPartitions(name)
 

@@ -40,6 +40,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root. Catalogs resolve relative ones elsewhere."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """How many levels the path lies below the root of its file system."""
     file_system, hadoop_path = _locate(spark, path)
@@ -74,7 +80,7 @@ def first_line(spark: SparkSession, path: str, encoding: str = "UTF-8") -> str |
         io = spark._jvm.java.io
         plain = codec.createInputStream(stream) if codec else stream
         reader = io.BufferedReader(io.InputStreamReader(plain, encoding))
-        lines = (line.removeprefix("﻿") for line in iter(reader.readLine, None))
+        lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
         return next((line for line in lines if line.strip()), None)
     finally:
         stream.close()

@@ -76,15 +76,19 @@ class ExternalWarehouse:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> ExternalWarehouse:
-        """The warehouse that the session names.
-
-        On a single machine an in-memory Derby database stands in for rehearsals. It opens no
-        port, and only this process can see it.
-        """
+        """The warehouse that the session names."""
         if url := spark.conf.get(URL_SETTING, None):
             return cls(spark, url)
-        if not runs_on_one_machine(spark):
-            raise SettingError(f"set {URL_SETTING} to the JDBC address of the warehouse")
+        raise SettingError(f"set {URL_SETTING} to the JDBC address of the warehouse")
+
+    @classmethod
+    def from_settings_or_in_memory(cls, spark: SparkSession) -> ExternalWarehouse:
+        """The session's warehouse, or for a rehearsal on one machine an empty Derby database.
+
+        That database opens no port, and only this process can see it.
+        """
+        if spark.conf.get(URL_SETTING, None) or not runs_on_one_machine(spark):
+            return cls.from_settings(spark)
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
         return cls(spark, f"jdbc:derby:memory:{unique_name('warehouse')};create=true")
 

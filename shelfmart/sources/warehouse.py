@@ -45,7 +45,7 @@ class Warehouse:
         for table in STAR_TABLES:
             if not self.database.has(table.name):
                 # With a path of its own, a table is found again by a catalog that forgot it.
-                folder = f"{self.database.location}/{table.name}"
+                folder = self.database.folder(table.name)
                 make_folder(spark, folder)
                 name = self.database.qualified(table.name)
                 spark.catalog.createTable(name, folder, "parquet", table.schema)
@@ -111,6 +111,6 @@ def write_clustered_fact(
         .drop("_bucket")
         .write.bucketBy(buckets, NAME)
         .sortBy(*MONTH)
-        .option("path", f"{database.location}/{table}")
+        .option("path", database.folder(table))
         .saveAsTable(database.qualified(table), format="parquet", mode="overwrite")
     )

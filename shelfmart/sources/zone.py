@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from shelfmart.operators.star import union_all
 from shelfmart.schemas import MONTH, ZONE
-from shelfmart.sources.files import exists
+from shelfmart.sources.files import exists, list_data
 from shelfmart.sources.parquet import (
     Partition,
     no_rows,
@@ -38,11 +38,13 @@ def read_zone(spark: SparkSession, zone: str, schema: StructType = ZONE) -> Data
 
 
 def parquet_scan(spark: SparkSession, path: str, *folders: str) -> DataFrame:
-    """A Parquet tree, or some of its folders, with every column that any of the files has.
+    """A zone, or some of its folders, with every column that any of the files has.
 
     Year and month come from the folder names. This reads every file's footer, so use
     :func:`read_zone` where the columns are known.
     """
+    if exists(spark, path) and not list_data(spark, path):
+        return no_rows(spark, ZONE)
     rows = spark.read.options(mergeSchema=True, basePath=path).parquet(*(folders or [path]))
     # Folder names give no type when every row is undated.
     return rows.withColumns({c: F.col(c).cast("int") for c in MONTH if c in rows.columns})

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from shelfmart.plans.batch import rebuild_star
 from shelfmart.plans.mart import Mart
-from shelfmart.plans.queries import restored_mart
 from shelfmart.sources.feeds import DELIVERY
 from shelfmart.sources.files import exists, list_data
 from shelfmart.sources.replay import LANDED_DELIVERY_OPTIONS, archived_id, land_deliveries
-from shelfmart.sources.tables import read_table, read_tables, stream_table
+from shelfmart.sources.tables import read_listings, read_table, read_tables, stream_table
 from shelfmart.sources.zone import read_zone
 from shelfmart.streaming.deliveries import (
     UP_TO,
@@ -52,7 +51,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the deliveries onto the archived zone, rebuilding the star after each; the last star."""
-    mart = _replay_deliveries(restored_mart(spark, data_dir), data_dir)
+    mart = _replay_deliveries(Mart.scratch(spark, read_listings(spark, data_dir)), data_dir)
     _catch_up(mart, *UP_TO["star"])
     if not exists(spark, mart.curated.root):
         rebuild_star(mart)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmart.functions.hashing import fingerprint
 from shelfmart.functions.text import trimmed_or_null
 from shelfmart.operators.cleaning import drop_duplicate_rows, trim_all
 from shelfmart.schemas import FEED_COLUMNS, LONG, NAME, TEXT, all_text, struct_of
@@ -32,7 +33,7 @@ class ListingArchive(LiveTable):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         year_month = F.regexp_substr("collected_at", F.lit(r"^\d{4}-\d\d"))
         month = F.replace(year_month, F.lit("-")).cast("int")
-        digest = F.unhex(F.sha2(F.to_json(F.array(*FEED_COLUMNS)), 256))
+        digest = fingerprint(*FEED_COLUMNS)
         rows = drop_duplicate_rows(batch).withColumns({"digest": digest, SHARD: month})
         if batch_id > 0:
             months = partitions_of(batch.withColumn(SHARD, month), [SHARD])
