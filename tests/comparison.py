@@ -46,6 +46,11 @@ def assert_rows(found: DataFrame | Iterable[Sequence], expected: Iterable[Sequen
     assert len(rows) == len(wanted), f"{len(rows)} rows instead of {len(wanted)}"
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan; after ``collect``, as adaptive execution finally ran it."""
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def _kinds(table: pa.Table) -> list[tuple[str, str]]:
     return [(c.name, str(c.type).removeprefix("large_").partition(",")[0]) for c in table.schema]
 
