@@ -71,7 +71,7 @@ def top_products_per_category(fact: DataFrame, dim_product: DataFrame, k: int =
 
 
 def _months_seen(listings: DataFrame, *keys: str) -> DataFrame:
-    """One row per product and ``month`` it was seen in, with the month it was ``last_seen`` before."""
+    """One row per product and ``month`` it was seen in; ``last_seen`` is its month before that."""
     last_seen = F.lag("month").over(Window.partitionBy(*keys, NAME).orderBy("month"))
     return (
         listings.where(is_named() & has_month())
@@ -166,5 +166,7 @@ def sponsored_gap_by_category(listings: DataFrame) -> DataFrame:
         .agg(median_of_ranks("mean"))
     )
     share = F.sum("rows") / F.sum(F.sum("rows")).over(Window.partitionBy("category"))
-    sizes = products.groupBy(*keys).agg(F.count("*").alias("products"), share.alias("listing_share"))
+    sizes = products.groupBy(*keys).agg(
+        F.count("*").alias("products"), share.alias("listing_share")
+    )
     return join_groups(sizes, medians, keys, "left")

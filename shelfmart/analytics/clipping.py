@@ -32,7 +32,7 @@ _PROGRESS = """
 
 
 def _cells(prices: DataFrame, limits: DataFrame, max_cells: int) -> DataFrame:
-    """Summaries of the prices within each category's limits, in cells of equal logarithmic width."""
+    """Summaries of the prices within each category's limits, in cells of equal log width."""
     log_price, rows, floor = F.log(PRICE), F.col("count"), F.col("floor")
     width = (F.col("ceiling") - floor) / (max_cells - 1)
     edge = floor + width * F.zeroifnull(F.floor(F.try_divide(log_price - floor, width)))

@@ -40,8 +40,12 @@ def discount_review_growth(fact: DataFrame) -> DataFrame:
     gains = (
         fact.where(is_named() & has_month() & F.col("number_of_reviews").isNotNull())
         .groupBy(NAME, *MONTH)
-        .agg(F.max("number_of_reviews").alias("reviews"), F.max("discount_flag").alias("discount_flag"))
-        .withColumn("gain", F.when(seen_next_month, F.lead("reviews").over(history) - F.col("reviews")))
+        .agg(
+            F.max("number_of_reviews").alias("reviews"),
+            F.max("discount_flag").alias("discount_flag"),
+        )
+        .withColumn("next_reviews", F.when(seen_next_month, F.lead("reviews").over(history)))
+        .withColumn("gain", F.col("next_reviews") - F.col("reviews"))
     )
     keys = [*MONTH, "discount_flag"]
     return (

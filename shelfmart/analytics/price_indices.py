@@ -17,7 +17,8 @@ BASE = 100.0
 
 
 def _monthly_prices(listings: DataFrame) -> DataFrame:
-    return listings.where(is_named() & has_month() & is_priced()).withColumn("month", month_number())
+    usable = listings.where(is_named() & has_month() & is_priced())
+    return usable.withColumn("month", month_number())
 
 
 def matched_price_index(listings: DataFrame) -> DataFrame:

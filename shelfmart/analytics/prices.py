@@ -24,7 +24,9 @@ def monthly_trend(fact: DataFrame) -> DataFrame:
         .groupBy(month_number().alias("month"))
         .agg(
             F.struct(
-                F.count("*").alias("rows"), F.sum(PRICE).alias("sum"), F.count(PRICE).alias("priced")
+                F.count("*").alias("rows"),
+                F.sum(PRICE).alias("sum"),
+                F.count(PRICE).alias("priced"),
             ).alias("totals")
         )
         .withColumn("until", last_before_next)
@@ -122,14 +124,16 @@ def _rank_correlation(listings: DataFrame) -> DataFrame:
         ranked = join_groups(ranked, ranks, ["category", value])
     x, y = F.col("x"), F.col("y")
     spread = F.sqrt(F.sum(rows * x * x) * F.sum(rows * y * y))
-    return ranked.groupBy("category").agg(F.try_divide(F.sum(rows * x * y), spread).alias("spearman"))
+    spearman = F.try_divide(F.sum(rows * x * y), spread)
+    return ranked.groupBy("category").agg(spearman.alias("spearman"))
 
 
 def price_rating_correlation(listings: DataFrame) -> DataFrame:
     """Per category, the linear and the rank correlation of price and rating; null if undefined."""
     used = listings.where(is_priced() & is_rated())
     both_vary = (F.min(PRICE) < F.max(PRICE)) & (F.min("rating") < F.max("rating"))
-    pearson = F.try_divide(F.covar_pop(PRICE, "rating"), F.stddev_pop(PRICE) * F.stddev_pop("rating"))
+    spread = F.stddev_pop(PRICE) * F.stddev_pop("rating")
+    pearson = F.try_divide(F.covar_pop(PRICE, "rating"), spread)
     linear = used.groupBy("category").agg(
         F.count("*").alias("listings"), F.when(both_vary, pearson).alias("pearson")
     )

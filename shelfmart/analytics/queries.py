@@ -116,7 +116,7 @@ def discount_review_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct products at three levels, from one stored sketch per category and month."""
+    """Estimated distinct products at three levels, from a stored sketch per category and month."""
     summaries = sketches.product_sketches(read_listings(spark, data_dir))
     return sketches.distinct_products(store(summaries, new_folder(spark, "product_sketches")))
 

@@ -58,7 +58,8 @@ WITH seen AS (
     FROM {DATED_FACTS}
 ), judged AS (
     SELECT *, turn = min(turn) OVER (PARTITION BY product_name) AS is_new,
-        EXISTS (FROM seen b WHERE b.product_name = a.product_name AND b.turn = a.turn - 1) AS stayed,
+        EXISTS (FROM seen b WHERE b.product_name = a.product_name AND b.turn = a.turn - 1)
+            AS stayed,
         EXISTS (FROM seen b WHERE b.product_name = a.product_name AND b.turn = a.turn + 1) AS stays
     FROM seen a
 )
@@ -86,7 +87,8 @@ RATING_TRANSITIONS = f"""
 WITH usual AS (
     SELECT product_name, m, rating_bucket FROM {DATED_FACTS} WHERE rating IS NOT NULL
     GROUP BY 1, 2, 3
-    QUALIFY row_number() OVER (PARTITION BY product_name, m ORDER BY count(*) DESC, rating_bucket) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY product_name, m ORDER BY count(*) DESC, rating_bucket) = 1
 )
 SELECT a.rating_bucket AS from_bucket, b.rating_bucket AS to_bucket, count(*) AS moves,
     count(*) / sum(count(*)) OVER (PARTITION BY a.rating_bucket) AS move_share
@@ -154,7 +156,8 @@ FROM prices WINDOW w AS (PARTITION BY category, crawl_year, crawl_month)
 
 BEST_VALUE_FRONTIER = f"""
 WITH offers AS (
-    SELECT DISTINCT category, crawl_year, crawl_month, product_name, current_discounted_price, rating
+    SELECT DISTINCT category, crawl_year, crawl_month, product_name, current_discounted_price,
+        rating
     FROM {DATED_LISTINGS} WHERE current_discounted_price > 0 AND rating < 6
 )
 FROM offers a WHERE NOT EXISTS (

@@ -14,16 +14,23 @@ from shelfmart.errors import SchemaError, ShelfmartError
 from shelfmart.functions.numbers import NUMBER_READERS
 from shelfmart.plans import batch, guarded_load, incremental
 from shelfmart.plans.mart import Mart
+from shelfmart.quality import constraints, reconciliation
 from shelfmart.reports.publishing import REPORTS, publish_reports
 from shelfmart.session import build_session
 from shelfmart.sources.feeds import Feed
 from shelfmart.sources.jdbc import URL_SETTING, ExternalWarehouse
-from shelfmart.streaming.deliveries import UP_TO, DeliveryStream
+from shelfmart.sources.parquet import store
+from shelfmart.sources.tables import SCHEMAS
+from shelfmart.sources.zone import read_zone
+from shelfmart.streaming import notifications, raw_listings, sightings
+from shelfmart.streaming.deliveries import DeliveryStream
+from shelfmart.streaming.follow_ups import UP_TO
 from shelfmart.streaming.sinks import EVERY_TEN_MINUTES
 
 log = logging.getLogger(__name__)
 
-SUCCESS, FAILURE, FEEDS_REFUSED = 0, 1, 3
+# Exit statuses. The last means that the command ran to its end but met faulty data.
+SUCCESS, FAILURE, FAULTS_FOUND = 0, 1, 3
 
 QUERY_PACKAGES = (
     "plans",
@@ -37,6 +44,17 @@ QUERY_PACKAGES = (
     "operators",
 )
 
+# Each live table's class and the kind of rows that it consumes.
+LIVE_TABLES = {
+    "monthly_snapshot": (sightings.MonthlySnapshot, "transformed_listings"),
+    "latest_prices": (sightings.LatestPrices, "transformed_listings"),
+    "price_drop_alerts": (sightings.PriceDropAlerts, "transformed_listings"),
+    "crawl_sessions": (sightings.CrawlSessions, "transformed_listings"),
+    "listing_archive": (raw_listings.ListingArchive, "raw_listings"),
+    "unknown_products": (raw_listings.UnknownProducts, "raw_listings"),
+    "rebuild_triggers": (notifications.RebuildTriggers, "storage_notifications"),
+}
+
 Query = Callable[[SparkSession, str], DataFrame]
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
@@ -90,7 +108,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     refused = batch.csv_to_warehouse(
         _mart(spark, args), args.location, args.run_id, args.numbers, **dict(args.csv_option)
     )
-    return FEEDS_REFUSED if refused else SUCCESS
+    return FAULTS_FOUND if refused else SUCCESS
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,11 +121,39 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Process deliveries as they land in the root's folder named raw."""
     stream = DeliveryStream(
-        _mart(spark, args), UP_TO[args.up_to], options=dict(args.csv_option), number_mode=args.numbers
+        _mart(spark, args),
+        UP_TO[args.up_to],
+        options=dict(args.csv_option),
+        number_mode=args.numbers,
     )
     stream.start(None if args.once else args.every).awaitTermination()
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a live table under the root current from a folder to which Parquet files are added."""
+    mart, (kind, source) = _mart(spark, args), LIVE_TABLES[args.table]
+    rows = spark.readStream.schema(SCHEMAS[source]).parquet(args.folder)
+    table = kind.in_mart(mart, f"live/{args.table}")
+    table.start(rows, None if args.once else args.every).awaitTermination()
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Check the curated star against its declarations and the zone, and store the findings."""
+    mart = _mart(spark, args)
+    star = mart.curated.read_as_found()
+    months = reconciliation.reconcile(read_zone(spark, mart.zone), star.fact_sales)
+    audits = {
+        "broken_keys": constraints.broken_keys(star),
+        "orphaned_facts": constraints.orphaned_facts(star),
+        "overwide_text": constraints.overwide_text(star),
+        "months_out_of_step": months.where("NOT in_step"),
+    }
+    folder = mart.folder("audits")
+    found = {name: store(rows, f"{folder}/{name}").count() for name, rows in audits.items()}
+    print(*(f"{name}: {count}" for name, count in found.items()), sep="\n")
+    return FAULTS_FOUND if any(found.values()) else SUCCESS
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the standard reports of the warehouse for dashboards."""
     mart = _mart(spark, args)
@@ -129,11 +175,11 @@ def _key_and_value(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    mart = argparse.ArgumentParser(add_help=False)
+def _shared_options() -> list[argparse.ArgumentParser]:
+    """The options of all commands that work on a mart, read CSV, or run a stream."""
+    mart, csv, timing = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     mart.add_argument("--root", required=True, help="the mart's storage root")
     mart.add_argument("--database", default=Mart.database_name, help="its catalog database")
-    csv = argparse.ArgumentParser(add_help=False)
     csv.add_argument("--numbers", choices=NUMBER_READERS, default="strip", help="how to read them")
     csv.add_argument(
         "--csv-option",
@@ -143,9 +189,15 @@ def _parser() -> argparse.ArgumentParser:
         metavar="KEY=VALUE",
         help="an option for Spark's CSV reader; may be repeated",
     )
+    timing.add_argument("--every", default=EVERY_TEN_MINUTES, help="how often to look for input")
+    timing.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+    return [mart, csv, timing]
+
 
-    parser = argparse.ArgumentParser(prog="shelfmart", description="A data mart for shop listings.")
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("shelfmart", description="A data mart for shop listings.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    mart, csv, timing = _shared_options()
 
     def add(command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, summary = command.__name__.removeprefix("_"), command.__doc__
@@ -175,10 +227,14 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_refresh, mart, csv).add_argument("feed", help="a CSV file, or a folder of parts")
 
-    stream = add(_stream, mart, csv)
-    stream.add_argument("--up-to", choices=UP_TO, default="warehouse", help="the last layer to keep")
-    stream.add_argument("--every", default=EVERY_TEN_MINUTES, help="how often to look for deliveries")
-    stream.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    stream = add(_stream, mart, csv, timing)
+    stream.add_argument("--up-to", choices=UP_TO, default="warehouse", help="the last layer")
+
+    watch = add(_watch, mart, timing)
+    watch.add_argument("table", choices=LIVE_TABLES)
+    watch.add_argument("folder", help="the input; files may be added to it but not rewritten")
+
+    add(_audit, mart)
 
     report = add(_report, mart)
     report.add_argument("--name", choices=REPORTS, action="append", default=[], help="default: all")

@@ -22,6 +22,6 @@ def unit_fraction(hashed: Column) -> Column:
 
 
 def fingerprint(*values: Column | str) -> Column:
-    """The first 128 bits of the values' SHA-256: an id that different values never share in practice."""
+    """128 bits of the values' SHA-256: an id that different values never share in practice."""
     as_text = F.to_json(F.struct(*values), _EXACT_JSON)
     return F.substring(F.unhex(F.sha2(as_text, 256)), 1, 16)

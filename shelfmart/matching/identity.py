@@ -19,7 +19,7 @@ from shelfmart.operators.joins import join_groups
 from shelfmart.schemas import NAME, PRICE, URL_COLUMNS
 from shelfmart.workspace import scratch_table
 
-# Badges that the shop adds to titles: "Sponsored Ad", "[SPONSORED]", "#1 Best Seller", "Bestseller".
+# Badges that the shop adds to titles: "Sponsored Ad", "SPONSORED", "#1 Best Seller", "Bestseller".
 _BADGE = r"(?iU)(?:#\d+\s*)?\b(?:best\s*seller|sponsored(?:\s+ad)?)\b"
 
 # A closing remark without figures, in brackets or after a dash or bar: "(New Model)", "- Top Pick".
@@ -108,7 +108,9 @@ def resolve_products(raw_listings: DataFrame) -> DataFrame:
     appearances = scratch_table(_appearances(raw_listings), "appearances")
     products = connected_components(appearances, "title", ["stem", *URL_COLUMNS])
     names = scratch_table(
-        join_groups(appearances.groupBy(NAME, "title").agg(*_merged_history()), products, ["title"]),
+        appearances.groupBy(NAME, "title")
+        .agg(*_merged_history())
+        .transform(join_groups, products, ["title"]),
         "names",
     )
     decoration = [F.length("title"), F.col(NAME).rlike(_BADGE)]

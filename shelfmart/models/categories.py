@@ -32,7 +32,8 @@ def _train(examples: DataFrame, smoothing: float) -> DataFrame:
     """
     counts = scratch_table(_words_of(examples).groupBy("word", "category").count(), "word_counts")
     count, vocabulary = F.col("count"), counts.select("word").distinct().count()
-    costs = counts.groupBy("category").agg(F.log(F.sum(count) / smoothing + vocabulary).alias("cost"))
+    cost = F.log(F.sum(count) / smoothing + vocabulary)
+    costs = counts.groupBy("category").agg(cost.alias("cost"))
     gain = F.when(F.col("word") == _ANY_NAME, F.log(count)).otherwise(F.log1p(count / smoothing))
     # Decimals add up exactly, so that ties and predictions do not depend on the order of rows.
     evidence = F.struct("category", "cost", gain.cast("decimal(8,5)").alias("gain"))

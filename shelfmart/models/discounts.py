@@ -52,7 +52,7 @@ def _fitted_chance(examples: DataFrame) -> Column:
 
 
 def predict_discount(fact: DataFrame) -> DataFrame:
-    """For each product of the latest month: whether it was ``discounted``, and the predicted chance.
+    """For each product of the latest month: whether it was discounted, and the predicted chance.
 
     Nothing of that month but the product's name goes into the prediction.
     """

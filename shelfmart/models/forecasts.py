@@ -53,9 +53,10 @@ def monthly_history(listings: DataFrame) -> DataFrame:
 
 
 def _series(listings: DataFrame) -> tuple[DataFrame, int]:
-    """Log prices and log odds, on which no forecast is impossible; and the last month among them."""
+    """Log prices and log odds, on which every forecast is a possible value; and the last month."""
     share = (F.col("discount_share") * F.col("products") + 0.5) / (F.col("products") + 1)
-    measures = {"typical_price": F.log("typical_price"), "discount_share": F.log(share / (1 - share))}
+    log_odds = F.log(share / (1 - share))
+    measures = {"typical_price": F.log("typical_price"), "discount_share": log_odds}
     series = materialize(
         monthly_history(listings)
         .withColumns(measures)
@@ -91,7 +92,10 @@ def _smoothed(points: Column, level_rate: Column, trend_rate: Column) -> Column:
 
     def state(month: Column, level: Column, trend: Column, errors: Column) -> Column:
         return F.struct(
-            errors.alias("errors"), month.alias("origin"), level.alias("level"), trend.alias("trend")
+            errors.alias("errors"),
+            month.alias("origin"),
+            level.alias("level"),
+            trend.alias("trend"),
         )
 
     def step(known: Column, point: Column) -> Column:
@@ -127,7 +131,9 @@ def _fit(series: DataFrame) -> DataFrame:
     )
 
 
-def _forecasts(series: DataFrame, cutoffs: Iterable[int], horizon: int, coverage: float) -> DataFrame:
+def _forecasts(
+    series: DataFrame, cutoffs: Iterable[int], horizon: int, coverage: float
+) -> DataFrame:
     """The ``expected`` value and its ``margin`` for the months after each cutoff."""
     known = series.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
     known = known.where(F.col("month") <= F.col("cutoff"))

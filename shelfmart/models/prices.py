@@ -24,7 +24,9 @@ def _described(listings: DataFrame) -> DataFrame:
     text = F.concat_ws(" ", NAME, "about_product")
     terms = F.array_append(words(text), F.concat_ws(":", F.lit("category"), "category"))
     return materialize(
-        listings.select(NAME, "category", "about_product").distinct().select(NAME, terms.alias("terms"))
+        listings.select(NAME, "category", "about_product")
+        .distinct()
+        .select(NAME, terms.alias("terms"))
     ).select(NAME, F.explode("terms").alias("term"))
 
 
@@ -46,7 +48,8 @@ def estimate_price(listings: DataFrame, vocabulary_size: int = 1024) -> DataFram
         .withColumn("label", F.when(~is_held_out(), F.log("actual_price")))
     )
 
-    examples, lowest, highest = products.agg(F.count("label"), F.min("label"), F.max("label")).first()
+    labels = products.agg(F.count("label"), F.min("label"), F.max("label"))
+    examples, lowest, highest = labels.first()
     if lowest == highest:
         predicted = products.withColumn("prediction", F.lit(lowest).cast("double"))
     else:

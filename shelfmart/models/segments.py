@@ -16,7 +16,7 @@ _NO_SPREAD = 1e-9
 
 
 def product_segments(fact: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
-    """Each product's profile and its k-means ``segment``, with all three measures weighing alike."""
+    """Each product's profile and its k-means ``segment``; the three measures weigh alike."""
     measures = {
         "log_price": F.log(PRICE),
         "avg_rating": F.col("rating"),
@@ -28,7 +28,9 @@ def product_segments(fact: DataFrame, segments: int = 8, seed: int = 0) -> DataF
         .agg(*(F.avg(measure).alias(name) for name, measure in measures.items()))
     )
     spreads = profiles.agg(*(F.zeroifnull(F.stddev_pop(name)) for name in measures)).first()
-    scaled = [F.col(name) / spread for name, spread in zip(measures, spreads) if spread > _NO_SPREAD]
+    scaled = [
+        F.col(name) / spread for name, spread in zip(measures, spreads) if spread > _NO_SPREAD
+    ]
     if not scaled:
         return profiles.withColumn("segment", F.lit(0))
 

@@ -42,7 +42,7 @@ def _distinct_edges(pairs: DataFrame) -> DataFrame:
 
 
 def _choose_parents(edges: DataFrame) -> DataFrame:
-    """A better-ranked ``parent`` in the same component, for every node that has such a neighbour."""
+    """A better-ranked ``parent`` in the same component, for every node with such a neighbour."""
 
     # Nested, so that executors need not import this package.
     def local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

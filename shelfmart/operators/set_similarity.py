@@ -41,7 +41,7 @@ def _run_length(size: Column, threshold: Fraction) -> Column:
 
 def _rarest_first(members: DataFrame) -> DataFrame:
     """One row per distinct set: its ``size`` and the hashes of those words that occur elsewhere."""
-    words = members.select("set_id", F.size("words").alias("size"), F.explode("words").alias("word"))
+    words = members.withColumn("size", F.size("words")).withColumn("word", F.explode("words"))
     words = words.withColumn("word", F.xxhash64("word"))
     repeated = words.groupBy("word").count().where(F.col("count") > 1)
     return (
@@ -68,7 +68,8 @@ def _runs(sets: DataFrame, length: Column, overlap: Column) -> DataFrame:
         word = F.when(growing, F.get("shared", F.col("skipped") + taken))
         runs = runs.withColumn("skipped", F.explode(F.sequence("skipped", most)))
         runs = runs.withColumn("run", F.xxhash64("run", word))
-    return runs.select("run", "set_id", "size", (F.size("shared") - F.col("skipped")).alias("reach"))
+    reach = F.size("shared") - F.col("skipped")
+    return runs.select("run", "set_id", "size", reach.alias("reach"))
 
 
 def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -72,7 +72,9 @@ SELECT product_name, current_discounted_price, listed_price, {DISCOUNT} AS disco
 FROM ({FEED_NUMBERS})
 """
 FEED_DISCOUNT_FLAGS = f"SELECT *, {FLAG} AS discount_flag FROM ({FEED_DISCOUNTS})"
-FEED_RATING_BUCKETS = f"SELECT product_name, rating, {BUCKET} AS rating_bucket FROM ({FEED_NUMBERS})"
+FEED_RATING_BUCKETS = f"""
+SELECT product_name, rating, {BUCKET} AS rating_bucket FROM ({FEED_NUMBERS})
+"""
 FEED_DESCRIPTION_LENGTHS = f"""
 SELECT product_name, length(about_product)::INT AS about_product_length FROM ({FEED_WITHOUT_BLANKS})
 """

@@ -27,7 +27,8 @@ def upsert_dim_product(dim_product: DataFrame, sightings: DataFrame) -> DataFram
     newest_first = F.struct(
         F.col("collected_at").isNull(), -F.unix_micros("collected_at"), F.col("category")
     )
-    seen = sightings.select(NAME, F.when(F.col("category").isNotNull(), newest_first).alias("_seen"))
+    categorised = F.when(F.col("category").isNotNull(), newest_first)
+    seen = sightings.select(NAME, categorised.alias("_seen"))
     previous = F.min("_stored")
     category = F.coalesce(F.min("_seen")["category"], previous)
     change = (

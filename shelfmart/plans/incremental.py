@@ -26,11 +26,9 @@ from shelfmart.schemas import (
     require_columns,
 )
 from shelfmart.session import map_concurrently
-from shelfmart.sources.files import exists
 from shelfmart.sources.parquet import (
     Partition,
     in_partitions,
-    is_unpartitioned,
     overwrite_partitions,
     overwrite_unpartitioned,
     partition_folder,
@@ -67,19 +65,15 @@ def _refresh_dimension(mart: Mart, table: StarTable, current: DataFrame) -> Data
 def refresh_months(mart: Mart, months: Collection[Partition]) -> DataFrame:
     """Update the curated star after the given months of the zone changed; return its changes.
 
-    Only those months of the fact are rewritten, except once if it is not yet stored by month.
-    Of the other months just the dimension columns are read, to see which products remain.
+    Only those months of the fact are rewritten. Of the other months just the dimension columns
+    are read, to see which products remain.
     """
     zone = read_zone(mart.spark, mart.zone)
     dimension_changes = map_concurrently(
         mart.spark, lambda t: _refresh_dimension(mart, t, zone.select(*t.columns)), DIMENSIONS
     )
 
-    fact, folder = split_star(zone).fact_sales, mart.curated.folder(FACT_SALES)
-    if is_unpartitioned(mart.spark, folder) or not exists(mart.spark, folder):
-        overwrite_partitions(fact, folder, MONTH, keep_others=False)
-    else:
-        overwrite_partitions(fact.where(in_partitions(MONTH, months)), folder, MONTH)
+    mart.curated.write_fact_months(split_star(zone).fact_sales, months)
     replaced = (
         mart.curated.read()
         .fact_sales.where(in_partitions(MONTH, months))

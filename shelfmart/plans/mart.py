@@ -23,7 +23,7 @@ class Mart:
 
     @classmethod
     def scratch(cls, spark: SparkSession, listings: DataFrame | None = None) -> Mart:
-        """A new mart in the session's shared folder: empty, or with cleaned listings in its zone."""
+        """A new mart in the session's shared folder, with any given listings as its zone."""
         mart = cls(spark, new_folder(spark, "mart"), unique_name("mart"))
         if listings is not None:
             write_zone(listings, mart.zone)

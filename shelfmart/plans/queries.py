@@ -105,7 +105,8 @@ def refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone after merging the deliveries into it by product and instant."""
     mart = Mart.scratch(spark, read_listings(spark, data_dir))
-    incremental.upsert_observations(mart, *read_tables(spark, data_dir, "raw_listings", "deliveries"))
+    delivered = read_tables(spark, data_dir, "raw_listings", "deliveries")
+    incremental.upsert_observations(mart, *delivered)
     return read_zone(spark, mart.zone, incremental.MERGED_ZONE)
 
 

@@ -34,7 +34,8 @@ def check_headers(
     repeats = F.filter(names, lambda name, index: F.array_position(names, name) <= index)
     colliding = F.array_sort(F.array_distinct(repeats))
     return (
-        files.withColumn("names", F.transform(csv_text.fields(F.col("header_line")), normalized_name))
+        files.withColumn("headers", csv_text.fields(F.col("header_line")))
+        .withColumn("names", F.transform("headers", normalized_name))
         .join(lines.groupBy("file_id").count(), "file_id", "left")
         .select(
             "file_id",

@@ -70,6 +70,8 @@ def product_changes(deliveries: DataFrame, raw_listings: DataFrame) -> DataFrame
     return (
         join_groups(prices, comparisons, ["delivery_id", *MONTH])
         .groupBy(F.col("later_delivery").alias("delivery_id"), *MONTH, NAME)
-        .agg(change.alias("change_type"), old_price.alias("old_price"), new_price.alias("new_price"))
+        .agg(
+            change.alias("change_type"), old_price.alias("old_price"), new_price.alias("new_price")
+        )
         .where(F.col("change_type").isNotNull())
     )

@@ -3,49 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfmart.operators.star import union_all
 from shelfmart.quality import constraints, csv_checks, deliveries, raw_feed, reconciliation
-from shelfmart.schemas import DIMENSIONS, FACT_SALES, MONTH, NAME, STAR_TABLES, StarTable
-from shelfmart.session import map_concurrently
 from shelfmart.sources.parquet import store
 from shelfmart.sources.tables import read_fact, read_listings, read_star, read_table, read_tables
 from shelfmart.workspace import new_folder
 
 
-def _labelled(findings: DataFrame, table: StarTable, label: str = "table_name") -> DataFrame:
-    return findings.select(F.lit(table.name).alias(label), "*")
-
-
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension keys that repeat or hold a null."""
-    star = read_star(spark, data_dir)
-    return union_all(
-        _labelled(constraints.audit_primary_key(star.rows(table), table.primary_key), table)
-        for table in DIMENSIONS
-    ).select("table_name", NAME, *MONTH, "problem", "row_count")
+    return constraints.broken_keys(read_star(spark, data_dir))
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows whose product or month its dimension lacks, once for each."""
-    star = read_star(spark, data_dir)
-
-    def orphans(parent: StarTable) -> DataFrame:
-        rows = constraints.audit_foreign_key(star.fact_sales, star.rows(parent), parent.primary_key)
-        return _labelled(rows, parent, "missing_from")
-
-    return union_all(map_concurrently(spark, orphans, FACT_SALES.parents))
+    return constraints.orphaned_facts(read_star(spark, data_dir))
 
 
 def audit_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text that is too wide for the warehouse's declared columns."""
-    star = read_star(spark, data_dir)
-    return union_all(
-        _labelled(constraints.audit_widths(star.rows(table), table.widths), table)
-        for table in STAR_TABLES
-        if table.widths
-    )
+    return constraints.overwide_text(read_star(spark, data_dir))
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:

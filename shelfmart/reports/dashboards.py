@@ -11,7 +11,11 @@ from shelfmart.operators.sampling import stratified_sample
 from shelfmart.schemas import MONTH, NAME, PRICE
 
 # The cube's dimensions, by the flag that marks each as totalled.
-_DIMENSIONS = {"all_categories": ("category",), "all_months": MONTH, "all_buckets": ("rating_bucket",)}
+_DIMENSIONS = {
+    "all_categories": ("category",),
+    "all_months": MONTH,
+    "all_buckets": ("rating_bucket",),
+}
 
 
 def category_month_cube(listings: DataFrame) -> DataFrame:

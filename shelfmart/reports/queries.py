@@ -12,7 +12,13 @@ from shelfmart.operators.star import union_all
 from shelfmart.reports import dashboards, publishing, standard
 from shelfmart.schemas import MONTH, NAME, NUMBER_COLUMNS, PRICE
 from shelfmart.sources.parquet import store
-from shelfmart.sources.tables import read_fact, read_listings, read_star, read_table, read_whole_feed
+from shelfmart.sources.tables import (
+    read_fact,
+    read_listings,
+    read_star,
+    read_table,
+    read_whole_feed,
+)
 from shelfmart.workspace import new_folder
 
 
@@ -110,7 +116,7 @@ def listings_with_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings and mean price of sponsored and organic listings, whether their name is known or not."""
+    """Listings and mean price of sponsored and organic listings, unknown names included."""
     by_type = read_fact(spark, data_dir).groupBy(listing_type())
     return by_type.agg(F.count("*").alias("listings"), F.avg(PRICE).alias("avg_price"))
 

@@ -40,7 +40,8 @@ def build_session(
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows of plain values as a DataFrame that needs no Python on the executors."""
     text = json.dumps([dict(zip(schema.names, row)) for row in rows])
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
+    records = F.from_json(F.lit(text), ArrayType(schema))
+    return spark.range(1, numPartitions=1).select(F.inline(records))
 
 
 def map_concurrently(

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfmart.operators.star import Star
 from shelfmart.schemas import DIMENSIONS, FACT_SALES, MONTH, STAR_TABLES, StarTable
 from shelfmart.session import map_concurrently
 from shelfmart.sources.catalog import Database
-from shelfmart.sources.parquet import overwrite_partitions, overwrite_unpartitioned, read_stored
+from shelfmart.sources.files import list_data
+from shelfmart.sources.parquet import (
+    Partition,
+    in_partitions,
+    overwrite_partitions,
+    overwrite_unpartitioned,
+    read_stored,
+)
 
 CATALOG_PREFIX = "curated_"
 
@@ -36,17 +44,30 @@ class CuratedStar:
         return Star(*map_concurrently(self.spark, lambda f: self.spark.read.parquet(f), folders))
 
     def write(self, star: Star, fact_by_month: bool = False) -> None:
-        """Replace all three folders, the dimensions before the fact that refers to them.
+        """Replace all three folders, the dimensions before the fact that refers to them."""
+        self.write_dimensions(star)
+        if fact_by_month:
+            self.write_fact_months(star.fact_sales)
+        else:
+            overwrite_unpartitioned(star.fact_sales, self.folder(FACT_SALES))
 
-        A fact stored by month can later be refreshed one month at a time.
-        """
+    def write_dimensions(self, star: Star) -> None:
         map_concurrently(
             self.spark, lambda t: overwrite_unpartitioned(star.rows(t), self.folder(t)), DIMENSIONS
         )
-        if fact_by_month:
-            overwrite_partitions(star.fact_sales, self.folder(FACT_SALES), MONTH, keep_others=False)
-        else:
-            overwrite_unpartitioned(star.fact_sales, self.folder(FACT_SALES))
+
+    def write_fact_months(
+        self, fact: DataFrame, changed: Collection[Partition] | None = None
+    ) -> None:
+        """Store the zone's whole fact by month, rewriting only the ``changed`` months if given.
+
+        A fact that is not stored by month yet is written whole in any case.
+        """
+        folder = self.folder(FACT_SALES)
+        by_month = any(entry.is_folder for entry in list_data(self.spark, folder))
+        in_part = by_month and changed is not None
+        rows = fact.where(in_partitions(MONTH, changed)) if in_part else fact
+        overwrite_partitions(rows, folder, MONTH, keep_others=in_part, rebalance=False)
 
     def register(self, database: Database, prefix: str = CATALOG_PREFIX) -> list[str]:
         """Register the folders in place, or again after they changed. Returns the table names."""

@@ -12,7 +12,8 @@ from shelfmart.errors import LayoutError
 from shelfmart.functions.text import quoted
 from shelfmart.sources.files import exists, list_data
 
-Partition = tuple[int | None, ...]
+# The values of the partition columns for one folder.
+Partition = tuple
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -45,16 +46,17 @@ def store(df: DataFrame, path: str) -> DataFrame:
 
 
 def overwrite_partitions(
-    df: DataFrame, path: str, by: Sequence[str], keep_others: bool = True
+    df: DataFrame, path: str, by: Sequence[str], *, keep_others: bool = True, rebalance: bool = True
 ) -> None:
     """Replace the partitions that ``df`` has rows for; null keys form a partition too.
 
     Rebalancing gives files of even size: small partitions are gathered, and one that holds most
-    of the rows is still written by many tasks.
+    of the rows is still written by many tasks. It costs a shuffle, which rows that were read from
+    the same layout can do without.
     """
     if keep_others and is_unpartitioned(df.sparkSession, path):
         raise LayoutError(f"{path} holds unpartitioned files, which partitions would hide")
-    writer = df.hint("rebalance", *by).write.partitionBy(*by)
+    writer = (df.hint("rebalance", *by) if rebalance else df).write.partitionBy(*by)
     writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     writer.parquet(path, mode="overwrite")
 

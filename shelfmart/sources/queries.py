@@ -80,7 +80,8 @@ def emptied_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = _loaded_warehouse(spark, data_dir)
     before = materialize(loaded.row_counts()).withColumnRenamed("row_count", "rows_before")
     loaded.truncate()
-    return before.join(loaded.row_counts().withColumnRenamed("row_count", "rows_after"), "table_name")
+    after = loaded.row_counts().withColumnRenamed("row_count", "rows_after")
+    return before.join(after, "table_name")
 
 
 def write_clustered_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ def _described(prefix: str) -> str:
 
 CSV_HEADERS = rf"""
 SELECT *, list_transform({csv_fields("header_line")},
-    lambda h: translate(lower(regexp_replace(h, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')), ' /', '__')) AS names
+    lambda h: translate(lower(regexp_replace(h, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')), ' /', '__'))
+    AS names
 FROM csv_files
 """
 
@@ -60,7 +61,8 @@ STORED_STAR = stacked("FROM dim_product", "FROM dim_date", "FROM fact_sales")
 REGISTER_CURATED = _described("curated_")
 WAREHOUSE_COLUMNS = _described("")
 EMPTIED_WAREHOUSE = "\nUNION ALL ".join(
-    f"SELECT '{t.name}' AS table_name, count(*) AS rows_before, 0::BIGINT AS rows_after FROM {t.name}"
+    f"""SELECT '{t.name}' AS table_name, count(*) AS rows_before, 0::BIGINT AS rows_after
+    FROM {t.name}"""
     for t in STAR_TABLES
 )
 WRITE_CLUSTERED_FACT = "SELECT * FROM fact_sales"

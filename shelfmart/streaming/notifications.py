@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.functions.times import SECONDS_PER_DAY, iso_instant, time_slot
+from shelfmart.plans.batch import rebuild_star
+from shelfmart.plans.mart import Mart
 from shelfmart.schemas import INSTANT, LONG, TEXT, struct_of
 from shelfmart.sources.parquet import read_stored
 from shelfmart.streaming.sinks import LiveTable, merge_summaries
@@ -37,6 +39,10 @@ class RebuildTriggers(LiveTable):
 
     schema = struct_of(window_start=INSTANT, key=TEXT, size=LONG)
 
+    @classmethod
+    def in_mart(cls, mart: Mart, name: str) -> RebuildTriggers:
+        return cls(mart.spark, mart.folder(name), rebuild=lambda: rebuild_star(mart))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         records = F.from_json("payload", PAYLOAD_SCHEMA, _STRICT_JSON)["Records"]
         window = time_slot(iso_instant(F.col("eventTime")), WINDOW_SECONDS)
@@ -53,7 +59,8 @@ class RebuildTriggers(LiveTable):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        merge_summaries(batch, self.table, self._summarize, time_slot("window_start", _SHARD_SECONDS))
+        shard = time_slot("window_start", _SHARD_SECONDS)
+        merge_summaries(batch, self.table, self._summarize, shard)
         if self.rebuild and not batch.isEmpty():
             self.rebuild()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +15,10 @@ from shelfmart.sources.files import exists, list_data
 from shelfmart.sources.replay import LANDED_DELIVERY_OPTIONS, archived_id, land_deliveries
 from shelfmart.sources.tables import read_listings, read_table, read_tables, stream_table
 from shelfmart.sources.zone import read_zone
-from shelfmart.streaming.deliveries import (
+from shelfmart.streaming.deliveries import DeliveryStream
+from shelfmart.streaming.follow_ups import (
     UP_TO,
-    DeliveryStream,
+    Delivery,
     FollowUp,
     read_load_log,
     reload_from_zone,
@@ -50,7 +53,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the deliveries onto the archived zone, rebuilding the star after each; the last star."""
+    """Replay the deliveries onto the archived zone, refreshing the star after each; that star."""
     mart = _replay_deliveries(Mart.scratch(spark, read_listings(spark, data_dir)), data_dir)
     _catch_up(mart, *UP_TO["star"])
     if not exists(spark, mart.curated.root):
@@ -67,13 +70,13 @@ def stream_reload_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recovery drill: stop the stream in the middle delivery and restart it twice; the final fact."""
+    """Recovery drill: stop the stream in the middle delivery, restart it twice; the final fact."""
     mart = _replay_deliveries(Mart.scratch(spark), data_dir)
     mart.warehouse.create_tables()
     landed = [entry.name for entry in list_data(spark, mart.landing)]
 
-    def stop_halfway(mart: Mart, delivery: str) -> None:
-        if delivery == landed[len(landed) // 2]:
+    def stop_halfway(mart: Mart, delivery: Delivery) -> None:
+        if delivery.name == landed[len(landed) // 2]:
             raise InterruptedError(_PLANNED_STOP)
 
     try:
@@ -100,7 +103,7 @@ def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed names that the product dimension does not know."""
-    products = read_table(spark, data_dir, "dim_product")
+    products = partial(read_table, spark, data_dir, "dim_product")
     unknown = UnknownProducts(spark, new_folder(spark, "unknown_products"), products)
     return unknown.catch_up(stream_table(spark, data_dir, "raw_listings"))
 

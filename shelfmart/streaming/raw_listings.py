@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfmart.functions.hashing import fingerprint
 from shelfmart.functions.text import trimmed_or_null
 from shelfmart.operators.cleaning import drop_duplicate_rows, trim_all
+from shelfmart.plans.mart import Mart
 from shelfmart.schemas import FEED_COLUMNS, LONG, NAME, TEXT, all_text, struct_of
 from shelfmart.sources.parquet import (
     in_partitions,
@@ -47,18 +49,26 @@ class ListingArchive(LiveTable):
 
 @dataclass(frozen=True)
 class UnknownProducts(LiveTable):
-    """The arriving names that ``dim_product`` lacks, with their sightings and deliveries."""
+    """The names that the product dimension lacked on arrival, with their sightings and deliveries.
 
-    dim_product: DataFrame
+    ``read_products`` opens the dimension anew for each batch, as it may be rebuilt in between.
+    """
+
+    read_products: Callable[[], DataFrame]
 
     schema = struct_of(product_name=TEXT, sightings=LONG, delivery_count=LONG)
 
+    @classmethod
+    def in_mart(cls, mart: Mart, name: str) -> UnknownProducts:
+        return cls(mart.spark, mart.folder(name), lambda: mart.curated.read().dim_product)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(trimmed_or_null(NAME).alias(NAME), "delivery_id").dropna(subset=NAME)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         log = f"{self.folder}/sightings"
-        unknown = batch.groupBy(NAME, "delivery_id").count().join(self.dim_product, NAME, "left_anti")
+        arrived = batch.groupBy(NAME, "delivery_id").count()
+        unknown = arrived.join(self.read_products(), NAME, "left_anti")
         append_batch(unknown, log, batch_id)
         totals = (
             read_stored(self.spark, log, unknown.schema)

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +58,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage there."""
     folder = shared_folder(df.sparkSession)
     context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
+    current = context.getCheckpointDir()
+    if current is None or urlparse(folder).path not in current:
         context.setCheckpointDir(folder)
     return df.checkpoint()
 

@@ -105,7 +105,7 @@ def _csv_tables(draw: random.Random) -> dict[str, list]:
 
 def _notice(draw: random.Random) -> str | None:
     def record() -> dict:
-        keys = ["transformed/a.parquet", "transformed/b%3D.parquet", "transformed/B.PARQUET", "raw/c"]
+        keys = ["transformed/a.parquet", "transformed/b%3D.parquet", "transformed/B.PARQUET", "c"]
         stored = {"key": draw.choice([*keys, None]), "size": draw.choice([None, 5, 7, 2**40])}
         clock = draw.choice(["10:00:00Z", "10:09:59.999Z", "10:10:00Z", "12:05:00+02:00", "noon"])
         known = {name: value for name, value in stored.items() if value is not None}

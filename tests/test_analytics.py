@@ -88,7 +88,8 @@ def test_the_fixed_effects_index_is_the_least_squares_solution(spark, archive):
 
 
 def test_months_without_a_chain_of_products_have_no_index(spark):
-    seen = [("a", 1.0, 1), ("a", 2.0, 4), ("b", 6.0, 4), ("b", 9.0, 2), ("c", 5.0, 3), ("c", 5.0, 5)]
+    seen = [("a", 1.0, 1), ("a", 2.0, 4), ("b", 6.0, 4), ("b", 9.0, 2)]
+    seen += [("c", 5.0, 3), ("c", 5.0, 5)]
     fact = facts(spark, [sighting(name, price, f"2025-0{month}-01") for name, price, month in seen])
     index = fixed_effects_price_index(fact).select("crawl_month", "price_index")
     assert_rows(index, [(1, 100.0), (2, 300.0), (3, None), (4, 200.0), (5, None)])
@@ -115,7 +116,8 @@ def test_distinct_product_estimates_are_close(spark, archive):
 
 
 def test_price_quantiles_are_within_half_a_percent_of_their_rank(spark, archive):
-    prices = prices_by_category(join_product(*read_tables(spark, archive, "fact_sales", "dim_product")))
+    fact, products = read_tables(spark, archive, "fact_sales", "dim_product")
+    prices = prices_by_category(join_product(fact, products))
     quantiles = queries.approx_price_quantiles(spark, archive).collect()
     assert len({row[:2] for row in quantiles}) == len(quantiles) == 6 * len(prices)
     for category, pct, count, price in quantiles:

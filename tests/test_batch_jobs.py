@@ -135,7 +135,7 @@ def test_merging_the_same_sightings_again_changes_no_category(spark, awkward_arc
 
 
 @pytest.mark.parametrize("hash_bits", [2, 55])
-def test_product_keys_are_unique_and_stable_even_if_hashes_collide(spark, awkward_archive, hash_bits):
+def test_product_keys_are_unique_and_stable_if_hashes_collide(spark, awkward_archive, hash_bits):
     zone = read_listings(spark, awkward_archive)
     products, fact = keyed_star(zone, hash_bits)
     keys = [row.product_key for row in products.collect()]
@@ -149,4 +149,5 @@ def test_product_keys_are_unique_and_stable_even_if_hashes_collide(spark, awkwar
 
 def test_keyed_products_count_their_fact_rows(spark, shop_archive):
     pairs = read_listings(spark, shop_archive).groupBy(*DIM_PRODUCT.columns).count()
-    assert_rows(queries.star_surrogate_keys(spark, shop_archive).drop("product_key"), pairs.collect())
+    keyed = queries.star_surrogate_keys(spark, shop_archive)
+    assert_rows(keyed.drop("product_key"), pairs.collect())

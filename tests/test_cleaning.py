@@ -98,7 +98,8 @@ def test_instants_and_months_are_utc_in_any_session(spark, configure, time_zone)
     }
     unreadable = ["08/21/2025", "2025-02-30", "2025-13", "2025-8-1", "10:00:00", "now", "2025\n"]
     parsed = cleaning.parse_timestamp(texts(spark, [*instants, *unreadable], "collected_at"))
-    found = cleaning.add_year_month(parsed).withColumn("collected_at", F.unix_micros("collected_at"))
+    micros = F.unix_micros("collected_at")
+    found = cleaning.add_year_month(parsed).withColumn("collected_at", micros)
     moments = {text: utc(instant) for text, instant in instants.items()}
     assert_rows(
         found,

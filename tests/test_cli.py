@@ -7,8 +7,18 @@ from pathlib import Path
 import pytest
 
 from shelfmart import cli
+from shelfmart.sources.tables import SCHEMAS
 from shelfmart.sources.zone import read_zone
-from tests.builders import CABLE_ROW, DESK_ROW, HEADERS, SHOP_ROWS, data_files, write_csv
+from tests.builders import (
+    CABLE,
+    CABLE_ROW,
+    DESK_ROW,
+    HEADERS,
+    SHOP_ROWS,
+    data_files,
+    write_csv,
+    write_parquet,
+)
 from tests.comparison import assert_rows
 
 
@@ -34,7 +44,7 @@ def test_the_jobs_one_by_one(spark, mart, run, tmp_path):
 def test_a_run_tells_when_it_refused_a_feed(mart, run, tmp_path):
     write_csv(tmp_path / "in/1.csv", [DESK_ROW])
     write_csv(tmp_path / "in/2.csv", [], HEADERS[1:])
-    assert run("run", str(tmp_path / "in"), "--numbers", "first_number") == cli.FEEDS_REFUSED
+    assert run("run", str(tmp_path / "in"), "--numbers", "first_number") == cli.FAULTS_FOUND
     assert_rows(mart.warehouse.read().fact_sales.select("rating"), [(4.4,)])
 
 
@@ -51,6 +61,22 @@ def test_the_stream_takes_reader_options(spark, mart, run):
     assert_rows(read_zone(spark, mart.zone).select("listed_price"), [(2000.0,)])
 
 
+def test_an_audit_passes_a_sound_mart_and_finds_a_stale_month(run, tmp_path, capsys):
+    run("run", write_csv(tmp_path / "1.csv", [DESK_ROW]))
+    assert run("audit") == cli.SUCCESS
+    run("clean", write_csv(tmp_path / "2.csv", [CABLE_ROW]))
+    assert run("audit") == cli.FAULTS_FOUND
+    assert "months_out_of_step: 1" in capsys.readouterr().out
+
+
+def test_unknown_products_are_watched_against_the_marts_dimension(spark, mart, run, tmp_path):
+    run("run", write_csv(tmp_path / "1.csv", [DESK_ROW]))
+    arriving = [(1, *DESK_ROW), (1, *CABLE_ROW)]
+    write_parquet(tmp_path / "arriving/1.parquet", arriving, SCHEMAS["raw_listings"])
+    assert run("watch", "unknown_products", str(tmp_path / "arriving"), "--once") == cli.SUCCESS
+    assert_rows(spark.read.parquet(mart.folder("live/unknown_products/table")), [(CABLE, 1, 1)])
+
+
 def test_any_query_can_be_stored(spark, empty_archive, tmp_path):
     output = str(tmp_path / "result")
     assert cli.main(["query", "zone_size", empty_archive, "--output", output]) == cli.SUCCESS

@@ -63,7 +63,8 @@ def test_batching_and_replays_change_nothing(
     spark, tmp_path, monkeypatch, arrive, awkward_archive, kind
 ):
     source, cut, expected = CASES[kind]
-    extras = [read_table(spark, awkward_archive, "dim_product")] if kind is UnknownProducts else []
+    products = read_table(spark, awkward_archive, "dim_product")
+    extras = [lambda: products] if kind is UnknownProducts else []
     table = kind(spark, str(tmp_path / "live"), *extras)
     first, second, third = cut(awkward_tables()[source])
     write_batch = kind.write_batch

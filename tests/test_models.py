@@ -47,7 +47,8 @@ def test_suggested_categories_halve_the_errors_of_guessing(spark, archive):
     labels = set(map(tuple, labelled.collect()))
     (commonest,) = labelled.where(~is_held_out()).agg(F.mode("category")).first()
     held_out = predict_category(products).where("row_role = 'held_out'").collect()
-    assert sorted(row[NAME] for row in held_out) == sorted({n for n, _ in labels if len(n) % 5 == 0})
+    expected = {name for name, _ in labels if len(name) % 5 == 0}
+    assert sorted(row[NAME] for row in held_out) == sorted(expected)
     errors = sum((row[NAME], row.predicted_category) not in labels for row in held_out)
     assert errors <= 0.5 * sum((row[NAME], commonest) not in labels for row in held_out)
 
@@ -146,12 +147,13 @@ def test_forecasts_beat_expecting_no_change_over_rolling_cutoffs(spark, archive)
 def test_forecasts_repeat_a_sale_that_all_categories_had_a_year_ago(spark):
     months = [(2024, m) for m in range(7, 13)] + [(2025, m) for m in range(1, 11)]
     rows = [
-        sighting("a", price / 2 if month == 11 else price, f"{year}-{month:02}-01", category=category)
+        sighting("a", price / (1 + (month == 11)), f"{year}-{month:02}-01", category=category)
         for category, price in {"Home": 10.0, "Tech": 80.0}.items()
         for year, month in months
     ]
     forecasts = forecast_category_prices(listings(spark, rows)).where("category = 'Home'")
-    assert_rows(forecasts.select("crawl_month", "typical_price"), [(11, 5.0), (12, 10.0), (1, 10.0)])
+    prices = forecasts.select("crawl_month", "typical_price")
+    assert_rows(prices, [(11, 5.0), (12, 10.0), (1, 10.0)])
 
 
 def test_forecasts_follow_a_trend_across_gaps_and_into_the_new_year(spark):

@@ -18,7 +18,8 @@ NEVER_IN_A_PLAN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyth
 
 def sql_for(query: Query) -> str | None:
     module = query.__module__.replace(".queries", ".sql")
-    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
+    constants = vars(import_module(module)) if find_spec(module) else {}
+    return constants.get(query.__name__.upper())
 
 
 @pytest.fixture(autouse=True)

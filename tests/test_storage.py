@@ -81,7 +81,7 @@ def test_registering_again_picks_up_new_files_and_columns(spark, mart, star):
     wider = star.fact_sales.where(F.col(NAME) == "a").withColumn("seller", F.lit("x"))
     mart.curated.write(star._replace(fact_sales=wider), fact_by_month=True)
     mart.curated.register(mart.database)
-    registered = spark.sql(f"SELECT seller, crawl_month FROM {mart.database_name}.curated_fact_sales")
+    registered = spark.table(f"{mart.database_name}.curated_fact_sales")["seller", "crawl_month"]
     assert_rows(registered, [("x", 8)] * 2)
     assert not data_files(mart.database.location)
 
