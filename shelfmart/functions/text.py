@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,6 +59,12 @@ def letters_and_digits(text: Column | str) -> Column:
     return F.regexp_replace(F.lower(text), f"[^{_WORD_CHARACTERS}]+", "")
 
 
+def too_wide(limits: Mapping[str, int]) -> Column:
+    """Whether any of the named columns has more UTF-8 bytes than its limit."""
+    exceeded = (F.octet_length(name) > limit for name, limit in limits.items())
+    return reduce(or_, exceeded, F.lit(False))
+
+
 def bare_url(url: Column | str) -> Column:
     """An address without padding, query and fragment; null if nothing is left."""
     return null_if_empty(F.substring_index(F.substring_index(F.trim(url), "?", 1), "#", 1))

@@ -81,6 +81,7 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     as_larger = _runs(sets, F.explode(F.array_distinct(lengths)), smallest_partner)
 
     size_a, size_b = F.col("size_a"), F.col("size_b")
+    # Spark estimates the runs at the size of their sets, and without the hint might broadcast them.
     return (
         as_smaller.toDF("run", "set_a", "size_a", "reach_a")
         .join(as_larger.toDF("run", "set_b", "size_b", "reach_b").hint("merge"), "run")

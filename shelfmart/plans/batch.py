@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
-from itertools import dropwhile
+from itertools import dropwhile, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -100,13 +101,13 @@ class BatchRun:
     @property
     def pending(self) -> list[str]:
         """The first unfinished stage and all after it. The run has succeeded once none is left."""
-        return list(dropwhile(self._journal.__contains__, self._stages))
+        return list(dropwhile(lambda stage: self._marker(stage) in self._journal, self._stages))
 
     def steps(self) -> Iterator[str]:
         """Work through the pending stages, yielding each one's name when it has finished."""
         for stage in self.pending:
             self._stages[stage]()
-            self._journal.record(stage)
+            self._journal.record(self._marker(stage))
             log.info("%s finished stage %s", self.run_id, stage)
             yield stage
 
@@ -114,6 +115,11 @@ class BatchRun:
         """Run all pending stages and return their names."""
         return list(self.steps())
 
+    def _marker(self, stage: str) -> str:
+        """A stage counts as finished only after the same earlier ones: a new feed reopens it."""
+        earlier = "\n".join(takewhile(lambda name: name != stage, self._stages))
+        return f"{stage}.{hashlib.sha256(earlier.encode()).hexdigest()[:16]}"
+
     def _load(self, load_tables: Callable[[Star], None]) -> None:
         star = self.mart.curated.read()
         self.mart.warehouse.prepare(star)

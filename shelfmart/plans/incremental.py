@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from shelfmart.functions.listings import has_instant, has_month, is_named
 from shelfmart.operators.arrivals import ARRIVAL, listed_rows
 from shelfmart.operators.cleaning import clean_listings
-from shelfmart.operators.joins import join_groups
 from shelfmart.operators.star import split_star, union_all
 from shelfmart.plans.mart import Mart
 from shelfmart.schemas import (
@@ -29,13 +28,14 @@ from shelfmart.session import map_concurrently
 from shelfmart.sources.parquet import (
     Partition,
     in_partitions,
+    no_rows,
     overwrite_partitions,
     overwrite_unpartitioned,
     partition_folder,
     partitions_of,
 )
 from shelfmart.sources.zone import read_months, read_zone, write_zone
-from shelfmart.workspace import cached, materialize, materialize_measured
+from shelfmart.workspace import cached, materialize_measured
 
 OBSERVATION_KEY = [NAME, "collected_at"]
 MERGED_ZONE = extended(ZONE, delivery_id=LONG)
@@ -105,9 +105,27 @@ def _remove_misfiled(zone: str, keys: DataFrame) -> None:
     if misfiled.isEmpty():
         return
     for partition in partitions_of(misfiled.join(keys, OBSERVATION_KEY, "left_semi"), MONTH):
-        folder = partition_folder(zone, MONTH, partition)
-        others = spark.read.parquet(folder).join(keys, OBSERVATION_KEY, "left_anti")
-        overwrite_unpartitioned(materialize(others), folder)
+        others = read_months(spark, zone, [partition]).join(keys, OBSERVATION_KEY, "left_anti")
+        if others.isEmpty():
+            nothing = no_rows(spark, ZONE).drop(*MONTH)
+            overwrite_unpartitioned(nothing, partition_folder(zone, MONTH, partition))
+        else:
+            write_zone(others, zone)
+
+
+def _last_arrivals(rows: DataFrame) -> DataFrame:
+    """Drop the rows whose key also came with a later arrival. Only contested keys are joined."""
+    last = F.max(ARRIVAL)
+    contested, size = materialize_measured(
+        rows.groupBy(*OBSERVATION_KEY)
+        .agg(F.when(F.min(ARRIVAL) < last, last).alias("_last"))
+        .dropna(subset="_last")
+    )
+    return (
+        rows.join(size.join_side(contested), OBSERVATION_KEY, "left")
+        .where(F.col(ARRIVAL) == F.coalesce("_last", ARRIVAL))
+        .drop(ARRIVAL, "_last")
+    )
 
 
 def upsert_observations(mart: Mart, raw_listings: DataFrame, deliveries: DataFrame) -> None:
@@ -124,10 +142,7 @@ def upsert_observations(mart: Mart, raw_listings: DataFrame, deliveries: DataFra
         overwrite_partitions(keyless, f"{mart.quarantine}/keyless_listings", ["delivery_id"])
 
         keyed = cleaned.where(has_key)
-        last = keyed.groupBy(*OBSERVATION_KEY).agg(F.max(ARRIVAL).alias(ARRIVAL))
-        delivered = join_groups(keyed, last, [*OBSERVATION_KEY, ARRIVAL], "left_semi")
-        keys = last.drop(ARRIVAL)
         stored = read_months(mart.spark, mart.zone, partitions_of(keyed, MONTH))
-        kept = join_groups(stored, keys, OBSERVATION_KEY, "left_anti")
-        write_zone(union_all([kept, delivered.drop(ARRIVAL)]), mart.zone)
-        _remove_misfiled(mart.zone, keys)
+        merged = _last_arrivals(union_all([stored.withColumn(ARRIVAL, F.lit(0)), keyed]))
+        write_zone(merged, mart.zone)
+        _remove_misfiled(mart.zone, keyed.select(*OBSERVATION_KEY).distinct())

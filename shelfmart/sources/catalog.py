@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.errors import LayoutError
 from shelfmart.functions.text import column, quoted
-from shelfmart.sources.files import absolute
+from shelfmart.sources.files import Layout, absolute, layout
 from shelfmart.workspace import new_folder, unique_name
 
 
@@ -51,8 +51,8 @@ class Database:
             if catalog.getTable(name).tableType != "EXTERNAL":
                 raise LayoutError(f"{name} exists and is not a registered folder")
             self.spark.sql(f"DROP TABLE {name}")
-        registered = catalog.createTable(name, path=absolute(self.spark, folder), source="parquet")
-        if not registered.inputFiles():
+        catalog.createTable(name, path=absolute(self.spark, folder), source="parquet")
+        if layout(self.spark, folder) is Layout.PARTITIONED:
             catalog.recoverPartitions(name)
 
     def describe(self, table: str) -> DataFrame:

@@ -11,7 +11,7 @@ from shelfmart.operators.star import Star
 from shelfmart.schemas import DIMENSIONS, FACT_SALES, MONTH, STAR_TABLES, StarTable
 from shelfmart.session import map_concurrently
 from shelfmart.sources.catalog import Database
-from shelfmart.sources.files import list_data
+from shelfmart.sources.files import Layout, layout
 from shelfmart.sources.parquet import (
     Partition,
     in_partitions,
@@ -64,8 +64,7 @@ class CuratedStar:
         A fact that is not stored by month yet is written whole in any case.
         """
         folder = self.folder(FACT_SALES)
-        by_month = any(entry.is_folder for entry in list_data(self.spark, folder))
-        in_part = by_month and changed is not None
+        in_part = changed is not None and layout(self.spark, folder) is Layout.PARTITIONED
         rows = fact.where(in_partitions(MONTH, changed)) if in_part else fact
         overwrite_partitions(rows, folder, MONTH, keep_others=in_part, rebalance=False)
 

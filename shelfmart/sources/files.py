@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from enum import Enum, auto
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -15,8 +17,18 @@ class Entry(NamedTuple):
     is_folder: bool
 
 
+class Layout(Enum):
+    EMPTY = auto()
+    FLAT = auto()
+    PARTITIONED = auto()
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -52,29 +64,37 @@ def depth(spark: SparkSession, path: str) -> int:
     return file_system.makeQualified(hadoop_path).depth()
 
 
-def list_data(spark: SparkSession, folder: str) -> list[Entry]:
-    """A folder's entries by name, without hidden files and markers. A missing folder has none."""
+def entries(spark: SparkSession, folder: str) -> Iterator[Entry]:
+    """A folder's entries, lazily and without hidden files and markers. A missing one has none."""
     file_system, hadoop_path = _locate(spark, folder)
     if not file_system.exists(hadoop_path):
-        return []
-    entries = []
-    for status in file_system.listStatus(hadoop_path):
+        return
+    listing = file_system.listStatusIterator(hadoop_path)
+    while listing.hasNext():
+        status = listing.next()
         path = status.getPath().toString()
         name = path.rpartition("/")[2]
         if not name.startswith(("_", ".")):
-            entries.append(Entry(name, path, status.isDirectory()))
-    return sorted(entries)
+            yield Entry(name, path, status.isDirectory())
+
+
+def layout(spark: SparkSession, folder: str) -> Layout:
+    """How a table's folder is laid out. One entry tells, however many files the table has."""
+    first = next(entries(spark, folder), None)
+    if first is None:
+        return Layout.EMPTY
+    return Layout.PARTITIONED if first.is_folder else Layout.FLAT
 
 
 def first_line(spark: SparkSession, path: str, encoding: str = "UTF-8") -> str | None:
     """The first line with any text in a possibly compressed file, or in the files of a folder."""
     if is_folder(spark, path):
-        lines = (first_line(spark, entry.path, encoding) for entry in list_data(spark, path))
+        lines = (first_line(spark, entry.path, encoding) for entry in entries(spark, path))
         return next(filter(None, lines), None)
 
     file_system, hadoop_path = _locate(spark, path)
-    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
-    codec = codecs.getCodec(hadoop_path)
+    codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(file_system.getConf()).getCodec(hadoop_path)
     stream = file_system.open(hadoop_path)
     try:
         io = spark._jvm.java.io

@@ -9,7 +9,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmart.errors import SettingError, ShelfmartError
+from shelfmart.errors import SchemaError, SettingError, ShelfmartError
+from shelfmart.functions.text import too_wide
 from shelfmart.operators.star import Star, union_all
 from shelfmart.schemas import STAR_TABLES, StarTable
 from shelfmart.session import map_concurrently
@@ -110,7 +111,7 @@ class ExternalWarehouse:
         staging = {table.name: unique_name("stage") for table in STAR_TABLES}
         try:
             sizes = map_concurrently(
-                self.spark, lambda t: self._stage(star.rows(t), staging[t.name]), STAR_TABLES
+                self.spark, lambda t: self._stage(t, star.rows(t), staging[t.name]), STAR_TABLES
             )
             with self._transaction() as transaction:
                 for table in reversed(STAR_TABLES):
@@ -137,11 +138,13 @@ class ExternalWarehouse:
         counted = self.query(f"SELECT COUNT(*) AS n FROM {table_name}")
         return counted.select(counted[0].cast("bigint").alias("row_count"))
 
-    def _stage(self, rows: DataFrame, staging: str) -> int:
+    def _stage(self, table: StarTable, rows: DataFrame, staging: str) -> int:
         """Copy rows under ids that are fixed beforehand, so that a retried task sends the same."""
         numbered, size = materialize_measured(
             rows.withColumn(_ROW_ID, F.monotonically_increasing_id())
         )
+        if table.widths and not numbered.where(too_wide(table.widths)).isEmpty():
+            raise SchemaError(f"{table.name} holds text that its columns would cut")
         writer = numbered.write.options(numPartitions=self.connections, batchsize=10_000)
         writer.jdbc(self.url, staging, properties=dict(self.properties))
         return size.rows

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from shelfmart.errors import LayoutError
 from shelfmart.functions.text import quoted
-from shelfmart.sources.files import exists, list_data
+from shelfmart.sources.files import Layout, exists, layout, literal_path
 
 # The values of the partition columns for one folder.
 Partition = tuple
@@ -26,12 +26,8 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """A stored table under a declared schema; empty if nothing has been written yet."""
     if not exists(spark, path):
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
-
-
-def is_unpartitioned(spark: SparkSession, path: str) -> bool:
-    """Whether data files lie directly in the folder."""
-    return any(not entry.is_folder for entry in list_data(spark, path))
+    stored = spark.read.schema(schema).parquet(literal_path(path))
+    return stored.selectExpr(*map(quoted, schema.names))
 
 
 def overwrite_unpartitioned(df: DataFrame, path: str) -> None:
@@ -54,7 +50,7 @@ def overwrite_partitions(
     of the rows is still written by many tasks. It costs a shuffle, which rows that were read from
     the same layout can do without.
     """
-    if keep_others and is_unpartitioned(df.sparkSession, path):
+    if keep_others and layout(df.sparkSession, path) is Layout.FLAT:
         raise LayoutError(f"{path} holds unpartitioned files, which partitions would hide")
     writer = (df.hint("rebalance", *by) if rebalance else df).write.partitionBy(*by)
     writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")

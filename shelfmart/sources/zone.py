@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from shelfmart.operators.star import union_all
 from shelfmart.schemas import MONTH, ZONE
-from shelfmart.sources.files import exists, list_data
+from shelfmart.sources.files import Layout, exists, layout
 from shelfmart.sources.parquet import (
     Partition,
     no_rows,
@@ -43,7 +43,7 @@ def parquet_scan(spark: SparkSession, path: str, *folders: str) -> DataFrame:
     Year and month come from the folder names. This reads every file's footer, so use
     :func:`read_zone` where the columns are known.
     """
-    if exists(spark, path) and not list_data(spark, path):
+    if exists(spark, path) and layout(spark, path) is Layout.EMPTY:
         return no_rows(spark, ZONE)
     rows = spark.read.options(mergeSchema=True, basePath=path).parquet(*(folders or [path]))
     # Folder names give no type when every row is undated.

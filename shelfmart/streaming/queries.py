@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfmart.plans.batch import rebuild_star
 from shelfmart.plans.mart import Mart
 from shelfmart.sources.feeds import DELIVERY
-from shelfmart.sources.files import exists, list_data
+from shelfmart.sources.files import entries, exists
 from shelfmart.sources.replay import LANDED_DELIVERY_OPTIONS, archived_id, land_deliveries
 from shelfmart.sources.tables import read_listings, read_table, read_tables, stream_table
 from shelfmart.sources.zone import read_zone
@@ -73,7 +73,7 @@ def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery drill: stop the stream in the middle delivery, restart it twice; the final fact."""
     mart = _replay_deliveries(Mart.scratch(spark), data_dir)
     mart.warehouse.create_tables()
-    landed = [entry.name for entry in list_data(spark, mart.landing)]
+    landed = sorted(entry.name for entry in entries(spark, mart.landing))
 
     def stop_halfway(mart: Mart, delivery: Delivery) -> None:
         if delivery.name == landed[len(landed) // 2]:

@@ -73,7 +73,8 @@ def test_a_failed_run_resumes_at_the_failed_stage(spark, mart, monkeypatch):
     assert batch.BatchRun(mart, feeds, "nightly").finish() == []
 
     feeds["late"] = feed(spark, [DESK_ROW])
-    assert batch.BatchRun(mart, feeds, "nightly").finish()[:2] == ["zone/late", "star"]
+    assert next(batch.BatchRun(mart, feeds, "nightly").steps()) == "zone/late"
+    assert batch.BatchRun(mart, feeds, "nightly").finish()[0] == "star"
     assert warehouse_months(mart) == {8: 1, 9: 3, None: 1}
 
 
@@ -112,6 +113,7 @@ def test_a_refreshed_star_equals_a_rebuilt_one(spark, mart, fact_by_month):
 def test_an_upsert_keeps_other_keys_months_and_columns(spark, mart):
     stored = [sighting(CABLE, price, "2025-09-02 08:00") for price in (1.0, 2.0)]
     stored += [sighting(CABLE, 3.0, "2025-09-05"), sighting("Desk", 4.0, "2025-08-01")]
+    stored += [sighting(CABLE, 5.0, "2025-09-02 08:00", crawl_year=None)]
     write_zone(listings(spark, stored).withColumn("seller", F.lit("x")), mart.zone)
     august = {name for name in data_files(mart.zone) if "month=8" in name}
 

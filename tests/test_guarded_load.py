@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from shelfmart.errors import SettingError
+from shelfmart.errors import SchemaError, SettingError
 from shelfmart.operators.star import Star
 from shelfmart.plans.guarded_load import load_with_quarantine, read_refused
 from shelfmart.schemas import DIM_DATE, DIM_PRODUCT, FACT_SALES, NAME
@@ -77,11 +77,17 @@ def test_a_broken_key_rolls_the_whole_load_back(spark, external, sound):
     assert_holds(external, sound)
 
 
+def test_text_is_never_cut_to_fit(spark, external):
+    with pytest.raises(SchemaError, match="dim_product"):
+        external.load(star_of(spark, [(FITS + "x", None)], [], []))
+    assert_holds(external, star_of(spark, [], [], []))
+
+
 def test_rows_that_a_retried_task_sends_again_are_loaded_once(external, sound, monkeypatch):
     stage = ExternalWarehouse._stage
 
-    def stage_twice(self, rows, staging):
-        sent = stage(self, rows, staging)
+    def stage_twice(self, table, rows, staging):
+        sent = stage(self, table, rows, staging)
         with self._transaction() as transaction:
             transaction.execute(f"INSERT INTO {staging} SELECT * FROM {staging}")
         return sent
