@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.functions.listings import is_priced
 from shelfmart.functions.numbers import weighted_mean
-from shelfmart.operators.joins import join_groups
-from shelfmart.operators.star import union_all
+from shelfmart.operators.joins import join_groups, union_all
 from shelfmart.schemas import PRICE
 from shelfmart.workspace import materialize, materialize_measured
 

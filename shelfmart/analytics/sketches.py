@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from shelfmart.functions.listings import is_named
 from shelfmart.functions.text import trimmed_or_null
 from shelfmart.operators.frequent import frequent_values
-from shelfmart.operators.star import join_product, union_all
+from shelfmart.operators.joins import union_all
+from shelfmart.operators.star import join_product
 from shelfmart.schemas import MONTH, NAME, PRICE
 
 # 2^14 registers: 8 KB per sketch and a standard error of 0.8%.

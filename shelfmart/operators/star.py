@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from functools import reduce
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmart.operators.joins import union_all
 from shelfmart.schemas import (
     DIM_DATE,
     DIM_PRODUCT,
@@ -21,11 +21,6 @@ from shelfmart.schemas import (
 )
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, matched by column name, with null in columns that a frame lacks."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
-
-
 class Star(NamedTuple):
     """The rows of the three tables."""
 

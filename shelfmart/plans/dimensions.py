@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfmart.functions.hashing import row_hash
 from shelfmart.functions.listings import is_named
-from shelfmart.operators.joins import join_groups
-from shelfmart.operators.star import split_star, union_all
+from shelfmart.operators.joins import join_groups, union_all
+from shelfmart.operators.star import split_star
 from shelfmart.schemas import DIM_PRODUCT, FACT_SALES, NAME
 from shelfmart.workspace import materialize_measured
 

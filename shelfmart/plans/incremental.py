@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from shelfmart.functions.listings import has_instant, has_month, is_named
 from shelfmart.operators.arrivals import ARRIVAL, listed_rows
 from shelfmart.operators.cleaning import clean_listings
-from shelfmart.operators.star import split_star, union_all
+from shelfmart.operators.joins import union_all
+from shelfmart.operators.star import split_star
 from shelfmart.plans.mart import Mart
 from shelfmart.schemas import (
     DIMENSIONS,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmart.operators.star import union_all
+from shelfmart.operators.joins import union_all
 from shelfmart.plans import batch, dimensions, guarded_load, incremental
 from shelfmart.plans.mart import Mart
 from shelfmart.quality.reconciliation import rows_per_layer

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfmart.functions.listings import is_named
 from shelfmart.functions.numbers import sum_if
-from shelfmart.operators.star import Star, union_all
+from shelfmart.operators.joins import union_all
+from shelfmart.operators.star import Star
 from shelfmart.schemas import FACT_SALES, MONTH, NAME
 
 

@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmart.operators.star import Star, union_all
+from shelfmart.operators.joins import union_all
+from shelfmart.operators.star import Star
 from shelfmart.reports import standard
 from shelfmart.session import map_concurrently
 from shelfmart.sources.parquet import store

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfmart.functions.listings import is_best_seller, listing_type
 from shelfmart.operators.cleaning import clean_listings
+from shelfmart.operators.joins import union_all
 from shelfmart.operators.ranking import bottom_k, top_k
-from shelfmart.operators.star import union_all
 from shelfmart.reports import dashboards, publishing, standard
 from shelfmart.schemas import MONTH, NAME, NUMBER_COLUMNS, PRICE
 from shelfmart.sources.parquet import store

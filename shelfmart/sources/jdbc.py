@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfmart.errors import SchemaError, SettingError, ShelfmartError
 from shelfmart.functions.text import too_wide
-from shelfmart.operators.star import Star, union_all
+from shelfmart.operators.joins import union_all
+from shelfmart.operators.star import Star
 from shelfmart.schemas import STAR_TABLES, StarTable
 from shelfmart.session import map_concurrently
 from shelfmart.workspace import materialize_measured, runs_on_one_machine, unique_name

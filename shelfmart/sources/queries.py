@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.functions.text import column
-from shelfmart.operators.star import union_all
+from shelfmart.operators.joins import union_all
 from shelfmart.schemas import FEED_COLUMNS, LONG, STAR_TABLES, TEXT, struct_of
 from shelfmart.sources import feeds, tables, warehouse, zone
 from shelfmart.sources.catalog import Database

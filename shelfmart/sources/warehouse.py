@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.errors import SchemaError
-from shelfmart.operators.star import Star, union_all
+from shelfmart.operators.joins import union_all
+from shelfmart.operators.star import Star
 from shelfmart.schemas import DIMENSIONS, FACT_SALES, MONTH, NAME, STAR_TABLES, StarTable
 from shelfmart.session import map_concurrently
 from shelfmart.sources.catalog import Database

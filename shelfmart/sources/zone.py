@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmart.operators.star import union_all
+from shelfmart.operators.joins import union_all
 from shelfmart.schemas import MONTH, ZONE
 from shelfmart.sources.files import Layout, exists, layout
 from shelfmart.sources.parquet import (
