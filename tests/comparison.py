@@ -7,11 +7,15 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shelfmart.sources.tables import SCHEMAS, SUFFIX
 
+TOLERANCE = 1e-9
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view of every table in the archive folder."""
@@ -33,7 +37,7 @@ def _sort_key(row: Sequence) -> tuple:
 
 def _same(found: object, expected: object) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
-        return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(found, expected, rel_tol=TOLERANCE, abs_tol=TOLERANCE)
     return found == expected
 
 
@@ -55,13 +59,23 @@ def _kinds(table: pa.Table) -> list[tuple[str, str]]:
     return [(c.name, str(c.type).removeprefix("large_").partition(",")[0]) for c in table.schema]
 
 
-def _plain_rows(table: pa.Table) -> Iterable[tuple]:
-    columns = (c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in table.columns)
-    return zip(*(column.to_pylist() for column in columns))
+def _in_order(table: pa.Table) -> pa.Table:
+    """The order of :func:`_sort_key`, for tables too large to sort row by row."""
+    exact = [c for c in table.columns if not pa.types.is_floating(c.type)]
+    rounded = [c.cast(pa.float32()) for c in table.columns if pa.types.is_floating(c.type)]
+    keys = pa.table({str(place): key for place, key in enumerate(exact + rounded)})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 
 def assert_matches_sql(found: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as the SQL gives."""
-    rows, expected = found.toArrow(), pa.table(connect(data_dir).sql(sql))
+    rows, expected = _in_order(found.toArrow()), _in_order(pa.table(connect(data_dir).sql(sql)))
     assert _kinds(rows) == _kinds(expected), f"{_kinds(rows)} is not {_kinds(expected)}"
-    assert_rows(_plain_rows(rows), _plain_rows(expected))
+    assert len(rows) == len(expected), f"{len(rows)} rows instead of {len(expected)}"
+    for name in rows.column_names:
+        column, wanted = rows[name], expected[name].cast(rows[name].type)
+        if pa.types.is_floating(column.type):
+            assert column.is_null().equals(wanted.is_null()), f"{name} differs in its nulls"
+            np.testing.assert_allclose(column, wanted, TOLERANCE, TOLERANCE, err_msg=name)
+        else:
+            assert column.equals(wanted), f"{name} differs"
