@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
@@ -18,9 +19,10 @@ from pyspark.sql.types import StringType
 from shelfmart.errors import SettingError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BROADCAST_LIMIT_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
+_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -64,6 +66,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a join to broadcast; negative if it allows none."""
+    setting = spark.conf.get(BROADCAST_LIMIT_SETTING).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** _SIZE_UNITS.index(unit)
+
+
 class Size(NamedTuple):
     """The measured size of some materialised rows."""
 
@@ -72,7 +81,7 @@ class Size(NamedTuple):
 
     def join_side(self, df: DataFrame) -> DataFrame:
         """Mark ``df``, which is at most this large, for broadcast if small, else for a shuffle."""
-        return df.hint("broadcast" if self.bytes <= MAX_BROADCAST_BYTES else "merge")
+        return df.hint("broadcast" if self.bytes <= broadcast_limit(df.sparkSession) else "merge")
 
 
 def materialize_measured(df: DataFrame, counted: Column | None = None) -> tuple[DataFrame, Size]:

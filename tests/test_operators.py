@@ -60,9 +60,9 @@ def test_medians_from_ranks(values, groups):
     assert dict(medians.collect()) == {k: statistics.median(g) for k, g in groups.items()}
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1 << 20])
-def test_medians_in_two_passes(values, groups, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", broadcast_limit)
+@pytest.mark.parametrize("broadcast_limit", ["0", "1m"])
+def test_medians_in_two_passes(values, groups, configure, broadcast_limit):
+    configure({workspace.BROADCAST_LIMIT_SETTING: broadcast_limit})
     expected = {(key, len(group), statistics.median(group)) for key, group in groups.items()}
     assert Counter(map(tuple, median_by(values, ["key"], "value").collect())) == Counter(expected)
 

@@ -33,9 +33,12 @@ def test_only_a_single_machine_may_use_a_temporary_folder():
         workspace.shared_folder(session_like("yarn", {}))
 
 
-@pytest.mark.parametrize(("limit", "join"), [(2100, "BroadcastHashJoin"), (2000, "SortMergeJoin")])
-def test_the_measured_size_decides_the_join(spark, monkeypatch, limit, join):
-    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", limit)
+@pytest.mark.parametrize(
+    ("limit", "join"),
+    [("3KB", "BroadcastHashJoin"), ("2000", "SortMergeJoin"), ("-1", "SortMergeJoin")],
+)
+def test_the_measured_size_decides_the_join(spark, configure, limit, join):
+    configure({workspace.BROADCAST_LIMIT_SETTING: limit})
     rows = frame(spark, [(1, "é" * 1000), (2, None), (3, "x" * 9999)], "id BIGINT, text STRING")
     wanted = F.col("id") < 3
     stored, size = workspace.materialize_measured(rows, counted=wanted)
