@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmart.errors import SchemaError, ShelfmartError
 from shelfmart.functions.numbers import NUMBER_READERS
-from shelfmart.plans import batch, guarded_load, incremental
+from shelfmart.plans import batch, guarded_clean, guarded_load, incremental
 from shelfmart.plans.mart import Mart
 from shelfmart.quality import constraints, reconciliation
 from shelfmart.reports.publishing import REPORTS, publish_reports
@@ -74,17 +74,25 @@ def _mart(spark: SparkSession, args: argparse.Namespace) -> Mart:
     return Mart(spark, args.root, args.database)
 
 
-def _read_feed(spark: SparkSession, args: argparse.Namespace, *needed: str) -> DataFrame:
+def _open_feed(spark: SparkSession, args: argparse.Namespace, *needed: str) -> Feed:
     feed = Feed.open(spark, args.feed, **dict(args.csv_option))
     if problems := feed.problems(needed):
         raise SchemaError(f"{args.feed}: {'; '.join(problems)}")
-    return feed.read()
+    return feed
 
 
-def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
+def _clean(spark: SparkSession, args: argparse.Namespace) -> int:
     """Clean a CSV feed into the zone, replacing the months it contains."""
     needed = () if args.allow_undated else ("collected_at",)
-    batch.clean(_read_feed(spark, args, *needed), _mart(spark, args).zone, args.numbers)
+    mart, feed = _mart(spark, args), _open_feed(spark, args, *needed)
+    if args.min_share is None:
+        batch.clean(feed.read(), mart.zone, args.numbers)
+        return SUCCESS
+    months = guarded_clean.clean_unless_shrinking(
+        mart, feed.name, feed.read(), args.min_share, args.numbers
+    )
+    months.show()
+    return SUCCESS if months.where("held").isEmpty() else FAULTS_FOUND
 
 
 def _split(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,7 +121,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a CSV feed to zone and star, rewriting only the months it contains."""
-    feed = _read_feed(spark, args)
+    feed = _open_feed(spark, args).read()
     changes = incremental.refresh_changed_months(_mart(spark, args), feed, args.numbers)
     changes.groupBy("table_name", "change_type").sum("row_count").show()
 
@@ -212,6 +220,9 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="let a feed without collection times replace the whole zone",
     )
+    clean.add_argument(
+        "--min-share", type=float, help="hold back months that would shrink below this share"
+    )
 
     split = add(_split, mart)
     split.add_argument("--input-folder", help="a folder under the root to read instead of the zone")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.operators.joins import union_all
-from shelfmart.plans import batch, dimensions, guarded_load, incremental
+from shelfmart.plans import batch, dimensions, guarded_clean, guarded_load, incremental
 from shelfmart.plans.mart import Mart
 from shelfmart.quality.reconciliation import rows_per_layer
 from shelfmart.schemas import LONG, ZONE, extended
@@ -39,6 +39,12 @@ def clean_into_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_zone(spark, mart.zone)
 
 
+def hold_shrinking_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the raw feed into the archived zone, but hold back months it would more than halve."""
+    mart = Mart.scratch(spark, read_listings(spark, data_dir))
+    return guarded_clean.clean_unless_shrinking(mart, "archive", read_whole_feed(spark, data_dir))
+
+
 def clean_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean each CSV feed as far as its columns allow, into a zone of its own."""
     mart = _mart_with_csv_files(spark, data_dir)

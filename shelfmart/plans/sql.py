@@ -36,6 +36,15 @@ REPLACE_DELIVERED_MONTHS = zone_after(last_per_month(CLEANED_DELIVERIES))
 SPLIT_STAR = star_of("FROM transformed_listings")
 LOAD_WAREHOUSE = STORED_STAR
 
+HOLD_SHRINKING_MONTHS = f"""
+SELECT crawl_year, crawl_month, count(*) FILTER (delivered) AS delivered_rows,
+    count(*) FILTER (NOT delivered) AS stored_rows, 2 * delivered_rows < stored_rows AS held
+FROM (
+    SELECT crawl_year, crawl_month, true AS delivered FROM ({CLEAN_LISTINGS})
+    UNION ALL SELECT crawl_year, crawl_month, false FROM transformed_listings)
+GROUP BY crawl_year, crawl_month HAVING delivered_rows > 0
+"""
+
 CLEAN_CSV_FILES = f"""
 SELECT * EXCLUDE (arrived_at, names, whole_record) REPLACE (
     CASE WHEN list_has_all(names, ['listed_price', 'current_discounted_price'])

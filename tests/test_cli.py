@@ -54,6 +54,17 @@ def test_an_undated_feed_replaces_the_zone_only_on_request(mart, run, tmp_path):
     assert run("clean", undated, "--allow-undated") == cli.SUCCESS and data_files(mart.zone)
 
 
+def test_a_late_row_is_held_back_instead_of_erasing_its_month(spark, mart, run, tmp_path):
+    guard = ["--min-share", "0.5"]
+    assert run("clean", write_csv(tmp_path / "1.csv", SHOP_ROWS), *guard) == cli.SUCCESS
+    late = write_csv(tmp_path / "2.csv", [DESK_ROW, *SHOP_ROWS[3:5]])
+    assert run("clean", late, *guard) == cli.FAULTS_FOUND
+    months = read_zone(spark, mart.zone).groupBy("crawl_month").count()
+    assert_rows(months, [(8, 3), (9, 2), (None, 1)])
+    held = read_zone(spark, f"{mart.quarantine}/held_months/2.csv")
+    assert_rows(held.select("product_name"), [("Desk",)])
+
+
 def test_the_stream_takes_reader_options(spark, mart, run):
     Path(mart.landing).mkdir(parents=True)
     Path(mart.landing, "1.csv").write_text("\n".join(map(";".join, [HEADERS, DESK_ROW])))
