@@ -40,14 +40,21 @@ def _run_length(size: Column, threshold: Fraction) -> Column:
 
 
 def _rarest_first(members: DataFrame) -> DataFrame:
-    """One row per distinct set: its ``size`` and the hashes of those words that occur elsewhere."""
+    """One row per distinct set: its ``size`` and the hashes of those words that occur elsewhere.
+
+    Each of these words also sets one of 64 ``bits``. Two sets differ in at least as many words as
+    in bits, which rules out most pairs without looking at their words.
+    """
     words = members.withColumn("size", F.size("words")).withColumn("word", F.explode("words"))
     words = words.withColumn("word", F.xxhash64("word"))
     repeated = words.groupBy("word").count().where(F.col("count") > 1)
     return (
         join_groups(words, repeated, ["word"])
         .groupBy("set_id", "size")
-        .agg(F.sort_array(F.collect_set(F.struct("count", "word")))["word"].alias("shared"))
+        .agg(
+            F.sort_array(F.collect_set(F.struct("count", "word")))["word"].alias("shared"),
+            F.bit_or(F.expr("shiftleft(1L, int(word & 63))")).alias("bits"),
+        )
     )
 
 
@@ -69,7 +76,7 @@ def _runs(sets: DataFrame, length: Column, overlap: Column) -> DataFrame:
         runs = runs.withColumn("skipped", F.explode(F.sequence("skipped", most)))
         runs = runs.withColumn("run", F.xxhash64("run", word))
     reach = F.size("shared") - F.col("skipped")
-    return runs.select("run", "set_id", "size", reach.alias("reach"))
+    return runs.select("run", "set_id", "size", "bits", reach.alias("reach"))
 
 
 def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -81,12 +88,15 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     as_larger = _runs(sets, F.explode(F.array_distinct(lengths)), smallest_partner)
 
     size_a, size_b = F.col("size_a"), F.col("size_b")
+    overlap = _needed_overlap(size_a, size_b, threshold)
+    differing_bits = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
     # Spark estimates the runs at the size of their sets, and without the hint might broadcast them.
     return (
-        as_smaller.toDF("run", "set_a", "size_a", "reach_a")
-        .join(as_larger.toDF("run", "set_b", "size_b", "reach_b").hint("merge"), "run")
+        as_smaller.toDF("run", "set_a", "size_a", "bits_a", "reach_a")
+        .join(as_larger.toDF("run", "set_b", "size_b", "bits_b", "reach_b").hint("merge"), "run")
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b"))))
-        .where(F.least("reach_a", "reach_b") >= _needed_overlap(size_a, size_b, threshold))
+        .where(F.least("reach_a", "reach_b") >= overlap)
+        .where(differing_bits <= size_a + size_b - 2 * overlap)
         .select("set_a", "set_b")
         .distinct()
     )

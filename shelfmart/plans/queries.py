@@ -12,11 +12,12 @@ from shelfmart.quality.reconciliation import rows_per_layer
 from shelfmart.schemas import LONG, ZONE, extended
 from shelfmart.sources import tables
 from shelfmart.sources.curated import CuratedStar
-from shelfmart.sources.jdbc import ExternalWarehouse
+from shelfmart.sources.jdbc import named_or_rehearsal_warehouse
 from shelfmart.sources.parquet import no_rows, store
 from shelfmart.sources.replay import archived_id, land_csv_files
 from shelfmart.sources.tables import read_listings, read_star, read_tables, read_whole_feed
 from shelfmart.sources.zone import read_zone
+from shelfmart.workspace import materialize
 
 
 def _mart_with_csv_files(spark: SparkSession, data_dir: str) -> Mart:
@@ -140,6 +141,7 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_external_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload a JDBC warehouse that enforces its keys and widths; each table's rows by outcome."""
-    warehouse = ExternalWarehouse.from_settings_or_in_memory(spark)
     star, quarantine = read_star(spark, data_dir), Mart.scratch(spark).quarantine
-    return guarded_load.load_with_quarantine(star, warehouse, quarantine, unique_keys=True)
+    with named_or_rehearsal_warehouse(spark) as warehouse:
+        outcomes = guarded_load.load_with_quarantine(star, warehouse, quarantine, unique_keys=True)
+        return materialize(outcomes)

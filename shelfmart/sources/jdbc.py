@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,17 +84,6 @@ class ExternalWarehouse:
             return cls(spark, url)
         raise SettingError(f"set {URL_SETTING} to the JDBC address of the warehouse")
 
-    @classmethod
-    def from_settings_or_in_memory(cls, spark: SparkSession) -> ExternalWarehouse:
-        """The session's warehouse, or for a rehearsal on one machine an empty Derby database.
-
-        That database opens no port, and only this process can see it.
-        """
-        if spark.conf.get(URL_SETTING, None) or not runs_on_one_machine(spark):
-            return cls.from_settings(spark)
-        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        return cls(spark, f"jdbc:derby:memory:{unique_name('warehouse')};create=true")
-
     def create_tables(self) -> None:
         """Create the tables that are absent, and leave existing definitions alone."""
         with self._transaction() as transaction:
@@ -183,3 +173,22 @@ class ExternalWarehouse:
             raise
         finally:
             connection.close()
+
+
+@contextmanager
+def named_or_rehearsal_warehouse(spark: SparkSession) -> Iterator[ExternalWarehouse]:
+    """The session's warehouse or, on one machine without any, a Derby database for the block.
+
+    That database lives in memory, opens no port and can be seen by this process only.
+    """
+    if spark.conf.get(URL_SETTING, None) or not runs_on_one_machine(spark):
+        yield ExternalWarehouse.from_settings(spark)
+        return
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    url = f"jdbc:derby:memory:{unique_name('warehouse')}"
+    try:
+        yield ExternalWarehouse(spark, f"{url};create=true")
+    finally:
+        # Derby reports a dropped database with an exception.
+        with suppress(Py4JJavaError):
+            spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -9,7 +11,7 @@ from shelfmart.errors import SchemaError, SettingError
 from shelfmart.operators.star import Star
 from shelfmart.plans.guarded_load import load_with_quarantine, read_refused
 from shelfmart.schemas import DIM_DATE, DIM_PRODUCT, FACT_SALES, NAME
-from shelfmart.sources.jdbc import URL_SETTING, ExternalWarehouse
+from shelfmart.sources.jdbc import URL_SETTING, ExternalWarehouse, named_or_rehearsal_warehouse
 from tests.builders import facts, frame, sighting
 from tests.comparison import assert_rows
 
@@ -36,8 +38,9 @@ def faulty(spark) -> Star:
 
 
 @pytest.fixture
-def external(spark) -> ExternalWarehouse:
-    return ExternalWarehouse.from_settings_or_in_memory(spark)
+def external(spark) -> Iterator[ExternalWarehouse]:
+    with named_or_rehearsal_warehouse(spark) as warehouse:
+        yield warehouse
 
 
 def assert_holds(external: ExternalWarehouse, star: Star) -> None:
