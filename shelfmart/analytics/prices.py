@@ -10,6 +10,7 @@ from shelfmart.functions.times import month_number, year_and_month
 from shelfmart.operators.joins import join_groups
 from shelfmart.operators.order_statistics import median_by, record_lows, value_ranks
 from shelfmart.schemas import MONTH, NAME, PRICE
+from shelfmart.workspace import materialize_measured
 
 _MARKET = ["category", *MONTH]
 
@@ -107,8 +108,8 @@ def best_value_frontier(listings: DataFrame) -> DataFrame:
         .agg(F.min(PRICE).alias(PRICE))
         .withColumn("best_first", -F.col("rating"))
     )
-    frontier = record_lows(cheapest, _MARKET, "best_first", PRICE)
-    unbeaten = join_groups(offers, frontier, [*_MARKET, "rating", PRICE], "left_semi")
+    frontier, size = materialize_measured(record_lows(cheapest, _MARKET, "best_first", PRICE))
+    unbeaten = join_groups(offers, size.join_side(frontier), [*_MARKET, "rating", PRICE])
     return unbeaten.select(*_MARKET, NAME, PRICE, "rating").distinct()
 
 

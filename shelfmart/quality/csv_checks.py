@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.functions import csv_text
@@ -18,10 +18,12 @@ from shelfmart.functions.text import normalized_name
 from shelfmart.schemas import REQUIRED_FEED_COLUMNS
 
 
+def _header_fields() -> Column:
+    return csv_text.fields(F.col("header_line"))
+
+
 def _lines_with_header(files: DataFrame, lines: DataFrame) -> DataFrame:
-    headers = files.select(
-        "file_id", "header_line", csv_text.field_count(F.col("header_line")).alias("width")
-    )
+    headers = files.select("file_id", "header_line", F.size(_header_fields()).alias("width"))
     return lines.where(~csv_text.is_blank_line(F.col("line_text"))).join(headers, "file_id")
 
 
@@ -34,8 +36,7 @@ def check_headers(
     repeats = F.filter(names, lambda name, index: F.array_position(names, name) <= index)
     colliding = F.array_sort(F.array_distinct(repeats))
     return (
-        files.withColumn("headers", csv_text.fields(F.col("header_line")))
-        .withColumn("names", F.transform("headers", normalized_name))
+        files.withColumn("names", F.transform(_header_fields(), normalized_name))
         .join(lines.groupBy("file_id").count(), "file_id", "left")
         .select(
             "file_id",
@@ -51,10 +52,10 @@ def check_headers(
 def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines that the tolerant reader would pad, cut or take for data, with the ``reason``."""
     line, outline = F.col("line_text"), F.col("outline")
-    fields = F.octet_length(outline) - F.octet_length(F.replace(outline, F.lit(",")))
+    fields = csv_text.field_count(outline)
     reason = (
         F.when(line == F.col("header_line"), "repeated_header")
-        .when(outline.contains(',"'), "unclosed_quote")
+        .when(csv_text.ends_inside_quotes(outline), "unclosed_quote")
         .when(fields < F.col("width"), "too_few_fields")
         .when(fields > F.col("width"), "too_many_fields")
     )
@@ -81,7 +82,7 @@ def infer_types(files: DataFrame, lines: DataFrame) -> DataFrame:
             F.count("*").alias("non_null_values"),
         )
     )
-    positions = F.sequence(F.lit(1), csv_text.field_count(F.col("header_line")))
+    positions = F.sequence(F.lit(1), F.size(_header_fields()))
     return (
         files.select("file_id", F.explode(positions).alias("column_position"))
         .join(found, ["file_id", "column_position"], "left")

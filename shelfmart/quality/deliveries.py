@@ -12,7 +12,7 @@ from shelfmart.operators.arrivals import with_future_month
 from shelfmart.operators.cleaning import drop_duplicate_rows, trim_all
 from shelfmart.operators.joins import join_groups
 from shelfmart.schemas import MONTH, NAME, PRICE
-from shelfmart.workspace import materialize
+from shelfmart.workspace import materialize, materialize_measured
 
 
 def _deliveries_of_a_month() -> WindowSpec:
@@ -51,7 +51,7 @@ def product_changes(deliveries: DataFrame, raw_listings: DataFrame) -> DataFrame
     # A delivery is the new side of its own comparison and the old side of the next one's.
     in_order = _deliveries_of_a_month()
     own = F.when(F.row_number().over(in_order) > 1, F.col("delivery_id"))
-    comparisons = (
+    comparisons, size = materialize_measured(
         prices.select("delivery_id", *MONTH)
         .distinct()
         .join(deliveries, "delivery_id")
@@ -68,7 +68,7 @@ def product_changes(deliveries: DataFrame, raw_listings: DataFrame) -> DataFrame
         .when(~old_price.eqNullSafe(new_price), "repriced")
     )
     return (
-        join_groups(prices, comparisons, ["delivery_id", *MONTH])
+        join_groups(prices, size.join_side(comparisons), ["delivery_id", *MONTH])
         .groupBy(F.col("later_delivery").alias("delivery_id"), *MONTH, NAME)
         .agg(
             change.alias("change_type"), old_price.alias("old_price"), new_price.alias("new_price")

@@ -48,11 +48,13 @@ WHERE list_unique(names) = len(names)
 
 CSV_SCAN = f"SELECT * EXCLUDE (arrived_at, names, whole_record) FROM ({CSV_RECORDS})"
 
+COLUMN_NAMES = "list_transform(names, lambda name, i: if(name = '', '_c' || (i - 1), name))"
 CSV_COLUMNS = f"""
 SELECT file_id, column_name, count(cell) AS filled_values FROM (
-    SELECT file_id, unnest(names) AS column_name, unnest(whole_record) AS cell FROM ({CSV_RECORDS})
-    UNION ALL
-    SELECT file_id, unnest(names), NULL FROM ({CSV_HEADERS}) WHERE list_unique(names) = len(names))
+    SELECT file_id, unnest({COLUMN_NAMES}) AS column_name, unnest(whole_record) AS cell
+    FROM ({CSV_RECORDS})
+    UNION ALL SELECT file_id, unnest({COLUMN_NAMES}), NULL
+    FROM ({CSV_HEADERS}) WHERE list_unique(names) = len(names))
 GROUP BY ALL
 """
 

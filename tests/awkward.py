@@ -136,3 +136,19 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
         "dim_date": [*MONTHS[1:], MONTHS[1], (None, None), (2025, None), (2030, 1)],
         "storage_notifications": [(n % 90, utc("2025-12-01"), _notice(draw)) for n in range(120)],
     }
+
+
+def null_tables() -> dict[str, list]:
+    """Rows for every table of an archive in which all that may be null is null."""
+    day, sightings = utc("2025-01-01"), [{"discount_flag": 0, "rating_bucket": "Poor"}] * 6
+    return {
+        "raw_listings": [(1,)] * 3,
+        "deliveries": [(1, day)],
+        "csv_files": [(1, day, csv_line(HEADERS)), (2, day, "rating,")],
+        "csv_lines": [(1, 1, ","), (2, 2, '""')],
+        "transformed_listings": sightings,
+        "fact_sales": sightings,
+        "dim_product": [{}],
+        "dim_date": [{}],
+        "storage_notifications": [(1, day)],
+    }

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from shelfmart.plans.mart import Mart
 from shelfmart.session import build_session
 from shelfmart.workspace import SHARED_FOLDER_SETTING, unique_name
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, null_tables
 from tests.builders import write_archive
 
 
@@ -67,6 +67,11 @@ def awkward_archive(tmp_path_factory) -> str:
     return write_archive(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def null_archive(tmp_path_factory) -> str:
+    return write_archive(tmp_path_factory.mktemp("null"), **null_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_archive(tmp_path_factory) -> str:
     return write_archive(tmp_path_factory.mktemp("empty"))

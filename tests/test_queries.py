@@ -1,7 +1,8 @@
-"""Every query against the SQL beside it, on realistic, awkward and empty tables."""
+"""Every query against the SQL beside it, on realistic, awkward, all-null and empty tables."""
 
 from __future__ import annotations
 
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -22,26 +23,29 @@ def sql_for(query: Query) -> str | None:
     return constants.get(query.__name__.upper())
 
 
+@pytest.fixture
+def odd_archives(awkward_archive, null_archive, empty_archive) -> list[str]:
+    return [awkward_archive, null_archive, empty_archive]
+
+
 @pytest.fixture(autouse=True)
 def far_from_utc(configure):
     configure({"spark.sql.session.timeZone": "America/St_Johns"})
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_for(query)])
-def test_query_matches_its_sql(spark, name, shop_archive, awkward_archive, empty_archive):
+def test_query_matches_its_sql(spark, name, shop_archive, odd_archives):
     def compare(archive: str) -> None:
         result = QUERIES[name](spark, archive)
         assert not [step for step in NEVER_IN_A_PLAN if step in plan_of(result)]
         assert_matches_sql(result, sql_for(QUERIES[name]), archive)
 
-    map_concurrently(spark, compare, [awkward_archive, empty_archive, shop_archive])
+    map_concurrently(spark, compare, [*odd_archives, shop_archive])
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not sql_for(query)])
-def test_query_without_sql_copes_with_any_tables(spark, name, awkward_archive, empty_archive):
-    awkward, empty = map_concurrently(
-        spark, lambda archive: QUERIES[name](spark, archive), [awkward_archive, empty_archive]
-    )
+def test_query_without_sql_copes_with_any_tables(spark, name, odd_archives):
+    awkward, null, empty = map_concurrently(spark, partial(QUERIES[name], spark), odd_archives)
     assert not [step for step in NEVER_IN_A_PLAN if step in plan_of(awkward)]
-    assert awkward.dtypes == empty.dtypes
-    assert len(empty.collect()) < len(awkward.collect())
+    assert awkward.dtypes == null.dtypes == empty.dtypes
+    assert len(empty.collect()) <= len(null.collect()) < len(awkward.collect())
