@@ -18,6 +18,7 @@ from shelfmart.quality import constraints, reconciliation
 from shelfmart.reports.publishing import REPORTS, publish_reports
 from shelfmart.session import build_session
 from shelfmart.sources.feeds import Feed
+from shelfmart.sources.files import stream_reader
 from shelfmart.sources.jdbc import URL_SETTING, ExternalWarehouse
 from shelfmart.sources.parquet import store
 from shelfmart.sources.tables import SCHEMAS
@@ -140,7 +141,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live table under the root current from a folder to which Parquet files are added."""
     mart, (kind, source) = _mart(spark, args), LIVE_TABLES[args.table]
-    rows = spark.readStream.schema(SCHEMAS[source]).parquet(args.folder)
+    rows = stream_reader(spark, SCHEMAS[source]).parquet(args.folder)
     table = kind.in_mart(mart, f"live/{args.table}")
     table.start(rows, None if args.once else args.every).awaitTermination()
 

@@ -1,4 +1,4 @@
-"""Folder listings and marker files, on any file system that Spark can reach."""
+"""Folder listings, marker files and file streams, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from enum import Enum, auto
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 
 class Entry(NamedTuple):
@@ -106,6 +108,11 @@ def first_line(spark: SparkSession, path: str, encoding: str = "UTF-8") -> str |
         stream.close()
 
 
+def stream_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader of new files however old they are; by default Spark skips those a week behind."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 @dataclass(frozen=True)
 class Journal:
     """Remembers finished steps as empty files, so that a restarted job can skip them."""

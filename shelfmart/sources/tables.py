@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmart.operators.star import Star
 from shelfmart.schemas import FEED_COLUMNS, INSTANT, LONG, STAR_TABLES, TEXT, ZONE, struct_of
-from shelfmart.sources.files import literal_path
+from shelfmart.sources.files import literal_path, stream_reader
 
 SUFFIX = ".parquet"
 
@@ -54,4 +54,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files."""
     # A stream needs a folder or a pattern; the braces let the dataset be a single file too.
     pattern = f"{literal_path(data_dir)}/{{{name}{SUFFIX}}}"
-    return spark.readStream.schema(SCHEMAS[name]).parquet(pattern)
+    return stream_reader(spark, SCHEMAS[name]).parquet(pattern)
