@@ -101,13 +101,13 @@ def materialize_measured(df: DataFrame, counted: Column | None = None) -> tuple[
     return stored, Size(measured["rows"], measured["bytes"] or 0)
 
 
-def scratch_table(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet in the shared folder and read it back.
+def scratch_table(df: DataFrame, label: str, **options) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder, with the writer's options, and read it back.
 
     Unlike a checkpoint, the result lets Spark prune columns and plan joins from its true size.
     """
     path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
