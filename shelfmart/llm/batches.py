@@ -18,6 +18,10 @@ def within_bytes(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.R
             yield batch
 
 
+def slices(values: pa.Array, length: int) -> Iterator[pa.Array]:
+    return (values[start : start + length] for start in range(0, len(values), length))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where pieces of these lengths start when laid end to end, followed by their total."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

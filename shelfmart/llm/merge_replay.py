@@ -10,9 +10,8 @@ position are indexed anew. Nothing is shuffled; only the vocabulary is broadcast
 from __future__ import annotations
 
 import heapq
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import count, pairwise
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -22,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmart.llm.batches import offsets_of, spell_out, within_bytes
+from shelfmart.llm.batches import offsets_of, slices, spell_out, within_bytes
 from shelfmart.llm.rows import document_id, whole_text
 from shelfmart.llm.vocabulary import SPLIT_PATTERN, Ranks
 
@@ -30,6 +29,9 @@ from shelfmart.llm.vocabulary import SPLIT_PATTERN, Ranks
 REPLAY_BYTES = 18 << 20
 
 _DECODE_BYTES = 4 << 20
+_PHRASES_AT_ONCE = 20_000
+_SPLIT = regex.compile(SPLIT_PATTERN)
+_WORDS = pa.list_(pa.binary())
 _NONE = -1
 
 
@@ -63,7 +65,7 @@ class MergeTable:
 class _Replay:
     """Words side by side, one position per byte, with a position of no token around each word."""
 
-    def __init__(self, words: list[bytes], table: MergeTable):
+    def __init__(self, words: Sequence[bytes], table: MergeTable):
         self.table = table
         sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
         self.fences = offsets_of(sizes)
@@ -146,30 +148,55 @@ class _Replay:
         return left[earlier == earlier[np.searchsorted(word, word)]]
 
 
-def encode_texts(texts: pa.Array, table: MergeTable, pattern: str = SPLIT_PATTERN) -> pa.ListArray:
+def _phrases(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All texts cut before each space or line break that follows a visible ASCII character.
+
+    The split pattern always cuts there too, so it need only see each distinct phrase once. Also
+    returns the first phrase of each text.
+    """
+    texts = texts.cast(pa.large_string())
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    data = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ((data[1:] == 32) | (data[1:] == 10)) & (data[:-1] > 32) & (data[:-1] < 127)
+    is_cut[bounds - bounds[0]] = True
+    cuts = np.flatnonzero(is_cut) + bounds[0]
+    phrases = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+    return phrases.dictionary_encode(), np.searchsorted(cuts, bounds)
+
+
+def _words(phrases: pa.Array) -> tuple[pa.DictionaryArray, pa.Array]:
+    """The matches of the split pattern in all phrases, and the first match of each."""
+    parts = (part.to_numpy(zero_copy_only=False) for part in slices(phrases, _PHRASES_AT_ONCE))
+    split = [pa.array(map(_SPLIT.findall, part), _WORDS) for part in parts]
+    matches = pa.chunked_array(split, _WORDS).combine_chunks()
+    return matches.values.dictionary_encode(), matches.offsets
+
+
+def encode_texts(texts: pa.Array, table: MergeTable) -> pa.ListArray:
     """The ids of one or more texts, from one replay over their distinct words."""
-    split = regex.compile(pattern).findall
-    numbers = defaultdict(count().__next__)
-    worded = [np.fromiter(map(numbers.__getitem__, split(t.as_py())), np.int32) for t in texts]
-    words = [word.encode() for word in numbers]
-    numbers.clear()
-    spellings = _Replay(words, table).run()
-    return spell_out(spellings, np.concatenate(worded), offsets_of(list(map(len, worded))))
+    phrases, first_phrases = _phrases(texts)
+    words, first_words = _words(phrases.dictionary)
+    spellings = _Replay(words.dictionary.to_numpy(zero_copy_only=False), table).run()
+    return spell_out(spell_out(spellings, words.indices, first_words), phrases.indices, first_phrases)
 
 
-def encode_documents(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: Ranks) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_tokens`` and the ``ids`` of its whole text.
 
-    The ids are those of the tiktoken library, without special tokens: each match of ``pattern`` is
-    encoded apart, and of equal pairs the leftmost merges first. Null and empty texts have no ids.
-    Repeated rows are encoded each time, null ids pass through and other columns are ignored.
+    The ids are those of the tiktoken library, without special tokens: each match of the split
+    pattern is encoded apart, and of equal pairs the leftmost merges first.
+
+    Null and empty texts have no ids. Repeated rows are encoded each time, null ids pass through and
+    other columns are ignored.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, find_merges(ranks)))
 
     def replay_merges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = MergeTable(*vocabulary.value)
         for batch in within_bytes(batches, REPLAY_BYTES):
-            ids = encode_texts(batch["text"], table, pattern)
+            ids = encode_texts(batch["text"], table)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
     texts = docs.select(document_id(), whole_text())

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfmart.llm import simple8b
-from shelfmart.llm.batches import offsets_of, spell_out, within_bytes
+from shelfmart.llm.batches import offsets_of, slices, spell_out, within_bytes
 from shelfmart.llm.rows import document_id, whole_text
 from shelfmart.sources import files
 
@@ -44,7 +44,8 @@ _FRAME_PARTS = (_DOCUMENT, np.dtype(("<u4", 2)), np.dtype("<u8"), np.dtype("<u4"
 _ENCODE_BYTES = 24 << 20
 _FRAME_BYTES = 2 << 20
 _TEXT_BYTES_PER_CALL = 256 << 10
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 512
+_DIVIDER = "\0"
 
 
 def _encode_whole(texts: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
@@ -56,17 +57,22 @@ def _encode_whole(texts: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
     return pa.concat_arrays([encoded(part) for part in parts])
 
 
+def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
+    """Encode many words in one call, with a divider after each, unless that leaves any doubt."""
+    text = f" {_DIVIDER} ".join([*words.to_numpy(zero_copy_only=False), ""])
+    divider, found = tokenizer.encode_batch_fast([_DIVIDER, text], add_special_tokens=False)
+    ids = np.array(found.ids, np.uint32)
+    ends = np.flatnonzero(ids == divider.ids[0]) if len(divider) == 1 else ()
+    if len(ends) != len(words):
+        return _encode_whole(words, tokenizer)
+    return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
+
 def _encode_by_word(texts: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
     split = pc.ascii_split_whitespace(texts)
     words = split.values.dictionary_encode()
-    ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-    for start in range(0, len(words.dictionary), _WORDS_PER_CALL):
-        some = words.dictionary[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
-        found = tokenizer.encode(some.tolist(), is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(found.ids, np.uint32))
-        lengths.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
-    spellings = pa.ListArray.from_arrays(offsets_of(np.concatenate(lengths)), np.concatenate(ids))
-    return spell_out(spellings, words.indices, split.offsets)
+    spellings = [_encode_words(some, tokenizer) for some in slices(words.dictionary, _WORDS_PER_CALL)]
+    return spell_out(pa.concat_arrays(spellings), words.indices, split.offsets)
 
 
 def _write_frame(file: BinaryIO, batch: pa.RecordBatch, end_id: int) -> int:
