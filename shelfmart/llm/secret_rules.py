@@ -48,8 +48,8 @@ FORMAT_RULES = (
         "PRIVATE KEY-----",
     ),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+", ".eyJ"),
-    Rule("github_token", r"\b(?:gh[opsur]_[A-Za-z0-9]{36,}|github_pat_\w{60,})", "_"),
-    Rule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}", "xox"),
+    Rule("github_token", r"(?<!\w)(?:gh[opsur]_[A-Za-z0-9]{36,}|github_pat_\w{60,})", "_"),
+    Rule("slack_token", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}", "xox"),
     Rule("url_login", r"(?<=://)[^\s/:@]++:[^\s/@]++(?=@)", "://"),
     Rule("bearer", r"(?<=Bearer )[A-Za-z0-9._~+/-]{20,}=*", "Bearer "),
 )
