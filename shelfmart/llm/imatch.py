@@ -107,7 +107,8 @@ class IMatch:
         """From 0 to 1: an estimate of the share of their lexicon terms that two texts both have.
 
         Along a chain the differing terms run out first and the common ones later. In between the
-        signatures agree, for about ``log(all terms / differing terms)`` levels.
+        signatures agree, for about ``log(all terms / differing terms)`` levels. The standard error
+        is at most about ``0.55 / sqrt(chains)``.
         """
         ones, others = F.split(one, ":"), F.split(other, ":")
         agree = F.zip_with(ones, others, lambda a, b: (a == b) & (a != ""))
