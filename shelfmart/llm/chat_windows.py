@@ -1,7 +1,7 @@
 """Conversations as training texts that fit a token budget, with loss masks.
 
-A turn is written as ``<turn ROLE>``, a line break, its text, ``</turn>`` and a line break. Roles are
-URL-encoded. In a text, a ``<`` that comes before ``turn`` or ``/turn``, with any backslashes in
+A turn is written as ``<turn ROLE>``, a line break, its text, ``</turn>`` and a line break. Roles
+are URL-encoded. In a text, a ``<`` that comes before ``turn`` or ``/turn``, with any backslashes in
 between, gains one backslash. So no text can pose as a marker, and all others stay as they are.
 
 Prefix sums of the turns' tokens cut a conversation into windows of whole turns. Each window repeats
@@ -57,7 +57,7 @@ def estimated_tokens(text: Column) -> Column:
 
 
 def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Per section: the ``system`` turn, if any, and a ``body`` of some history and its own turns."""
+    """Per section: any ``system`` turn, and a ``body`` of some history and its own turns."""
     placed = with_totals_before(
         turns,
         "conv_id",
@@ -66,7 +66,8 @@ def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
         {"position": F.lit(1), "before": F.col("tokens")},
     )
     position, size = F.col("position"), budget.section_turns
-    needed_in = F.sequence(F.floor(position / size), F.floor((position + budget.history_turns) / size))
+    last_needed_by = position + budget.history_turns
+    needed_in = F.sequence(F.floor(position / size), F.floor(last_needed_by / size))
 
     system_text = F.when(F.col("role") == SYSTEM, F.col("text")).alias("text")
     opening = F.min(F.struct(F.isnull("turn"), "turn", "role", system_text, "tokens"))
@@ -156,9 +157,10 @@ def format_windows(
 ) -> DataFrame:
     """One row per window of each conversation, given rows of conv_id, turn, role and text.
 
-    ``text`` is the window and ``loss_spans`` its mask, in code points with exclusive ends. Its first
-    ``n_repeated`` turns are context, and ``first_turn``, the place of the next in the conversation,
-    orders the windows. ``tokens`` gives a row's token count, by default :func:`estimated_tokens`.
+    ``text`` is the window and ``loss_spans`` its mask, in code points with exclusive ends. Its
+    first ``n_repeated`` turns are context, and ``first_turn``, the place of the next in the
+    conversation, orders the windows. ``tokens`` gives a row's token count, by default
+    :func:`estimated_tokens`.
 
     No turn is cut or dropped: one that cannot fit gets a window marked ``over_budget``. Null texts
     and roles are empty, and rows with a null ``conv_id`` are one conversation. Null turn numbers

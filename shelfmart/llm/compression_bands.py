@@ -154,10 +154,11 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     """
     measured = docs.select(document_id(), _measures(rules))
     rejection = F.col("rejection")
+    base_failed = rejection.isNotNull() & rejection.isin("too_short", "repeated_words")
     return measured.withColumn("rejection", _rejection(F.col("measures"), rules)).select(
         "doc_id",
         *(f"measures.{name}" for name in COUNTS),
-        (rejection.isNotNull() & rejection.isin("too_short", "repeated_words")).alias("base_failed"),
+        base_failed.alias("base_failed"),
         rejection.isNull().alias("kept"),
         "rejection",
         "measures.ratio",

@@ -179,7 +179,8 @@ def encode_texts(texts: pa.Array, table: MergeTable) -> pa.ListArray:
     phrases, first_phrases = _phrases(texts)
     words, first_words = _words(phrases.dictionary)
     spellings = _Replay(words.dictionary.to_numpy(zero_copy_only=False), table).run()
-    return spell_out(spell_out(spellings, words.indices, first_words), phrases.indices, first_phrases)
+    spellings = spell_out(spellings, words.indices, first_words)
+    return spell_out(spellings, phrases.indices, first_phrases)
 
 
 def encode_documents(docs: DataFrame, ranks: Ranks) -> DataFrame:

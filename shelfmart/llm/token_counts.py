@@ -148,9 +148,9 @@ def _map_trees(
 def count_tokens(docs: DataFrame, ranks: Ranks) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``text``, its exact ``n_tokens`` and its tree.
 
-    The tree is in ``char_sums`` and ``token_sums``. ``added_tokens`` and ``encoded_chars`` tell what
-    this step added and had to encode, here everything. Null text is empty and has no tokens. Rows
-    are counted each on its own, whatever their id, and other columns are ignored.
+    The tree is in ``char_sums`` and ``token_sums``. ``added_tokens`` and ``encoded_chars`` tell
+    what this step added and had to encode, here everything. Null text is empty and has no tokens.
+    Rows are counted each on its own, whatever their id, and other columns are ignored.
     """
     texts = docs.select(document_id(), whole_text())
     return _map_trees(texts, ranks, lambda row, counter: CountTree.of(row["text"], counter))

@@ -71,8 +71,9 @@ def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
 def _encode_by_word(texts: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
     split = pc.ascii_split_whitespace(texts)
     words = split.values.dictionary_encode()
-    spellings = [_encode_words(some, tokenizer) for some in slices(words.dictionary, _WORDS_PER_CALL)]
-    return spell_out(pa.concat_arrays(spellings), words.indices, split.offsets)
+    parts = slices(words.dictionary, _WORDS_PER_CALL)
+    spellings = pa.concat_arrays([_encode_words(part, tokenizer) for part in parts])
+    return spell_out(spellings, words.indices, split.offsets)
 
 
 def _write_frame(file: BinaryIO, batch: pa.RecordBatch, end_id: int) -> int:

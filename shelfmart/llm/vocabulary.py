@@ -10,7 +10,7 @@ from shelfmart.errors import SchemaError
 # Cuts text into words, or pre-tokens, across which no merge reaches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Places where that pattern cuts whatever the rest of the text is, told by the character either side.
+# Where that pattern cuts whatever the rest of the text is, told by one character on either side.
 SURE_CUT_PATTERN = r"(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})|(?<=\S)(?=\s)"
 
 # Each token's bytes and its rank, which is also its id.

@@ -43,7 +43,7 @@ def prose(n_words: int, seed: int = 0) -> str:
 
 
 def odd_rows() -> list[tuple]:
-    """Id, text and source: odd texts, a very long one, null ids, a repeated id and a repeated row."""
+    """Id, text and source: odd texts, a very long one, null ids, and a repeated id and row."""
     rows = [(n, text, "ab"[n % 2]) for n, text in enumerate(ODD_TEXTS, start=-2)]
     rows += [(20, prose(70_000), None), (None, prose(80, 1), "a"), (None, prose(90, 2), None)]
     return [*rows, (21, prose(70, 3), "b"), *[(21, prose(60, 4), "b")] * 2]

@@ -17,7 +17,8 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 def windows_of(spark, rows, budget: Budget) -> list:
     """The windows in order, at one token per character, with what can be read back from each."""
-    windows = format_windows(with_clashing_columns(frame(spark, rows, TURNS)), budget, F.length("text"))
+    turns = with_clashing_columns(frame(spark, rows, TURNS))
+    windows = format_windows(turns, budget, F.length("text"))
     read_back = {
         "turns": read_turns(windows.text, windows.n_repeated),
         "all_turns": read_turns(windows.text, F.lit(0)),
@@ -51,10 +52,11 @@ def test_windows_worked_by_hand(spark):
 
 @pytest.mark.parametrize("section_turns", [5, 256])
 def test_a_long_conversation_is_whole_within_budget_and_taught_once(spark, section_turns):
-    rng, pieces = random.Random(0), ["<", "\\", "turn", "/", ">\n", "</turn>\n", "<turn user>\n", "é"]
-    turns = [("system", "rules")]
+    pieces = ["<", "\\", "turn", "/", ">\n", "</turn>\n", "<turn user>\n", "é"]
+    rng, turns = random.Random(0), [("system", "rules")]
     for _ in range(599):
-        turns.append((rng.choice(["user", "assistant"]), "".join(rng.choices(pieces, k=rng.randrange(6)))))
+        text = "".join(rng.choices(pieces, k=rng.randrange(6)))
+        turns.append((rng.choice(["user", "assistant"]), text))
     rows = [(1, 100 * n - 5000, *turn) for n, turn in enumerate(turns)]
     budget = Budget(120, 40, history_turns=3, marker_tokens=2, section_turns=section_turns)
     found = windows_of(spark, rng.sample(rows, len(rows)), budget)

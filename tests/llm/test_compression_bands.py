@@ -13,7 +13,8 @@ from tests.llm.corpus import assert_matches_sql, documents, odd_rows, prose
 
 
 def noise(n_bytes: int) -> str:
-    return " ".join(textwrap.wrap(base64.b85encode(random.Random(0).randbytes(n_bytes)).decode(), 30))
+    encoded = base64.b85encode(random.Random(0).randbytes(n_bytes))
+    return " ".join(textwrap.wrap(encoded.decode(), 30))
 
 
 def serial_numbers(count: int) -> str:
@@ -28,10 +29,11 @@ def test_counts_match_their_sql_and_good_documents_stay(spark, shop_archive):
 
 
 def test_counts_worked_by_hand(spark):
-    docs = documents(spark, [(1, "a b c\n \na b c\n \né#|\u00a0x\na b c\r"), (2, "x x x x"), (3, None)])
+    rows = [(1, "a b c\n \na b c\n \né#|\u00a0x\na b c\r"), (2, "x x x x"), (3, None)]
+    counts = [(1, 10, 14, 2, 1, 9), (2, 4, 4, 0, 0, 4), (3, 0, 0, 0, 0, 0)]
     assert_rows(
-        judge_quality(docs).select("doc_id", *COUNTS, "base_failed", "kept"),
-        [(1, 10, 14, 2, 1, 9, True, False), (2, 4, 4, 0, 0, 4, True, False), (3, *[0] * 5, True, False)],
+        judge_quality(documents(spark, rows)).select("doc_id", *COUNTS, "base_failed", "kept"),
+        [(*row, True, False) for row in counts],
     )
 
 

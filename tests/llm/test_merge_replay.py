@@ -9,7 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfmart.llm import queries
-from shelfmart.llm.merge_replay import MergeTable, decoded, encode_documents, encode_texts, find_merges
+from shelfmart.llm.merge_replay import (
+    MergeTable,
+    decoded,
+    encode_documents,
+    encode_texts,
+    find_merges,
+)
 from tests.builders import frame
 from tests.comparison import assert_rows, plan_of
 from tests.llm.corpus import documents, odd_rows, tiktoken_encoder
@@ -25,7 +31,10 @@ def test_the_corpus_makes_the_round_trip(spark, shop_archive, corpus_texts, rank
         return hashlib.sha256(text.encode()).hexdigest()
 
     encoded = zip(corpus_texts.items(), map(tiktoken_encoder(ranks), corpus_texts.values()))
-    expected = [(n, len(ids), digest(",".join(map(str, ids))), digest(t)) for (n, t), ids in encoded]
+    expected = [
+        (doc_id, len(ids), digest(",".join(map(str, ids))), digest(text))
+        for (doc_id, text), ids in encoded
+    ]
     found = queries.bpe_round_trip(spark, shop_archive)
     assert_rows(found, expected)
     assert "Exchange" not in plan_of(found)
@@ -44,7 +53,8 @@ def test_merges_may_rank_in_any_order(tokens, texts):
 def test_every_kind_of_character_and_very_long_words(ranks):
     characters = [chr(code) for code in [*range(0x500), *range(0x2000, 0x2070), 0x3000, 0x1F600]]
     texts = [f"a{c} {c}{c}  1{c}'s{c}\n" for c in characters]
-    assert_encodes_like_tiktoken([*texts, *(run * 9001 for run in ("a", "ha", " ", ".", "中"))], ranks)
+    texts += [run * 9001 for run in ("a", "ha", " ", ".", "中")]
+    assert_encodes_like_tiktoken(texts, ranks)
 
 
 def test_odd_rows_are_encoded_and_decoded_whole(spark, ranks):

@@ -35,7 +35,8 @@ def test_every_stage_takes_effect(spark, ranks):
 def test_each_stage_takes_an_empty_table_and_one_of_only_nulls(spark, n_rows, counts):
     docs = documents(spark, [(None, None, None)] * n_rows)
     stages = [stage for _, stage in corpus_pipeline.STAGES]
-    assert map_concurrently(spark, lambda stage: len(stage(spark, docs, "").collect()), stages) == counts
+    results = map_concurrently(spark, lambda stage: stage(spark, docs, "").collect(), stages)
+    assert list(map(len, results)) == counts
 
 
 def test_the_corpus_comes_out_without_copies(spark, shop_archive, corpus_texts):

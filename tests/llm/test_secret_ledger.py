@@ -51,8 +51,8 @@ def ledger(spark, tmp_path) -> SecretLedger:
 
 def test_the_corpus_report_lists_what_plain_matching_finds(spark, shop_archive, corpus_texts):
     def reported(text: str) -> tuple:
-        base = plain_findings(text, BASE_RULES)
-        lists = [",".join(f"{k}:{s}:{e}" for k, s, e in spans) for spans in (base, plain_findings(text))]
+        base, every = plain_findings(text, BASE_RULES), plain_findings(text)
+        lists = [",".join(f"{k}:{s}:{e}" for k, s, e in spans) for spans in (base, every)]
         counts = [sum(kind == rule.kind for kind, *_ in base) for rule in BASE_RULES]
         return *counts, hashlib.sha256(lists[0].encode()).hexdigest(), lists[1]
 

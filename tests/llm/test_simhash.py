@@ -37,14 +37,16 @@ def groups_of(pairs) -> dict[int, frozenset]:
 
 
 def close_pairs(fingerprints, distance: int):
-    return ((a, b) for a, b in combinations(fingerprints, 2) if ((a ^ b) % BITS).bit_count() <= distance)
+    pairs = combinations(fingerprints, 2)
+    return ((a, b) for a, b in pairs if ((a ^ b) % BITS).bit_count() <= distance)
 
 
 def test_the_corpus_falls_into_the_groups_of_comparing_all_pairs(spark, shop_archive, corpus_texts):
     hashes = {doc_id: plain_simhash(text) for doc_id, text in corpus_texts.items()}
     first = {hashes[doc_id]: doc_id for doc_id in sorted(hashes, reverse=True)}
     groups = groups_of(close_pairs(first, 3))
-    expected = [(n, f"{h:016x}", min(first[m] for m in groups[h] or [h])) for n, h in hashes.items()]
+    smallest = {value: min(map(first.get, groups[value] or [value])) for value in first}
+    expected = [(doc_id, f"{value:016x}", smallest[value]) for doc_id, value in hashes.items()]
     assert_rows(queries.near_duplicate_groups(spark, shop_archive), expected)
 
 

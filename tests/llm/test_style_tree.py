@@ -37,13 +37,14 @@ def test_the_articles_of_the_corpus_are_found_exactly(spark, shop_archive):
 
 def test_entropy_alone_removes_a_template_but_not_copied_articles(spark):
     def story(n: int) -> tuple[str, str]:
-        return templated(f"Title {n}", f"Story {n}", n), f"Title {n}\nStory {n}\nAll rights reserved"
+        title, body = f"Title {n}", f"Story {n}"
+        return templated(title, body, n), f"{title}\n{body}\nAll rights reserved"
 
     long = " ".join(prose(70_000).split())
     cases = [(f"https://u@News.example:{n}/{n}", *story(n)) for n in range(5)]
     cases += [("http://news.example/copy", *story(0))] * 30
     cases += [("http://news.example/", "<div><div>Home News About</div></div>", "")]
-    cases += [("http://copies.example/", f"<h1>Same</h1><p>Body<p>{n}", f"Same\nBody\n{n}") for n in range(4)]
+    cases += [("//copies.example", f"<h1>A</h1><p>B<p>{n}", f"A\nB\n{n}") for n in range(4)]
     cases += [("http://alone.example/", "<ul><li><a href=/>Home</a></ul><div>Text</div>", "Text")]
     cases += [(None, f"<div>Kept</div><div>{n}</div>", f"Kept\n{n}") for n in range(4)]
     cases += [(None, None, ""), ("not an address", "", ""), ("//long.example", f"<p>{long}", long)]
@@ -55,7 +56,7 @@ def test_entropy_alone_removes_a_template_but_not_copied_articles(spark):
 
 def test_importances_worked_by_hand(spark):
     bodies = ["<p>aa</p>", "<p>bb</p>", "<h2>cc</h2>", "<h2>aa</h2>"]
-    rows = [(n, "//site.example", f"<div>menu..</div><div>{body}</div>") for n, body in enumerate(bodies)]
+    rows = [(1, "//site.example", f"<div>menu..</div><div>{body}</div>") for body in bodies]
     tree = build_style_tree(outline_pages(frame(spark, rows, PAGES)))
     assert_rows(
         tree.select("pages", "chars", "presentation", "content", "importance"),

@@ -22,7 +22,8 @@ def test_any_edits_leave_the_exact_count(ranks, monkeypatch):
         tree = CountTree.of(text, lambda part: len(encode(part)))
         for _ in range(20):
             start = rng.randint(0, len(text))
-            end, new = start + rng.choice([0, 1, 3, 40]), "".join(rng.choices(pieces, k=rng.randrange(8)))
+            end = start + rng.choice([0, 1, 3, 40])
+            new = "".join(rng.choices(pieces, k=rng.randrange(8)))
             tree.replace(start, end, new)
             text = text[:start] + new + text[end:]
             assert ("".join(tree.leaves), tree.tokens[1]) == (text, len(encode(text)))

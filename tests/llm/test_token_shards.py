@@ -24,7 +24,8 @@ def stored_ids(texts: list[str | None], tokenizer_name: str) -> list[bytes]:
 
 
 def test_words_worked_by_hand():
-    packed = simple8b.pack(np.array([0] * 240 + [1, 2, 2**32 - 1, *[1] * 27, 70_000, 40_000], np.uint32))
+    ids = [0] * 240 + [1, 2, 2**32 - 1, *[1] * 27, 70_000, 40_000]
+    packed = simple8b.pack(np.array(ids, np.uint32))
     escaped = 3 << 60 | int("01" * 27 + "11" + "10" + "01", 2)
     assert packed.words.tolist() == [0, escaped, 14 << 60 | 40_000 << 30 | 70_000]
     assert packed.escapes.tolist() == [2**32 - 1]
