@@ -12,9 +12,6 @@ from shelfmart.functions.times import month_number
 from shelfmart.schemas import NAME
 from shelfmart.workspace import materialize, materialize_measured
 
-# Features are rounded to this grid. Equal examples then merge, and the training set stays small.
-_STEPS_PER_UNIT = 8
-
 
 def _features() -> Column:
     """What is known about a product before each of its months; all zero without a history."""
@@ -35,7 +32,7 @@ def _features() -> Column:
         1 - 1 / F.avg("listings").over(before),
         is_sponsored().cast("double"),
     ]
-    return F.array(*(F.rint(F.zeroifnull(f) * _STEPS_PER_UNIT) / _STEPS_PER_UNIT for f in features))
+    return F.array(*map(F.zeroifnull, features))
 
 
 def _fitted_chance(examples: DataFrame) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +11,15 @@ from shelfmart.functions.listings import is_named, is_priced
 from shelfmart.functions.text import words
 from shelfmart.models.holdout import is_held_out
 from shelfmart.operators.order_statistics import median_by
-from shelfmart.operators.ranking import top_k
 from shelfmart.schemas import NAME, PRICE
 from shelfmart.workspace import materialize
 
 # How many products' worth of evidence pulls each word's effect towards none.
 _PRIOR_PRODUCTS = 1.0
 
+# Few terms share a feature if there are this many features for each.
+_FEATURES_PER_TERM = 8
+
 
 def _described(listings: DataFrame) -> DataFrame:
     """The ``terms`` of each distinct name, category and description; repeats are split up once."""
@@ -30,20 +32,23 @@ def _described(listings: DataFrame) -> DataFrame:
     ).select(NAME, F.explode("terms").alias("term"))
 
 
-def estimate_price(listings: DataFrame, vocabulary_size: int = 1024) -> DataFrame:
+def estimate_price(listings: DataFrame, max_features: int = 1 << 22) -> DataFrame:
     """An ``estimated_price`` for each unpriced or held-out product, beside its median price.
 
-    The commonest terms are the features, which bounds the size of every row and lets MLlib solve
-    the regression in one pass. Estimates stay within the range of the prices learned from.
+    Every term counts, however rare: terms are hashed to sparse features, so no vocabulary is kept,
+    and beyond ``max_features`` more of them share one. Estimates stay within the range of the
+    prices learned from.
     """
     named = listings.where(is_named())
     terms = _described(named)
-    counts = terms.where(~is_held_out()).groupBy("term").count()
-    vocabulary = [row.term for row in top_k(counts, "count", vocabulary_size).collect()]
+    (distinct_terms,) = terms.agg(F.approx_count_distinct("term")).first()
+    features = min(1 << (_FEATURES_PER_TERM * distinct_terms).bit_length(), max_features)
+    # Folded to a fixed range first, so that even a hot product's set of terms is bounded.
+    code = F.pmod(F.hash("term"), F.lit(_FEATURES_PER_TERM * features))
     prices = median_by(named.where(is_priced()), [NAME], PRICE)
     products = materialize(
         terms.groupBy(NAME)
-        .agg(F.collect_set(F.when(F.col("term").isin(vocabulary), F.col("term"))).alias("terms"))
+        .agg(F.collect_set(code).alias("terms"))
         .join(prices.select(NAME, F.col("median").alias("actual_price")), NAME, "left")
         .withColumn("label", F.when(~is_held_out(), F.log("actual_price")))
     )
@@ -53,12 +58,12 @@ def estimate_price(listings: DataFrame, vocabulary_size: int = 1024) -> DataFram
     if lowest == highest:
         predicted = products.withColumn("prediction", F.lit(lowest).cast("double"))
     else:
-        vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-        features = vectors.transform(products)
+        hashing = HashingTF(numFeatures=features, binary=True, inputCol="terms")
+        vectors = hashing.setOutputCol("features").transform(products)
         ridge = LinearRegression(
-            solver="normal", regParam=_PRIOR_PRODUCTS / examples, standardization=False
+            solver="l-bfgs", regParam=_PRIOR_PRODUCTS / examples, standardization=False
         )
-        predicted = ridge.fit(features.dropna(subset="label")).transform(features)
+        predicted = ridge.fit(vectors.dropna(subset="label")).transform(vectors)
     estimate = F.exp(F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)))
     return predicted.where(F.isnull("label")).select(
         NAME, "actual_price", estimate.alias("estimated_price")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.functions.listings import is_named, is_priced, is_rated
@@ -15,8 +15,34 @@ from shelfmart.workspace import materialize
 _NO_SPREAD = 1e-9
 
 
-def product_segments(fact: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
-    """Each product's profile and its k-means ``segment``; the three measures weigh alike."""
+def _settled(products: DataFrame, scaled: list[Column], min_share: float) -> DataFrame:
+    """Move products to the nearest mean of a segment until enough of them are there already.
+
+    A product moves only if that is strictly nearer, so every step lowers the total distance.
+    """
+    while True:
+        means = products.groupBy("segment").agg(*map(F.avg, scaled)).collect()
+        options = [
+            F.struct(
+                sum((value - at) ** 2 for value, at in zip(scaled, mean)).alias("distance"),
+                (F.col("segment") != segment).alias("moves"),
+                F.lit(segment).alias("segment"),
+            )
+            for segment, *mean in means
+        ]
+        nearest = F.array_min(F.array(*options))
+        if 1 - products.agg(F.avg(nearest["moves"].cast("int"))).first()[0] >= min_share:
+            return products
+        products = materialize(products.withColumn("segment", nearest["segment"]))
+
+
+def product_segments(
+    fact: DataFrame, segments: int = 8, seed: int = 0, min_settled: float = 0.95
+) -> DataFrame:
+    """Each product's profile and its k-means ``segment``; the three measures weigh alike.
+
+    At least the share ``min_settled`` of the products is nearest to its own segment's mean.
+    """
     measures = {
         "log_price": F.log(PRICE),
         "avg_rating": F.col("rating"),
@@ -36,4 +62,4 @@ def product_segments(fact: DataFrame, segments: int = 8, seed: int = 0) -> DataF
 
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     k_means = KMeans(k=segments, seed=seed, tol=0.01, maxIter=100, predictionCol="segment")
-    return k_means.fit(points).transform(points).drop("features")
+    return _settled(k_means.fit(points).transform(points).drop("features"), scaled, min_settled)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from shelfmart.functions.times import month_number
+from shelfmart.models import segments
 from shelfmart.models.categories import predict_category
 from shelfmart.models.discounts import predict_discount
 from shelfmart.models.forecasts import forecast_accuracy, forecast_category_prices, monthly_history
@@ -36,6 +38,16 @@ def test_segments_are_compact_and_settled(spark, archive):
     assert own.sum() <= 0.4 * (points.values**2).sum()
 
 
+def test_segments_are_refined_until_they_have_settled(spark, monkeypatch):
+    monkeypatch.setattr(segments, "KMeans", lambda **settings: KMeans(**settings | {"maxIter": 1}))
+    prices = np.random.default_rng(0).lognormal(size=40).tolist()
+    rows = [sighting(str(price), price, rating=4.0, number_of_reviews=1.0) for price in prices]
+    products = product_segments(facts(spark, rows), segments=4, min_settled=1.0).toPandas()
+    means = products.groupby("segment").log_price.mean()
+    nearest = np.abs(products.log_price.values[:, None] - means.values).argmin(axis=1)
+    assert (means.index[nearest] == products.segment).all()
+
+
 def test_equal_products_form_one_segment(spark):
     rows = [sighting(name, 0.1, rating=4.1, number_of_reviews=3.0) for name in "abbbccccccc"]
     assert_rows(product_segments(facts(spark, rows)).select("segment"), [(0,)] * 3)
@@ -85,6 +97,16 @@ def test_estimated_prices_beat_guessing_the_median(spark, archive):
     assert error <= 0.6 * np.log(guess / found.actual_price).abs().mean()
 
 
+def test_estimates_learn_from_a_word_that_is_rarer_than_thousands_of_others(spark):
+    common = " ".join(f"w{number}" for number in range(2000))
+    brands = {"zenit": 900.0, "zebra": 9.0}
+    prices = {f"{brand} {n}": price for brand, price in brands.items() for n in "abc"}
+    prices |= {"zenit x": None, "zebra y": None}
+    rows = [sighting(name, price, about_product=common) for name, price in prices.items()]
+    estimates = dict(estimate_price(listings(spark, rows)).drop("actual_price").collect())
+    assert estimates["zenit x"] > 10 * estimates["zebra y"]
+
+
 def test_estimates_ignore_the_prices_of_held_out_products(spark, awkward_archive):
     rows = read_listings(spark, awkward_archive)
     repriced = rows.withColumn(PRICE, F.when(is_held_out(), 7.0).otherwise(F.col(PRICE)))
