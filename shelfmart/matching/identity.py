@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfmart.functions.hashing import fingerprint
 from shelfmart.functions.listings import is_named
 from shelfmart.functions.numbers import first_number
-from shelfmart.functions.text import bare_url, trimmed_or_null
+from shelfmart.functions.text import bare_url, trimmed_or_null, words
 from shelfmart.functions.times import iso_instant
 from shelfmart.operators.components import connected_components
 from shelfmart.operators.joins import join_groups
@@ -25,6 +25,14 @@ _BADGE = r"(?iU)(?:#\d+\s*)?\b(?:best\s*seller|sponsored(?:\s+ad)?)\b"
 # A closing remark without figures, in brackets or after a dash or bar: "(New Model)", "- Top Pick".
 _REMARK = r"(?U)(?:\([^()\d]*\)|\[[^\[\]\d]*\]|\s[-|]\s[^\d,|-]*+)\W*+\z"
 
+# Words by which a remark names a size, a colour or a pack, and words by which it merely praises.
+_VARIANT_WORDS = (
+    "mini small medium large big compact tall short long wide narrow slim xs s m l xl xxl size "
+    "black white grey gray silver gold red pink orange yellow green blue navy teal purple brown "
+    "beige colour color single double twin triple pair pack multipack set bundle dozen"
+).split()
+_PRAISE_WORDS = "new latest top pick choice popular favourite favorite deal sale offer".split()
+
 _TITLE_PART = r"\p{Nd}+(?:[./]\p{Nd}+)*+|[\p{L}\p{M}]+|\+"
 
 
@@ -83,9 +91,22 @@ def _appearances(raw_listings: DataFrame) -> DataFrame:
         )
         .withColumn("title", _comparable(plain))
         .withColumn("stem", _comparable(F.regexp_replace(plain, _REMARK, "")))
+        .withColumn("remark", words(F.regexp_extract(plain, _REMARK, 0)))
     )
 
 
+def _mergeable(appearances: DataFrame) -> DataFrame:
+    """Titles with their addresses, and their ``stem`` unless the remark may tell variants apart."""
+    names_variant = F.arrays_overlap("remark", F.lit(_VARIANT_WORDS))
+    praises = F.arrays_overlap("remark", F.lit(_PRAISE_WORDS))
+    describes = names_variant | ((F.col("title") != F.col("stem")) & ~praises)
+    rivalled = (F.min("title") != F.max("title")).alias("rivalled")
+    stems = appearances.where(describes).groupBy("stem").agg(rivalled)
+    is_variant = names_variant | (describes & F.col("rivalled"))
+    stem = F.when(is_variant, F.col("title")).otherwise(F.col("stem")).alias("stem")
+    return join_groups(appearances, stems, ["stem"], "left").select("title", stem, *URL_COLUMNS)
+
+
 def _merged_history() -> list[Column]:
     return [
         F.sum("listings").alias("listings"),
@@ -99,14 +120,16 @@ def resolve_products(raw_listings: DataFrame) -> DataFrame:
 
     Two names are the same product if their titles agree once badges, case and punctuation are set
     aside, or if they differ only in a closing remark and appear with the same page and the same
-    picture. Any other difference, such as a colour, a pack size or a model code, makes a variant
-    or a look-alike, even on a shared page.
+    picture. Any other difference, such as a model code, makes a variant or a look-alike, even on a
+    shared page. So does a remark that names a size, colour or pack, and one that is no mere praise
+    and has a rival on the same title, as "(Mint)" has in "(Lemon)".
 
     The master name is the least decorated title in its most frequent spelling. Category and price
     are the latest known under any of the product's names.
     """
     appearances = scratch_table(_appearances(raw_listings), "appearances")
-    products = connected_components(appearances, "title", ["stem", *URL_COLUMNS])
+    links = scratch_table(_mergeable(appearances), "title_links")
+    products = connected_components(links, "title", ["stem", *URL_COLUMNS])
     names = scratch_table(
         appearances.groupBy(NAME, "title")
         .agg(*_merged_history())

@@ -49,6 +49,14 @@ def test_decorated_titles_merge_while_variants_and_look_alikes_stay_apart(spark)
     assert names_by_product(resolved) == sorted(expected)
 
 
+def test_remarks_that_name_variants_or_have_rivals_keep_products_apart(spark):
+    names = ["Acme Tee (Small)", "Acme Tee (Large)", "Acme Mug - Red", "Acme Mug - Blue"]
+    names += ["Acme Mug (Twin Pack)", "Acme Cap", "Acme Cap (XL)", "Tea (Mint)", "Tea (Lemon)"]
+    same = ["Acme Pan", "Acme Pan (Dishwasher Safe)"]
+    resolved = resolve_products(feed(spark, map(listing, names + same)))
+    assert names_by_product(resolved) == sorted([same, *([name] for name in names)])
+
+
 def test_the_master_record_has_the_plain_name_and_the_latest_known_values(spark):
     def seen(name, day, price, category):
         return listing(name, collected_at=day, current_discounted_price=price, category=category)
