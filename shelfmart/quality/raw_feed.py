@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmart.functions.hashing import fingerprint
 from shelfmart.functions.numbers import first_number, stripped_number, sum_if
 from shelfmart.functions.times import iso_instant
 from shelfmart.operators import cleaning
@@ -56,8 +57,7 @@ def compare_number_readings(raw_listings: DataFrame) -> DataFrame:
 def repeat_causes(raw_listings: DataFrame) -> DataFrame:
     """Each delivery's distinct rows after each further cleaning step.
 
-    Every step regroups the distinct rows of the step before and carries the earlier counts along,
-    so the feed is read once.
+    Each row is reduced to a 128-bit digest per step as it is read, so no text is shuffled.
     """
     steps = {
         "distinct_raw": lambda rows: rows,
@@ -66,15 +66,20 @@ def repeat_causes(raw_listings: DataFrame) -> DataFrame:
         "after_urls": cleaning.drop_columns,
         "after_parsing": lambda rows: cleaning.parse_timestamp(cleaning.parse_numbers(rows)),
     }
-    steps["after_trim"] = partial(cleaning.trim_all, skip=["delivery_id", "raw_rows", *steps])
+    steps["after_trim"] = partial(cleaning.trim_all, skip=["delivery_id", *steps])
 
-    rows, counts = raw_listings.withColumn("raw_rows", F.lit(1)), ["raw_rows"]
+    rows = raw_listings
     for count, step in steps.items():
         rows = step(rows)
-        rows = (
-            rows.groupBy([name for name in rows.columns if name not in counts])
-            .agg(*(F.sum(name).alias(name) for name in counts))
-            .withColumn(count, F.lit(1))
+        rows = rows.withColumn(count, fingerprint(*(c for c in FEED_COLUMNS if c in rows.columns)))
+    after = F.col("step")
+    return (
+        rows.select("delivery_id", F.posexplode(F.array(*steps)).alias("step", "digest"))
+        .groupBy("delivery_id", after, "digest")
+        .count()
+        .groupBy("delivery_id")
+        .agg(
+            sum_if(after == 0, "count").alias("raw_rows"),
+            *(F.count_if(after == place).alias(count) for place, count in enumerate(steps)),
         )
-        counts.append(count)
-    return rows.groupBy("delivery_id").agg(*(F.sum(name).alias(name) for name in counts))
+    )

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmart.functions.evaluation import computed_once
 from shelfmart.functions.listings import is_best_seller, listing_type
 from shelfmart.functions.numbers import percentage
 from shelfmart.operators.ranking import bottom_k, top_k
@@ -30,11 +29,11 @@ def most_reviewed(fact: DataFrame, k: int = 10, nulls: str = "high") -> DataFram
 
 def best_sellers_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Best-seller listings per category, largest first. A name counts in each of its categories."""
-    best_sellers = dim_product.withColumn("badged", computed_once(is_best_seller())).where("badged")
     return (
-        fact.groupBy(NAME)
+        fact.where(is_best_seller())
+        .groupBy(NAME)
         .count()
-        .join(best_sellers, NAME)
+        .join(dim_product.where(is_best_seller()), NAME)
         .groupBy("category")
         .agg(F.sum("count").alias("bestseller_count"))
         .orderBy(F.desc("bestseller_count"), F.asc_nulls_last("category"))

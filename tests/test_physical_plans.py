@@ -71,9 +71,18 @@ def test_filters_and_columns_reach_the_scan(plan):
     assert "ReadSchema: struct<current_discounted_price:double,listed_price:double>" in scan
 
 
-@pytest.mark.parametrize("name", ["best_sellers_by_category", "respelled_listings"])
-def test_names_are_matched_once_each_and_not_in_the_scan(plan, name):
-    scans = [line for line in plan(name).splitlines() if "FileScan" in line]
+def test_best_sellers_are_picked_before_any_shuffle(plan):
+    scans = [line for line in plan("best_sellers_by_category").splitlines() if "FileScan" in line]
+    assert len(scans) == 2 and all("RLIKE" in line for line in scans)
+
+
+def test_repeats_are_counted_on_digests_instead_of_text(plan):
+    shuffles = [line for line in plan("repeat_causes").splitlines() if "Exchange" in line]
+    assert len(shuffles) == 2 and not [line for line in shuffles if "about_product" in line]
+
+
+def test_names_are_respelled_once_each_and_not_in_the_scan(plan):
+    scans = [line for line in plan("respelled_listings").splitlines() if "FileScan" in line]
     assert scans and not [line for line in scans if "RLIKE" in line or "regexp" in line]
 
 
