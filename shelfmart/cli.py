@@ -72,7 +72,7 @@ def find_queries() -> dict[str, Query]:
 
 
 def _mart(spark: SparkSession, args: argparse.Namespace) -> Mart:
-    return Mart(spark, args.root, args.database)
+    return Mart(spark, args.root, args.database, args.buckets)
 
 
 def _open_feed(spark: SparkSession, args: argparse.Namespace, *needed: str) -> Feed:
@@ -114,8 +114,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Carry CSV feeds through zone and star into the warehouse."""
+    mart, options = _mart(spark, args), dict(args.csv_option)
     refused = batch.csv_to_warehouse(
-        _mart(spark, args), args.location, args.run_id, args.numbers, **dict(args.csv_option)
+        mart, args.location, args.run_id, args.numbers, args.one_feed, **options
     )
     return FAULTS_FOUND if refused else SUCCESS
 
@@ -146,6 +147,12 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     table.start(rows, None if args.once else args.every).awaitTermination()
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print a live table as it is now, or store a copy of it."""
+    kind, _ = LIVE_TABLES[args.table]
+    _deliver(kind.in_mart(_mart(spark, args), f"live/{args.table}").read(), args.output)
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check the curated star against its declarations and the zone, and store the findings."""
     mart = _mart(spark, args)
@@ -172,9 +179,12 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run any job, audit or analysis on an archive folder of Parquet tables."""
-    result = find_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(find_queries()[args.name](spark, args.data_dir), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=60)
 
@@ -189,6 +199,9 @@ def _shared_options() -> list[argparse.ArgumentParser]:
     mart, csv, timing = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     mart.add_argument("--root", required=True, help="the mart's storage root")
     mart.add_argument("--database", default=Mart.database_name, help="its catalog database")
+    mart.add_argument(
+        "--buckets", type=int, default=0, help="cluster a new warehouse fact by product"
+    )
     csv.add_argument("--numbers", choices=NUMBER_READERS, default="strip", help="how to read them")
     csv.add_argument(
         "--csv-option",
@@ -215,7 +228,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     clean = add(_clean, mart, csv)
-    clean.add_argument("feed", help="a CSV file, or a folder of parts with one header")
+    clean.add_argument("feed", help="a CSV file, or a folder of parts")
     clean.add_argument(
         "--allow-undated",
         action="store_true",
@@ -235,6 +248,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add(_run, mart, csv)
     run.add_argument("location", help="one feed, or a folder of feeds named in order of arrival")
+    run.add_argument("--one-feed", action="store_true", help="the folder holds parts of one feed")
     run.add_argument("--run-id", help="give a stopped run's id again to resume it")
 
     add(_refresh, mart, csv).add_argument("feed", help="a CSV file, or a folder of parts")
@@ -246,6 +260,10 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("table", choices=LIVE_TABLES)
     watch.add_argument("folder", help="the input; files may be added to it but not rewritten")
 
+    export = add(_export, mart)
+    export.add_argument("table", choices=LIVE_TABLES)
+    export.add_argument("--output", help="a new folder for the copy; default: print some rows")
+
     add(_audit, mart)
 
     report = add(_report, mart)

@@ -9,14 +9,16 @@ from functools import partial
 from itertools import dropwhile, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfmart.operators.arrivals import last_delivery_per_month
-from shelfmart.operators.cleaning import clean_listings
+from shelfmart.operators.arrivals import last_delivery_per_month, last_per_month
+from shelfmart.operators.cleaning import clean_listings, normalize_names, trim_all
+from shelfmart.operators.joins import union_all
 from shelfmart.operators.star import Star, split_star
 from shelfmart.plans.mart import Mart
-from shelfmart.schemas import STAR_COLUMNS, require_columns
+from shelfmart.schemas import REQUIRED_FEED_COLUMNS, require_columns
 from shelfmart.session import map_concurrently
-from shelfmart.sources.feeds import Feed, accept, find_feeds
+from shelfmart.sources.feeds import FEED_LABEL, Feed, accept, find_feeds
 from shelfmart.sources.files import Journal
 from shelfmart.sources.zone import parquet_scan, read_zone, write_zone
 from shelfmart.workspace import unique_name
@@ -29,6 +31,11 @@ def clean(feed: DataFrame, zone: str, number_mode: str = "strip") -> None:
     write_zone(clean_listings(feed, number_mode=number_mode), zone)
 
 
+def clean_backlog(labelled: DataFrame, zone: str, number_mode: str = "strip") -> None:
+    """Like cleaning feeds in the order of their ``FEED_LABEL``, with one write for all of them."""
+    clean(last_per_month(labelled, FEED_LABEL), zone, number_mode)
+
+
 def clean_each(spark: SparkSession, landing: str, output: str, **options) -> dict[str, str]:
     """Clean every readable feed into a zone of its own. Returns each feed's zone by its name."""
     feeds = accept(find_feeds(spark, landing, **options), needed=())
@@ -51,7 +58,7 @@ def split(mart: Mart, input_folder: str | None = None, fact_by_month: bool = Fal
     The columns are taken from the files, and nothing is written if any needed one is missing.
     """
     zone = mart.folder(input_folder) if input_folder else mart.zone
-    mart.curated.write(split_star(parquet_scan(mart.spark, zone)), fact_by_month)
+    mart.curated.write(split_star(parquet_scan(mart.spark, zone)), zone if fact_by_month else None)
     rows = mart.curated.read().fact_sales.count()
     log.info("split %d rows of %s", rows, zone)
     return rows
@@ -59,7 +66,8 @@ def split(mart: Mart, input_folder: str | None = None, fact_by_month: bool = Fal
 
 def rebuild_star(mart: Mart, fact_by_month: bool = False) -> None:
     """Split a zone that only checked feeds have written, without inspecting its files first."""
-    mart.curated.write(split_star(read_zone(mart.spark, mart.zone)), fact_by_month)
+    star = split_star(read_zone(mart.spark, mart.zone))
+    mart.curated.write(star, mart.zone if fact_by_month else None)
 
 
 def load(mart: Mart) -> None:
@@ -73,6 +81,7 @@ class BatchRun:
 
     Every stage replaces its output and is recorded once it has finished. A run that is started
     again under the same id therefore skips the finished stages and repeats an interrupted one.
+    All unfinished feeds are written in one pass, without the months that a later one replaces.
     """
 
     def __init__(
@@ -86,17 +95,17 @@ class BatchRun:
         self.mart = mart
         self.run_id = run_id or unique_name("run")
         self._journal = Journal(mart.spark, mart.folder(f"runs/{self.run_id}"))
-        self._stages: dict[str, Callable[[], object]] = {}
-        for name, feed in feeds.items():
-            cleaned = clean_listings(feed, number_mode=number_mode)
-            require_columns(cleaned.columns, STAR_COLUMNS, f"{name}, once cleaned,")
-            self._stages[f"zone/{name}"] = partial(write_zone, cleaned, mart.zone)
-        self._stages |= {
+        self._number_mode = number_mode
+        self._feeds = {f"zone/{name}": normalize_names(feed) for name, feed in feeds.items()}
+        for name, feed in zip(feeds, self._feeds.values()):
+            require_columns(feed.columns, REQUIRED_FEED_COLUMNS, name)
+        self._later_stages: dict[str, Callable[[], object]] = {
             "star": partial(rebuild_star, mart),
-            "catalog": partial(mart.curated.register, mart.database),
+            "catalog": partial(mart.curated.register_as_declared, mart.database),
             "dimensions": partial(self._load, mart.warehouse.load_dimensions),
             "fact": partial(self._load, mart.warehouse.load_fact),
         }
+        self._stages = [*self._feeds, *self._later_stages]
 
     @property
     def pending(self) -> list[str]:
@@ -105,8 +114,11 @@ class BatchRun:
 
     def steps(self) -> Iterator[str]:
         """Work through the pending stages, yielding each one's name when it has finished."""
-        for stage in self.pending:
-            self._stages[stage]()
+        pending = self.pending
+        self._write_zone([self._feeds[stage] for stage in pending if stage in self._feeds])
+        for stage in pending:
+            if stage in self._later_stages:
+                self._later_stages[stage]()
             self._journal.record(self._marker(stage))
             log.info("%s finished stage %s", self.run_id, stage)
             yield stage
@@ -120,6 +132,13 @@ class BatchRun:
         earlier = "\n".join(takewhile(lambda name: name != stage, self._stages))
         return f"{stage}.{hashlib.sha256(earlier.encode()).hexdigest()[:16]}"
 
+    def _write_zone(self, feeds: list[DataFrame]) -> None:
+        if len(feeds) == 1:
+            clean(feeds[0], self.mart.zone, self._number_mode)
+        elif feeds:
+            labelled = (trim_all(f).withColumn(FEED_LABEL, F.lit(n)) for n, f in enumerate(feeds))
+            clean_backlog(union_all(labelled), self.mart.zone, self._number_mode)
+
     def _load(self, load_tables: Callable[[Star], None]) -> None:
         star = self.mart.curated.read()
         self.mart.warehouse.prepare(star)
@@ -127,13 +146,19 @@ class BatchRun:
 
 
 def csv_to_warehouse(
-    mart: Mart, location: str, run_id: str | None = None, number_mode: str = "strip", **options
+    mart: Mart,
+    location: str,
+    run_id: str | None = None,
+    number_mode: str = "strip",
+    one_feed: bool = False,
+    **options,
 ) -> list[Feed]:
     """The whole batch run over one CSV feed or a landing folder. Returns the refused feeds.
 
-    All headers are checked before anything is written, and a refused feed changes nothing.
+    Each entry of a folder is a feed, unless ``one_feed`` says that they are the parts of one. All
+    headers are checked before anything is written, and a refused feed changes nothing.
     """
-    feeds = find_feeds(mart.spark, location, **options)
+    feeds = find_feeds(mart.spark, location, one_feed, **options)
     accepted = {feed.name: feed.read() for feed in accept(feeds)}
     BatchRun(mart, accepted, run_id, number_mode).finish()
     return [feed for feed in feeds if feed.name not in accepted]

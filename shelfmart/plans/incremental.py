@@ -11,9 +11,10 @@ from shelfmart.functions.listings import has_instant, has_month, is_named
 from shelfmart.operators.arrivals import ARRIVAL, listed_rows
 from shelfmart.operators.cleaning import clean_listings
 from shelfmart.operators.joins import union_all
-from shelfmart.operators.star import split_star
+from shelfmart.operators.star import Star, split_star
 from shelfmart.plans.mart import Mart
 from shelfmart.schemas import (
+    DIM_PRODUCT,
     DIMENSIONS,
     FACT_SALES,
     LONG,
@@ -26,6 +27,8 @@ from shelfmart.schemas import (
     require_columns,
 )
 from shelfmart.session import map_concurrently
+from shelfmart.sources.files import Journal
+from shelfmart.sources.months import derive_by_month
 from shelfmart.sources.parquet import (
     Partition,
     in_partitions,
@@ -35,13 +38,37 @@ from shelfmart.sources.parquet import (
     partition_folder,
     partitions_of,
 )
-from shelfmart.sources.zone import read_months, read_zone, write_zone
+from shelfmart.sources.zone import parquet_scan, read_months, read_zone, write_zone
 from shelfmart.workspace import cached, materialize_measured
 
 OBSERVATION_KEY = [NAME, "collected_at"]
 MERGED_ZONE = extended(ZONE, delivery_id=LONG)
 
 
+def current_star(mart: Mart) -> Star:
+    """The star of the whole zone, with dimensions for which only changed months are scanned.
+
+    They come from a stored list of each month's distinct products, which is brought up to date.
+    """
+    zone = read_zone(mart.spark, mart.zone)
+    products = zone.select(*DIM_PRODUCT.columns, *MONTH).distinct()
+    stored = derive_by_month(products, mart.zone, mart.folder("state/products"), rebalance=True)
+    dimensions = {table.name: stored.select(*table.columns).distinct() for table in DIMENSIONS}
+    return split_star(zone)._replace(**dimensions)
+
+
+def refresh_star(mart: Mart) -> None:
+    """Make the curated star and its registered tables equal a rebuild, whoever changed the zone."""
+    star = current_star(mart)
+    mart.curated.write_dimensions(star)
+    _publish_fact(mart, star)
+
+
+def _publish_fact(mart: Mart, star: Star) -> None:
+    mart.curated.refresh_fact(star.fact_sales, mart.zone)
+    mart.curated.register_as_declared(mart.database)
+
+
 def _refresh_dimension(mart: Mart, table: StarTable, current: DataFrame) -> DataFrame:
     """Bring a stored dimension in line with ``current``, and return the rows that changed."""
     sides = union_all(
@@ -64,17 +91,12 @@ def _refresh_dimension(mart: Mart, table: StarTable, current: DataFrame) -> Data
 
 
 def refresh_months(mart: Mart, months: Collection[Partition]) -> DataFrame:
-    """Update the curated star after the given months of the zone changed; return its changes.
-
-    Only those months of the fact are rewritten. Of the other months just the dimension columns
-    are read, to see which products remain.
-    """
-    zone = read_zone(mart.spark, mart.zone)
+    """Like :func:`refresh_star` after these months were delivered; return the star's changes."""
+    star = current_star(mart)
     dimension_changes = map_concurrently(
-        mart.spark, lambda t: _refresh_dimension(mart, t, zone.select(*t.columns)), DIMENSIONS
+        mart.spark, lambda table: _refresh_dimension(mart, table, star.rows(table)), DIMENSIONS
     )
-
-    mart.curated.write_fact_months(split_star(zone).fact_sales, months)
+    _publish_fact(mart, star)
     replaced = (
         mart.curated.read()
         .fact_sales.where(in_partitions(MONTH, months))
@@ -96,12 +118,33 @@ def refresh_changed_months(mart: Mart, feed: DataFrame, number_mode: str = "stri
     return refresh_months(mart, months)
 
 
-def _remove_misfiled(zone: str, keys: DataFrame) -> None:
+def _merge_journal(mart: Mart) -> Journal:
+    return Journal(mart.spark, mart.folder("state/merged_months"))
+
+
+def _publish_merge(mart: Mart) -> None:
+    """Write the stored merge to the zone, unless it is incomplete or has been published."""
+    journal = _merge_journal(mart)
+    if "_stored" in journal and "_published" not in journal:
+        merged = parquet_scan(mart.spark, journal.folder)
+        overwrite_partitions(merged, mart.zone, MONTH, rebalance=False)
+        journal.record("_published")
+
+
+def _rewrite_months(mart: Mart, merged: DataFrame) -> None:
+    """Replace months by rows that were read from them. A full copy is stored before any goes."""
+    journal = _merge_journal(mart)
+    overwrite_partitions(merged, journal.folder, MONTH, keep_others=False)
+    journal.record("_stored")
+    _publish_merge(mart)
+
+
+def _remove_misfiled(mart: Mart, keys: DataFrame) -> None:
     """Take rows with the given keys out of the zone's folders that lack a year or a month.
 
     A key's instant tells its month, but rows written by other tools may have lost theirs.
     """
-    spark = keys.sparkSession
+    spark, zone = mart.spark, mart.zone
     misfiled = read_zone(spark, zone).where(~has_month() & has_instant())
     if misfiled.isEmpty():
         return
@@ -111,7 +154,7 @@ def _remove_misfiled(zone: str, keys: DataFrame) -> None:
             nothing = no_rows(spark, ZONE).drop(*MONTH)
             overwrite_unpartitioned(nothing, partition_folder(zone, MONTH, partition))
         else:
-            write_zone(others, zone)
+            _rewrite_months(mart, others)
 
 
 def _last_arrivals(rows: DataFrame) -> DataFrame:
@@ -134,8 +177,10 @@ def upsert_observations(mart: Mart, raw_listings: DataFrame, deliveries: DataFra
 
     The last delivery that has a key supplies all rows for it, and leaves its ``delivery_id`` on
     them. Rows without a complete key go to the quarantine. Only months with delivered keys are
-    rewritten.
+    rewritten. If the job stops, run it again before any other writes to the zone: it first restores
+    the months that it was replacing.
     """
+    _publish_merge(mart)
     has_key = is_named() & has_instant()
     rows = listed_rows(raw_listings, deliveries)
     with cached(clean_listings(rows, within=["delivery_id", ARRIVAL])) as cleaned:
@@ -145,5 +190,5 @@ def upsert_observations(mart: Mart, raw_listings: DataFrame, deliveries: DataFra
         keyed = cleaned.where(has_key)
         stored = read_months(mart.spark, mart.zone, partitions_of(keyed, MONTH))
         merged = _last_arrivals(union_all([stored.withColumn(ARRIVAL, F.lit(0)), keyed]))
-        write_zone(merged, mart.zone)
-        _remove_misfiled(mart.zone, keyed.select(*OBSERVATION_KEY).distinct())
+        _rewrite_months(mart, merged)
+        _remove_misfiled(mart, keyed.select(*OBSERVATION_KEY).distinct())

@@ -15,11 +15,12 @@ from shelfmart.workspace import new_folder, unique_name
 
 @dataclass(frozen=True)
 class Mart:
-    """One storage root and one catalog database."""
+    """One storage root and one catalog database; see :class:`Warehouse` for ``fact_buckets``."""
 
     spark: SparkSession
     root: str
     database_name: str = "shelfmart"
+    fact_buckets: int = 0
 
     @classmethod
     def scratch(cls, spark: SparkSession, listings: DataFrame | None = None) -> Mart:
@@ -54,4 +55,4 @@ class Mart:
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.database)
+        return Warehouse(self.database, self.fact_buckets)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfmart.errors import LayoutError
 from shelfmart.functions.text import column, quoted
@@ -28,8 +30,23 @@ class Database:
 
     def create(self) -> None:
         """Create the database unless it exists."""
-        location = absolute(self.spark, self.location).replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION '{location}'")
+        location = self._location_clause(self.location)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} {location}")
+
+    def create_table(
+        self, table: str, folder: str, schema: StructType, by: Sequence[str] = (), clauses: str = ""
+    ) -> None:
+        """Declare a Parquet table over a folder, partitioned ``by`` some of its columns."""
+        name, location = self.qualified(table), self._location_clause(folder)
+        partitions = f"PARTITIONED BY ({', '.join(map(quoted, by))})" if by else ""
+        storage = f"USING parquet {partitions} {clauses} {location}"
+        self.spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) {storage}")
+        if by:
+            self.spark.catalog.recoverPartitions(name)
+
+    def _location_clause(self, folder: str) -> str:
+        escaped = absolute(self.spark, folder).replace("\\", "\\\\").replace("'", "\\'")
+        return f"LOCATION '{escaped}'"
 
     def qualified(self, table: str) -> str:
         return f"{quoted(self.name)}.{quoted(table)}"
@@ -43,14 +60,19 @@ class Database:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
 
-    def register(self, table: str, folder: str) -> None:
-        """Make a Parquet folder queryable by name, with the schema that its files have now."""
-        catalog, name = self.spark.catalog, self.qualified(table)
+    def unregister(self, table: str) -> None:
+        """Forget a registered folder, if there is one of this name, and leave its files alone."""
+        name = self.qualified(table)
         if self.has(table):
             # Dropping a managed table would take its files with it.
-            if catalog.getTable(name).tableType != "EXTERNAL":
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise LayoutError(f"{name} exists and is not a registered folder")
             self.spark.sql(f"DROP TABLE {name}")
+
+    def register(self, table: str, folder: str) -> None:
+        """Make a Parquet folder queryable by name, with the schema that its files have now."""
+        catalog, name = self.spark.catalog, self.qualified(table)
+        self.unregister(table)
         catalog.createTable(name, path=absolute(self.spark, folder), source="parquet")
         if layout(self.spark, folder) is Layout.PARTITIONED:
             catalog.recoverPartitions(name)

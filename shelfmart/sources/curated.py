@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +11,8 @@ from shelfmart.schemas import DIMENSIONS, FACT_SALES, MONTH, STAR_TABLES, StarTa
 from shelfmart.session import map_concurrently
 from shelfmart.sources.catalog import Database
 from shelfmart.sources.files import Layout, layout
-from shelfmart.sources.parquet import (
-    Partition,
-    in_partitions,
-    overwrite_partitions,
-    overwrite_unpartitioned,
-    read_stored,
-)
+from shelfmart.sources.months import derive_by_month, mark_current
+from shelfmart.sources.parquet import overwrite_partitions, overwrite_unpartitioned, read_stored
 
 CATALOG_PREFIX = "curated_"
 
@@ -43,30 +37,31 @@ class CuratedStar:
         folders = [self.folder(table) for table in STAR_TABLES]
         return Star(*map_concurrently(self.spark, lambda f: self.spark.read.parquet(f), folders))
 
-    def write(self, star: Star, fact_by_month: bool = False) -> None:
-        """Replace all three folders, the dimensions before the fact that refers to them."""
+    def write(self, star: Star, follows: str | None = None) -> None:
+        """Replace all three folders, the dimensions before the fact that refers to them.
+
+        Given the zone that the star ``follows``, the fact is stored by month like that zone, ready
+        for :meth:`refresh_fact`.
+        """
         self.write_dimensions(star)
-        if fact_by_month:
-            self.write_fact_months(star.fact_sales)
+        folder = self.folder(FACT_SALES)
+        if follows:
+            overwrite_partitions(star.fact_sales, folder, MONTH, keep_others=False, rebalance=False)
+            mark_current(self.spark, follows, folder)
         else:
-            overwrite_unpartitioned(star.fact_sales, self.folder(FACT_SALES))
+            overwrite_unpartitioned(star.fact_sales, folder)
 
     def write_dimensions(self, star: Star) -> None:
         map_concurrently(
             self.spark, lambda t: overwrite_unpartitioned(star.rows(t), self.folder(t)), DIMENSIONS
         )
 
-    def write_fact_months(
-        self, fact: DataFrame, changed: Collection[Partition] | None = None
-    ) -> None:
-        """Store the zone's whole fact by month, rewriting only the ``changed`` months if given.
-
-        A fact that is not stored by month yet is written whole in any case.
-        """
-        folder = self.folder(FACT_SALES)
-        in_part = changed is not None and layout(self.spark, folder) is Layout.PARTITIONED
-        rows = fact.where(in_partitions(MONTH, changed)) if in_part else fact
-        overwrite_partitions(rows, folder, MONTH, keep_others=in_part, rebalance=False)
+    def refresh_fact(self, fact: DataFrame, zone: str) -> None:
+        """Store the zone's whole fact, rewriting the months in which the two differ."""
+        if layout(self.spark, zone) is Layout.PARTITIONED:
+            derive_by_month(fact, zone, self.folder(FACT_SALES), rebalance=False)
+        else:
+            overwrite_unpartitioned(fact, self.folder(FACT_SALES))
 
     def register(self, database: Database, prefix: str = CATALOG_PREFIX) -> list[str]:
         """Register the folders in place, or again after they changed. Returns the table names."""
@@ -74,3 +69,15 @@ class CuratedStar:
         folders = {prefix + table.name: self.folder(table) for table in STAR_TABLES}
         map_concurrently(self.spark, lambda name: database.register(name, folders[name]), folders)
         return list(folders)
+
+    def register_as_declared(self, database: Database) -> None:
+        """Like :meth:`register`, without opening any file, for a star that was just written."""
+
+        def register(table: StarTable) -> None:
+            name, folder = CATALOG_PREFIX + table.name, self.folder(table)
+            by = MONTH if layout(self.spark, folder) is Layout.PARTITIONED else ()
+            database.unregister(name)
+            database.create_table(name, folder, table.schema, by)
+
+        database.create()
+        map_concurrently(self.spark, register, STAR_TABLES)

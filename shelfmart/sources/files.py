@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -12,6 +13,15 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+# The most input that a stream takes into one batch. Files are never split between batches.
+MAX_BATCH_BYTES = 256 << 30
+
+
+class File(NamedTuple):
+    path: str
+    size: int
+    modified: int
+
 
 class Entry(NamedTuple):
     name: str
@@ -66,6 +76,50 @@ def depth(spark: SparkSession, path: str) -> int:
     return file_system.makeQualified(hadoop_path).depth()
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it."""
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.create(hadoop_path).close()
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers skip a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, hidden ones too, fetched from the JVM in one piece."""
+    file_system, hadoop_path = _locate(spark, pattern)
+    found = file_system.globStatus(hadoop_path)
+    if not found:
+        return []
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
+
+def walk(spark: SparkSession, path: str) -> Iterator[File]:
+    """A file, or all the files under a folder that Spark's readers would read, lazily."""
+    file_system, hadoop_path = _locate(spark, path)
+    status = file_system.getFileStatus(hadoop_path)
+    if status.isFile():
+        yield File(path, status.getLen(), status.getModificationTime())
+    else:
+        for entry in entries(spark, path):
+            yield from walk(spark, entry.path)
+
+
+def version(spark: SparkSession, path: str) -> str:
+    """A text that changes with a file's size or time.
+
+    For a folder it follows the number and total size of its files, and the first of them.
+    """
+    file_system, hadoop_path = _locate(spark, path)
+    summary = file_system.getContentSummary(hadoop_path)
+    first = next(walk(spark, path), File(path, 0, 0))
+    state = summary.getFileCount(), summary.getLength(), first.size, first.modified
+    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
+
+
 def entries(spark: SparkSession, folder: str) -> Iterator[Entry]:
     """A folder's entries, lazily and without hidden files and markers. A missing one has none."""
     file_system, hadoop_path = _locate(spark, folder)
@@ -76,7 +130,7 @@ def entries(spark: SparkSession, folder: str) -> Iterator[Entry]:
         status = listing.next()
         path = status.getPath().toString()
         name = path.rpartition("/")[2]
-        if not name.startswith(("_", ".")):
+        if not is_hidden(name):
             yield Entry(name, path, status.isDirectory())
 
 
@@ -89,11 +143,7 @@ def layout(spark: SparkSession, folder: str) -> Layout:
 
 
 def first_line(spark: SparkSession, path: str, encoding: str = "UTF-8") -> str | None:
-    """The first line with any text in a possibly compressed file, or in the files of a folder."""
-    if is_folder(spark, path):
-        lines = (first_line(spark, entry.path, encoding) for entry in entries(spark, path))
-        return next(filter(None, lines), None)
-
+    """The first line with any text in a possibly compressed file."""
     file_system, hadoop_path = _locate(spark, path)
     codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
     codec = codecs(file_system.getConf()).getCodec(hadoop_path)
@@ -110,7 +160,8 @@ def first_line(spark: SparkSession, path: str, encoding: str = "UTF-8") -> str |
 
 def stream_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
     """A reader of new files however old they are; by default Spark skips those a week behind."""
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFileAge="36500d", maxBytesPerTrigger=MAX_BATCH_BYTES)
 
 
 @dataclass(frozen=True)
@@ -124,5 +175,4 @@ class Journal:
         return exists(self.spark, f"{self.folder}/{step}")
 
     def record(self, step: str) -> None:
-        file_system, hadoop_path = _locate(self.spark, f"{self.folder}/{step}")
-        file_system.create(hadoop_path).close()
+        touch(self.spark, f"{self.folder}/{step}")

@@ -35,6 +35,12 @@ def overwrite_unpartitioned(df: DataFrame, path: str) -> None:
     df.write.parquet(path, mode="overwrite")
 
 
+def overwrite_with_nothing(spark: SparkSession, path: str) -> None:
+    """Leave a table or partition without rows and without any data file."""
+    nothing = spark.range(0).withColumn("folder", F.lit(0))
+    overwrite_partitions(nothing, path, ["folder"], keep_others=False, rebalance=False)
+
+
 def store(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` and return it as stored."""
     overwrite_unpartitioned(df, path)
@@ -71,3 +77,9 @@ def in_partitions(by: Sequence[str], partitions: Collection[Partition]) -> Colum
 def partition_folder(path: str, by: Sequence[str], partition: Partition) -> str:
     levels = (f"{name}={_NULL_FOLDER if v is None else v}" for name, v in zip(by, partition))
     return "/".join([path, *levels])
+
+
+def partition_named(folders: Sequence[str]) -> Partition:
+    """The partition that folders such as ``crawl_year=2025`` stand for."""
+    values = (folder.partition("=")[2] for folder in folders)
+    return tuple(None if value == _NULL_FOLDER else int(value) for value in values)

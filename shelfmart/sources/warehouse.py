@@ -1,10 +1,15 @@
-"""The warehouse: the star as three typed catalog tables that dashboards query by name."""
+"""The warehouse: the star as three typed catalog tables that dashboards query by name.
+
+Spark empties a whole table before it overwrites it, but replaces partitions only once all new rows
+are written. So the fact is partitioned by month, each dimension is the one partition of its folder,
+and a load that fails leaves the earlier rows readable.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.errors import SchemaError
@@ -12,9 +17,15 @@ from shelfmart.operators.joins import union_all
 from shelfmart.operators.star import Star
 from shelfmart.schemas import DIMENSIONS, FACT_SALES, MONTH, NAME, STAR_TABLES, StarTable
 from shelfmart.session import map_concurrently
+from shelfmart.sources import files
 from shelfmart.sources.catalog import Database
-from shelfmart.sources.files import make_folder
-from shelfmart.sources.parquet import no_rows
+from shelfmart.sources.months import rewrite_stale_months
+from shelfmart.sources.parquet import no_rows, overwrite_partitions, overwrite_with_nothing
+from shelfmart.workspace import scratch_table
+
+_OWN_TABLE = "Laid out by shelfmart"
+_ONLY_PARTITION = "load=current"
+_BUCKETS_MARKER = "_buckets_"
 
 # Pairs of (stored type, table type) that load without changing any value.
 _WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double"), ("void", "int")}
@@ -33,23 +44,32 @@ def _mismatches(rows: DataFrame, table: DataFrame) -> list[str]:
     ]
 
 
+def _by_bucket(fact: DataFrame, buckets: int, *others: str) -> DataFrame:
+    """Gather each bucket's rows for writing. A hot product's is still shared by many tasks."""
+    bucket = F.pmod(F.hash(NAME), F.lit(buckets))
+    return fact.withColumn("_bucket", bucket).hint("rebalance", *others, "_bucket").drop("_bucket")
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """Declared keys and widths are not enforced here; see ``quality.constraints`` for that."""
+    """Declared keys and widths are not enforced here; see ``quality.constraints`` for that.
+
+    With ``buckets``, a new fact is also clustered by product within each month. A fact that is
+    already stored keeps the layout it has.
+    """
 
     database: Database
+    buckets: int = 0
 
     def create_tables(self) -> None:
-        """Create the tables that are absent, and leave existing definitions alone."""
-        spark = self.database.spark
+        """Create the tables that are absent, and leave existing definitions alone.
+
+        Each has a path of its own, so it is found again by a catalog that forgot it.
+        """
         self.database.create()
         for table in STAR_TABLES:
             if not self.database.has(table.name):
-                # With a path of its own, a table is found again by a catalog that forgot it.
-                folder = self.database.folder(table.name)
-                make_folder(spark, folder)
-                name = self.database.qualified(table.name)
-                spark.catalog.createTable(name, folder, "parquet", table.schema)
+                self._create(table)
 
     def read(self) -> Star:
         return Star.build(lambda table: self.database.read(table.name))
@@ -77,14 +97,17 @@ class Warehouse:
     def load_dimensions(self, star: Star) -> None:
         map_concurrently(self.database.spark, lambda t: self._replace(t, star.rows(t)), DIMENSIONS)
 
-    def load_fact(self, star: Star) -> None:
-        self._replace(FACT_SALES, star.fact_sales)
+    def load_fact(self, star: Star, fact_folder: str | None = None) -> None:
+        self._replace(FACT_SALES, star.fact_sales, fact_folder)
+
+    def load(self, star: Star, fact_folder: str | None = None) -> None:
+        """Replace all rows of all tables, dimensions first. Returns only once all are loaded.
 
-    def load(self, star: Star) -> None:
-        """Replace all rows of all tables, dimensions first. Returns only once all are loaded."""
+        Given the folder that the fact is read from, the months already loaded from it are kept.
+        """
         self.prepare(star)
         self.load_dimensions(star)
-        self.load_fact(star)
+        self.load_fact(star, fact_folder)
 
     def truncate(self) -> None:
         """Empty the tables, the fact first, and keep their definitions."""
@@ -92,24 +115,70 @@ class Warehouse:
             schema = self.database.read(table.name).schema
             self._replace(table, no_rows(self.database.spark, schema))
 
-    def _replace(self, table: StarTable, rows: DataFrame) -> None:
-        in_table_order = rows.select(*self.database.read(table.name).columns)
-        in_table_order.write.insertInto(self.database.qualified(table.name), overwrite=True)
+    def _create(self, table: StarTable) -> None:
+        spark, folder = self.database.spark, self.database.folder(table.name)
+        clauses = f"COMMENT '{_OWN_TABLE}'"
+        if table in DIMENSIONS:
+            folder, by = f"{folder}/{_ONLY_PARTITION}", ()
+        else:
+            by, clauses = MONTH, f"{clauses} OPTIONS (partitionOverwriteMode 'dynamic')"
+            if self.buckets and not files.exists(spark, folder):
+                files.touch(spark, f"{folder}/{_BUCKETS_MARKER}{self.buckets}")
+            if buckets := self._stored_buckets():
+                clauses += f" CLUSTERED BY ({NAME}) INTO {buckets} BUCKETS"
+        files.make_folder(spark, folder)
+        self.database.create_table(table.name, folder, table.schema, by, clauses)
+
+    def _stored_buckets(self) -> int:
+        folder = files.literal_path(self.database.folder(FACT_SALES.name))
+        markers = files.matching(self.database.spark, f"{folder}/{_BUCKETS_MARKER}*")
+        return int(markers[0].rpartition("_")[2]) if markers else 0
+
+    def _replace(self, table: StarTable, rows: DataFrame, source: str | None = None) -> None:
+        catalog, name = self.database.spark.catalog, self.database.qualified(table.name)
+        declared = self.database.read(table.name).schema
+        rows = rows.select([F.col(c.name).cast(c.dataType).alias(c.name) for c in declared])
+        if catalog.getTable(name).description != _OWN_TABLE:
+            # Defined by someone else. Staged rows at least cannot fail once the table is emptied.
+            scratch_table(rows, table.name).write.insertInto(name, overwrite=True)
+        elif table in DIMENSIONS:
+            self._replace_dimension(self.database.folder(table.name), rows)
+        else:
+            self._replace_fact(rows, source)
+        catalog.refreshTable(name)
+
+    def _replace_dimension(self, folder: str, rows: DataFrame) -> None:
+        spark, live = self.database.spark, f"{folder}/{_ONLY_PARTITION}"
+        key, value = _ONLY_PARTITION.split("=")
+        earlier = next(files.entries(spark, live), None)
+        labelled = rows.withColumn(key, F.lit(value))
+        overwrite_partitions(labelled, folder, [key], keep_others=bool(earlier), rebalance=False)
+        # Writing no rows replaces no partition.
+        if files.exists(spark, earlier.path) if earlier else not files.exists(spark, live):
+            overwrite_with_nothing(spark, live)
+
+    def _replace_fact(self, rows: DataFrame, source: str | None) -> None:
+        def write(months: Column) -> None:
+            chosen, buckets = rows.where(months), self._stored_buckets()
+            chosen = _by_bucket(chosen, buckets, *MONTH) if buckets else chosen
+            chosen.write.insertInto(self.database.qualified(FACT_SALES.name), overwrite=True)
+
+        folder = self.database.folder(FACT_SALES.name)
+        rewrite_stale_months(self.database.spark, source, folder, write)
 
 
 def write_clustered_fact(
-    fact: DataFrame, database: Database, table: str = "fact_by_product", buckets: int = 16
+    fact: DataFrame, database: Database, table: str = "fact_by_product", buckets: int | None = None
 ) -> None:
     """Replace a table with the fact bucketed by product, each file ordered by month.
 
-    Joins and groupings on the product then need no shuffle. The bucket of a hot product is
-    written by many tasks, as several files.
+    Joins and groupings on the product then need no shuffle and run in one task per bucket, so by
+    default there are as many buckets as the session has shuffle partitions.
     """
+    buckets = buckets or int(database.spark.conf.get("spark.sql.shuffle.partitions"))
     database.create()
     (
-        fact.withColumn("_bucket", F.pmod(F.hash(NAME), F.lit(buckets)))
-        .hint("rebalance", "_bucket")
-        .drop("_bucket")
+        _by_bucket(fact, buckets)
         .write.bucketBy(buckets, NAME)
         .sortBy(*MONTH)
         .option("path", database.folder(table))

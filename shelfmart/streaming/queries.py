@@ -10,19 +10,13 @@ from pyspark.sql import functions as F
 
 from shelfmart.plans.batch import rebuild_star
 from shelfmart.plans.mart import Mart
-from shelfmart.sources.feeds import DELIVERY
+from shelfmart.sources.feeds import DELIVERY, Feed
 from shelfmart.sources.files import entries, exists
 from shelfmart.sources.replay import LANDED_DELIVERY_OPTIONS, archived_id, land_deliveries
 from shelfmart.sources.tables import read_listings, read_table, read_tables, stream_table
 from shelfmart.sources.zone import read_zone
 from shelfmart.streaming.deliveries import DeliveryStream
-from shelfmart.streaming.follow_ups import (
-    UP_TO,
-    Delivery,
-    FollowUp,
-    read_load_log,
-    reload_from_zone,
-)
+from shelfmart.streaming.follow_ups import UP_TO, FollowUp, read_load_log, reload_from_zone
 from shelfmart.streaming.notifications import RebuildTriggers
 from shelfmart.streaming.raw_listings import ListingArchive, UnknownProducts
 from shelfmart.streaming.sightings import (
@@ -75,7 +69,7 @@ def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     mart.warehouse.create_tables()
     landed = sorted(entry.name for entry in entries(spark, mart.landing))
 
-    def stop_halfway(mart: Mart, delivery: Delivery) -> None:
+    def stop_halfway(mart: Mart, delivery: Feed) -> None:
         if delivery.name == landed[len(landed) // 2]:
             raise InterruptedError(_PLANNED_STOP)
 

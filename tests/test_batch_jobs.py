@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -50,9 +51,19 @@ def test_feeds_apply_in_order_and_a_second_run_changes_nothing(mart, tmp_path):
     assert mart.database.read("curated_fact_sales").count() == 5
 
 
+@pytest.mark.parametrize("prefix", ["part", "feed"])
+def test_the_names_of_feeds_decide_only_their_order(mart, tmp_path, prefix):
+    write_csv(tmp_path / f"in/{prefix}-1.csv", SHOP_ROWS)
+    write_csv(tmp_path / f"in/{prefix}-2.csv", [CABLE_ROW[::-1]], HEADERS[::-1])
+    assert not batch.csv_to_warehouse(mart, str(tmp_path / "in"))
+    assert_rows(mart.warehouse.read().fact_sales.where("crawl_month = 9").select(NAME), [(CABLE,)])
+    writes = {name.rpartition("part-")[2].partition("-")[2] for name in data_files(mart.zone)}
+    assert len(writes) == 1
+
+
 def test_a_run_checks_every_feed_before_any_write(spark, mart):
     whole = feed(spark, SHOP_ROWS)
-    with pytest.raises(SchemaError, match="second.*crawl_month, crawl_year"):
+    with pytest.raises(SchemaError, match="second.*collected_at"):
         batch.BatchRun(mart, {"first": whole, "second": whole.drop("collected_at")})
     assert not Path(mart.root).exists()
 
@@ -129,6 +140,25 @@ def test_an_upsert_keeps_other_keys_months_and_columns(spark, mart):
     assert_rows(spark.read.parquet(f"{mart.quarantine}/keyless_listings").select(NAME), [("Mug",)])
 
 
+def test_an_upsert_that_stops_while_replacing_a_month_loses_nothing(spark, mart, monkeypatch):
+    overwrite = incremental.overwrite_partitions
+
+    def stop_between_delete_and_rename(rows, path, *others, **options):
+        if path == mart.zone:
+            shutil.rmtree(Path(mart.zone, "crawl_year=2025", "crawl_month=9"))
+            raise ConnectionError
+        overwrite(rows, path, *others, **options)
+
+    write_zone(listings(spark, [sighting("Desk", 4.0, "2025-09-01")]), mart.zone)
+    raw = frame(spark, [(7, *CABLE_ROW)], SCHEMAS["raw_listings"])
+    deliveries = frame(spark, [(7, utc("2025-10-01"))], SCHEMAS["deliveries"])
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(incremental, "overwrite_partitions", stop_between_delete_and_rename)
+        incremental.upsert_observations(mart, raw, deliveries)
+    incremental.upsert_observations(mart, raw, deliveries)
+    assert_rows(read_zone(spark, mart.zone).select(NAME, PRICE), [("Desk", 4.0), (CABLE, 12.0)])
+
+
 def test_merging_the_same_sightings_again_changes_no_category(spark, awkward_archive):
     sightings = read_listings(spark, awkward_archive)
     merged = upsert_dim_product(read_table(spark, awkward_archive, "dim_product"), sightings)

@@ -85,7 +85,8 @@ def test_unknown_products_are_watched_against_the_marts_dimension(spark, mart, r
     arriving = [(1, *DESK_ROW), (1, *CABLE_ROW)]
     write_parquet(tmp_path / "arriving/1.parquet", arriving, SCHEMAS["raw_listings"])
     assert run("watch", "unknown_products", str(tmp_path / "arriving"), "--once") == cli.SUCCESS
-    assert_rows(spark.read.parquet(mart.folder("live/unknown_products/table")), [(CABLE, 1, 1)])
+    assert run("export", "unknown_products", "--output", str(tmp_path / "copy")) == cli.SUCCESS
+    assert_rows(spark.read.parquet(str(tmp_path / "copy")), [(CABLE, 1, 1)])
 
 
 def test_any_query_can_be_stored(spark, empty_archive, tmp_path):

@@ -79,7 +79,7 @@ def test_registering_again_picks_up_new_files_and_columns(spark, mart, star):
     assert mart.database.read("curated_fact_sales").count() == 4
 
     wider = star.fact_sales.where(F.col(NAME) == "a").withColumn("seller", F.lit("x"))
-    mart.curated.write(star._replace(fact_sales=wider), fact_by_month=True)
+    mart.curated.write(star._replace(fact_sales=wider), follows=mart.zone)
     mart.curated.register(mart.database)
     registered = spark.table(f"{mart.database_name}.curated_fact_sales")["seller", "crawl_month"]
     assert_rows(registered, [("x", 8)] * 2)
@@ -111,6 +111,25 @@ def test_a_star_that_does_not_fit_changes_no_table(mart, star):
     assert row_counts(mart) == [3, 3, 4]
 
 
+@pytest.mark.parametrize("table", ["dim_product", "fact_sales"])
+def test_a_failed_load_leaves_the_old_rows_readable(mart, star, table):
+    mart.warehouse.load(star)
+    failing = getattr(star, table).withColumn(NAME, F.raise_error(NAME).cast("string"))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        mart.warehouse.load(star._replace(**{table: failing}))
+    assert_rows(mart.warehouse.read().stacked(), star.stacked().collect())
+
+
+def test_a_clustered_warehouse_is_replaced_whole_and_keeps_its_layout(spark, mart, star):
+    Mart(spark, mart.root, f"{mart.database_name}_first", fact_buckets=3).warehouse.load(star)
+    smaller = split_star(listings(spark, [AUGUST]))
+    mart.warehouse.load(smaller)
+    assert_rows(mart.warehouse.read().stacked(), smaller.stacked().collect())
+    by_product = mart.warehouse.read().fact_sales.groupBy(NAME).count()
+    assert "Exchange" not in plan_of(by_product)
+    assert_rows(by_product, [("a", 1)])
+
+
 def test_an_existing_definition_is_kept_and_filled_by_column_name(spark, mart, star):
     mart.database.create()
     name = mart.database.qualified("dim_date")
