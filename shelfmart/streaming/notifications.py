@@ -5,28 +5,38 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmart.functions.times import SECONDS_PER_DAY, iso_instant, time_slot
-from shelfmart.plans.batch import rebuild_star
+from shelfmart.functions.times import iso_instant, time_slot
+from shelfmart.plans.incremental import refresh_star
 from shelfmart.plans.mart import Mart
 from shelfmart.schemas import INSTANT, LONG, TEXT, struct_of
-from shelfmart.sources.parquet import read_stored
-from shelfmart.streaming.sinks import LiveTable, merge_summaries
+from shelfmart.streaming.sinks import SummaryTable
 
-# The parts of an object store's JSON notice that tell which file landed and when.
-PAYLOAD_SCHEMA = """
-    Records ARRAY<STRUCT<eventTime: STRING, s3: STRUCT<object: STRUCT<key: STRING, size: STRING>>>>
-"""
+# An object store's JSON notice, and the parts of a record that tell which file landed and when.
+PAYLOAD_SCHEMA = "Records ARRAY<STRING>"
+RECORD_SCHEMA = "eventTime STRING, s3 STRUCT<object: STRUCT<key: STRING, size: STRING>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 WINDOW_SECONDS = 600
-_SHARD_SECONDS = 14 * SECONDS_PER_DAY
+
+
+def _records(payload: Column) -> Column:
+    """A valid payload's records, each parsed by itself so that a faulty one spoils no other.
+
+    Spark's parser ignores whatever follows the first value. So the payload is put in an array with
+    its own digest, which is the second and last element only if the payload is exactly one value.
+    """
+    digest = F.md5(payload)
+    wrapped = F.concat(F.lit("["), payload, F.lit(',"'), digest, F.lit('"]'))
+    is_valid = F.slice(F.from_json(wrapped, "ARRAY<STRING>", _STRICT_JSON), 2, 2) == F.array(digest)
+    texts = F.when(is_valid, F.from_json(payload, PAYLOAD_SCHEMA, _STRICT_JSON)["Records"])
+    return F.transform(texts, lambda text: F.from_json(text, RECORD_SCHEMA, _STRICT_JSON))
 
 
 @dataclass(frozen=True)
-class RebuildTriggers(LiveTable):
+class RebuildTriggers(SummaryTable):
     """The ten-minute windows in which Parquet files landed in the cleaned zone.
 
     Attributes:
@@ -41,14 +51,13 @@ class RebuildTriggers(LiveTable):
 
     @classmethod
     def in_mart(cls, mart: Mart, name: str) -> RebuildTriggers:
-        return cls(mart.spark, mart.folder(name), rebuild=lambda: rebuild_star(mart))
+        return cls(mart.spark, mart.folder(name), rebuild=lambda: refresh_star(mart))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        records = F.from_json("payload", PAYLOAD_SCHEMA, _STRICT_JSON)["Records"]
         window = time_slot(iso_instant(F.col("eventTime")), WINDOW_SECONDS)
         key = F.col("s3.object.key")
         return (
-            stream.select(F.inline(records))
+            stream.select(F.inline(_records(F.col("payload"))))
             .where(key.startswith(self.zone_prefix) & key.endswith(".parquet"))
             .select(
                 F.timestamp_seconds(window * WINDOW_SECONDS).alias("window_start"),
@@ -58,19 +67,17 @@ class RebuildTriggers(LiveTable):
             .dropna(subset="window_start")
         )
 
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("window_start", "key").agg(F.max("size").alias("size"))
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        shard = time_slot("window_start", _SHARD_SECONDS)
-        merge_summaries(batch, self.table, self._summarize, shard)
+        self.summaries.upsert(batch, batch_id)
         if self.rebuild and not batch.isEmpty():
             self.rebuild()
 
     def read(self) -> DataFrame:
         return (
-            read_stored(self.spark, self.table, self.schema)
+            self.summaries.read()
             .groupBy("window_start")
             .agg(F.count("*").alias("new_files"), F.sum("size").alias("new_bytes"))
         )
-
-    @staticmethod
-    def _summarize(files: DataFrame) -> DataFrame:
-        return files.groupBy("window_start", "key").agg(F.max("size").alias("size"))

@@ -13,13 +13,8 @@ from shelfmart.functions.text import trimmed_or_null
 from shelfmart.operators.cleaning import drop_duplicate_rows, trim_all
 from shelfmart.plans.mart import Mart
 from shelfmart.schemas import FEED_COLUMNS, LONG, NAME, TEXT, all_text, struct_of
-from shelfmart.sources.parquet import (
-    in_partitions,
-    overwrite_unpartitioned,
-    partitions_of,
-    read_stored,
-)
-from shelfmart.streaming.sinks import SHARD, LiveTable, append_batch, earlier_batches
+from shelfmart.sources.parquet import in_partitions, partitions_of, read_stored
+from shelfmart.streaming.sinks import SHARD, LiveTable, SummaryTable, append_batch, earlier_batches
 
 
 class ListingArchive(LiveTable):
@@ -48,7 +43,7 @@ class ListingArchive(LiveTable):
 
 
 @dataclass(frozen=True)
-class UnknownProducts(LiveTable):
+class UnknownProducts(SummaryTable):
     """The names that the product dimension lacked on arrival, with their sightings and deliveries.
 
     ``read_products`` opens the dimension anew for each batch, as it may be rebuilt in between.
@@ -56,29 +51,24 @@ class UnknownProducts(LiveTable):
 
     read_products: Callable[[], DataFrame]
 
-    schema = struct_of(product_name=TEXT, sightings=LONG, delivery_count=LONG)
+    schema = struct_of(product_name=TEXT, delivery_id=LONG, sightings=LONG)
 
     @classmethod
     def in_mart(cls, mart: Mart, name: str) -> UnknownProducts:
         return cls(mart.spark, mart.folder(name), lambda: mart.curated.read().dim_product)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(trimmed_or_null(NAME).alias(NAME), "delivery_id").dropna(subset=NAME)
+        named = stream.select(trimmed_or_null(NAME).alias(NAME), "delivery_id").dropna(subset=NAME)
+        return named.withColumn("sightings", F.lit(1))
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(NAME, "delivery_id").agg(F.sum("sightings").alias("sightings"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        log = f"{self.folder}/sightings"
-        arrived = batch.groupBy(NAME, "delivery_id").count()
-        unknown = arrived.join(self.read_products(), NAME, "left_anti")
-        append_batch(unknown, log, batch_id)
-        totals = (
-            read_stored(self.spark, log, unknown.schema)
-            .groupBy(NAME)
-            .agg(
-                F.sum("count").alias("sightings"),
-                F.count_distinct("delivery_id").alias("delivery_count"),
-            )
-        )
-        overwrite_unpartitioned(totals, self.table)
+        unknown = self.merge(batch).join(self.read_products(), NAME, "left_anti")
+        self.summaries.upsert(unknown, batch_id)
 
     def read(self) -> DataFrame:
-        return read_stored(self.spark, self.table, self.schema)
+        sightings = F.sum("sightings").alias("sightings")
+        deliveries = F.count("delivery_id").alias("delivery_count")
+        return self.summaries.read().groupBy(NAME).agg(sightings, deliveries)

@@ -12,7 +12,8 @@ from shelfmart.functions.times import time_slot, utc_date
 from shelfmart.reports.standard import monthly_totals
 from shelfmart.schemas import DATE, DOUBLE, INSTANT, INT, LONG, MONTH, NAME, PRICE, TEXT, struct_of
 from shelfmart.sources.parquet import overwrite_unpartitioned, read_stored
-from shelfmart.streaming.sinks import LiveTable, append_batch, earlier_batches, merge_summaries
+from shelfmart.streaming.sinks import LiveTable, Summaries, SummaryTable, append_batch
+from shelfmart.workspace import materialize_measured
 
 
 class MonthlySnapshot(LiveTable):
@@ -34,13 +35,12 @@ class MonthlySnapshot(LiveTable):
         return stored.orderBy(*map(F.asc_nulls_last, MONTH))
 
 
-class LatestPrices(LiveTable):
+class LatestPrices(SummaryTable):
     """Each product's latest, lowest and highest price, whatever the order of arrival.
 
     Of several prices at the latest instant, the lowest counts.
     """
 
-    shards = 16
     schema = struct_of(
         product_name=TEXT,
         last_seen=INSTANT,
@@ -53,17 +53,9 @@ class LatestPrices(LiveTable):
         usable = stream.where(is_named() & has_instant() & is_priced())
         return usable.select(NAME, "collected_at", PRICE, PRICE, PRICE).toDF(*self.schema.names)
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        shard = F.pmod(F.xxhash64(NAME), F.lit(self.shards))
-        merge_summaries(batch, self.table, self._summarize, shard)
-
-    def read(self) -> DataFrame:
-        return read_stored(self.spark, self.table, self.schema)
-
-    @staticmethod
-    def _summarize(prices: DataFrame) -> DataFrame:
+    def merge(self, rows: DataFrame) -> DataFrame:
         latest = F.max(F.struct("last_seen", (-F.col("latest_price")).alias("negated")))
-        return prices.groupBy(NAME).agg(
+        return rows.groupBy(NAME).agg(
             latest["last_seen"].alias("last_seen"),
             (-latest["negated"]).alias("latest_price"),
             F.min("lowest_price").alias("lowest_price"),
@@ -74,8 +66,8 @@ class LatestPrices(LiveTable):
 class PriceDropAlerts(LiveTable):
     """An alert for each UTC day on which a product is cheaper than on every earlier day.
 
-    Days must arrive whole and oldest first. The table holds each record low once; a product's
-    first has no ``previous_low`` and is no alert.
+    Days must arrive whole and oldest first. Each product's current low is kept beside the alerts,
+    and a batch looks up only its own products there.
     """
 
     schema = struct_of(product_name=TEXT, alert_date=DATE, new_low=DOUBLE, previous_low=DOUBLE)
@@ -86,68 +78,67 @@ class PriceDropAlerts(LiveTable):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # All earlier lows of a product act as one undated day, which sorts before the new days.
-        earlier = earlier_batches(batch.sparkSession, self.table, self.schema, batch_id)
-        days = Window.partitionBy(NAME).orderBy(F.asc_nulls_first("alert_date"))
-        previous_low = F.min("new_low").over(days.rowsBetween(Window.unboundedPreceding, -1))
+        days, size = materialize_measured(self._lowest(batch, "alert_date"))
+        lows_schema = struct_of(product_name=TEXT, new_low=DOUBLE)
+        lows = Summaries(self.spark, f"{self.folder}/lows", lows_schema, self._lowest)
+        earlier = lows.stored(before=batch_id).join(size.join_side(days), NAME, "left_semi")
+
+        # Earlier lows have no date, so they sort before the new days.
+        in_order = Window.partitionBy(NAME).orderBy(F.asc_nulls_first("alert_date"))
+        previous_low = F.min("new_low").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         records = (
-            batch.unionByName(earlier.select(NAME, "new_low"), allowMissingColumns=True)
-            .groupBy(NAME, "alert_date")
-            .agg(F.min("new_low").alias("new_low"))
+            days.unionByName(earlier, allowMissingColumns=True)
             .withColumn("previous_low", previous_low)
             .where(F.col("alert_date").isNotNull())
             .where(F.isnull("previous_low") | (F.col("new_low") < F.col("previous_low")))
         )
-        append_batch(records, self.table, batch_id)
+        appended = append_batch(records, self.table, batch_id)
+        lows.upsert(read_stored(self.spark, appended, lows_schema), batch_id)
 
     def read(self) -> DataFrame:
+        """A product's first record has no ``previous_low`` and is no alert."""
         return read_stored(self.spark, self.table, self.schema).dropna(subset="previous_low")
 
+    @staticmethod
+    def _lowest(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(NAME, *keys).agg(F.min("new_low").alias("new_low"))
+
 
 @dataclass(frozen=True)
-class CrawlSessions(LiveTable):
+class CrawlSessions(SummaryTable):
     """Each category's crawl runs: sightings with no gap of more than ``gap_minutes`` between them.
 
-    A session window would bring all sightings of a category to one task. Instead the state holds
-    one summary per category and time slot. Slots are as long as the gap, so no run can end inside
-    one, and runs are found by joining up neighbouring slots.
+    A session window would bring all sightings of a category to one task. Instead every sighting is
+    a run of its own, and runs are merged: first those that start in one time slot as long as the
+    gap, which needs no order, and then neighbouring slots. A late row joins up stored runs the same
+    way, so there is no watermark.
     """
 
     gap_minutes: int = 30
 
-    output_mode = "complete"
     schema = struct_of(
         category=TEXT, run_start=INSTANT, run_end=INSTANT, listings=LONG, unpriced=LONG
     )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        slot = time_slot("collected_at", self.gap_minutes * 60).alias("slot")
-        return (
-            stream.where(has_instant())
-            .groupBy("category", slot)
-            .agg(
-                F.min("collected_at").alias("first"),
-                F.max("collected_at").alias("last"),
-                F.count("*").alias("listings"),
-                F.count_if(F.isnull(PRICE)).alias("unpriced"),
-            )
-        )
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        run = "collected_at", "collected_at", F.lit(1).cast("long"), F.isnull(PRICE).cast("long")
+        return stream.where(has_instant()).select("category", *run).toDF(*self.schema.names)
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        joined = [
+            F.min("run_start").alias("run_start"),
+            F.max("run_end").alias("run_end"),
+            *(F.sum(name).alias(name) for name in ("listings", "unpriced")),
+        ]
         slots = Window.partitionBy("category").orderBy("slot")
-        gap = F.unix_micros("first") - F.unix_micros(F.lag("last").over(slots))
-        runs = (
-            batch.withColumn("after_gap", gap > self.gap_minutes * 60_000_000)
+        last_end = F.max("run_end").over(slots.rowsBetween(Window.unboundedPreceding, -1))
+        gap = F.unix_micros("run_start") - F.unix_micros(last_end)
+        return (
+            rows.groupBy("category", time_slot("run_start", self.gap_minutes * 60).alias("slot"))
+            .agg(*joined)
+            .withColumn("after_gap", gap > self.gap_minutes * 60_000_000)
             .withColumn("run", F.count(F.when(F.col("after_gap"), 1)).over(slots))
             .groupBy("category", "run")
-            .agg(
-                F.min("first").alias("run_start"),
-                F.max("last").alias("run_end"),
-                F.sum("listings").alias("listings"),
-                F.sum("unpriced").alias("unpriced"),
-            )
+            .agg(*joined)
+            .drop("run")
         )
-        overwrite_unpartitioned(runs.drop("run"), self.table)
-
-    def read(self) -> DataFrame:
-        return read_stored(self.spark, self.table, self.schema)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfmart.sources import files
 from shelfmart.sources.tables import SCHEMAS, read_table
 from shelfmart.streaming import sql
 from shelfmart.streaming.notifications import RebuildTriggers
@@ -17,8 +19,9 @@ from shelfmart.streaming.sightings import (
     MonthlySnapshot,
     PriceDropAlerts,
 )
+from shelfmart.streaming.sinks import Summaries
 from tests.awkward import awkward_tables
-from tests.builders import sighting, utc, write_parquet
+from tests.builders import data_files, listings, sighting, utc, write_parquet
 from tests.comparison import assert_matches_sql, assert_rows
 
 
@@ -68,6 +71,7 @@ def test_batching_and_replays_change_nothing(
     table = kind(spark, str(tmp_path / "live"), *extras)
     first, second, third = cut(awkward_tables()[source])
     write_batch = kind.write_batch
+    monkeypatch.setattr(Summaries, "compact_after", 2)
 
     def write_and_stop(self, batch, batch_id):
         write_batch(self, batch, batch_id)
@@ -96,3 +100,43 @@ def test_many_notices_cause_one_rebuild_and_unrelated_ones_none(spark, tmp_path,
     triggers.catch_up(arrive("storage_notifications", awkward_tables()["storage_notifications"]))
     triggers.catch_up(arrive("storage_notifications", [(1, utc("2025-12-01"), "{}")]))
     assert rebuilds == [1]
+
+
+def test_a_batch_stores_only_its_keys_and_a_stopped_compaction_loses_nothing(
+    spark, tmp_path, monkeypatch
+):
+    def write(batch_id: int, *rows: dict) -> None:
+        table.write_batch(table.prepare(listings(spark, rows)), batch_id)
+
+    def stop(*_) -> None:
+        raise ConnectionError
+
+    monkeypatch.setattr(Summaries, "compact_after", 2)
+    table = LatestPrices(spark, str(tmp_path))
+    write(0, *(sighting(name, 5.0, "2025-08-01") for name in "abc"))
+    history = data_files(tmp_path)
+    write(1, sighting("a", 4.0, "2025-08-02"))
+    (added,) = data_files(tmp_path) ^ history
+    assert spark.read.parquet(str(tmp_path / added)).count() == 1
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "touch", stop)
+        write(2, sighting("b", 3.0, "2025-08-03"))
+    assert_rows(table.read().select("latest_price"), [(4.0,), (5.0,), (5.0,)])
+    for batch_id, name in enumerate("bcc", start=2):
+        write(batch_id, sighting(name, 3.0, "2025-08-03"))
+    assert_rows(table.read().select("latest_price"), [(4.0,), (3.0,), (3.0,)])
+    assert not history & data_files(tmp_path)
+
+
+def test_a_notice_is_valid_as_a_whole_but_its_records_count_one_by_one(spark, tmp_path, arrive):
+    def notice(size: int, *others) -> str:
+        file = {"object": {"key": f"transformed/{size}.parquet", "size": size}}
+        return json.dumps({"Records": [*others, {"eventTime": "2025-12-01T10:05:00Z", "s3": file}]})
+
+    payloads = [notice(1) + " junk", notice(2, 7, None, {"s3": 1})]
+    payloads += [notice(4) + "]", notice(8) + ",1", notice(16) + " "]
+    rows = [(n, utc("2025-12-01"), payload) for n, payload in enumerate(payloads)]
+    triggers = RebuildTriggers(spark, str(tmp_path / "live"))
+    found = triggers.catch_up(arrive("storage_notifications", rows))
+    assert_rows(found.select("new_files", "new_bytes"), [(2, 18)])
