@@ -1,8 +1,8 @@
 """One HTML page as a tree of layout nodes and the blocks of text in them.
 
-Containers such as ``div`` and ``td``, and any block with an id or class, are nodes. Plain paragraphs
-and headings are the content of the node around them. A node's id is a hash of its site and of the
-labels on its path, so the same place has the same id on all pages of a site.
+Containers such as ``div`` and ``td``, and any block with an id or class, are nodes. Plain
+paragraphs and headings are the content of the node around them. A node's id is a hash of its site
+and of the labels on its path, so the same place has the same id on all pages of a site.
 """
 
 from __future__ import annotations
@@ -50,6 +50,7 @@ _FURNITURE_WORDS = frozenset(
     "share sidebar sponsored".split()
 )
 _STATE_WORDS = frozenset("category has is no tag with without".split())
+_FURNITURE = "#furniture"
 
 # Deeper elements join their ancestor's node, and later namesakes their sibling's. No text is lost.
 _MAX_DEPTH = 32
@@ -62,28 +63,34 @@ def stable_id(text: str, seed: int = 0) -> int:
 
 @dataclass
 class Node:
-    """A place in the layout. ``path`` holds the ids from the root down to the node itself."""
+    """A place in the layout. ``path`` holds the ids from the root down to the node itself.
+
+    ``own_chars`` leaves out text in links, and text that the markup declares to be no part of the
+    article: furniture such as ``nav`` or ``class="ad"``, and all that lies outside ``article`` and
+    ``main`` on a page that has its text there.
+    """
 
     path: tuple[int, ...]
     layout: list[str] = field(default_factory=list)
     namesakes: Counter = field(default_factory=Counter)
     contents: set[int] = field(default_factory=set)
     chars: int = 0
-    link_chars: int = 0
+    own_chars: int = 0
     has_title: bool = False
 
 
 class _Element(NamedTuple):
     tag: str
     node: Node
-    is_furniture: bool
-    in_article: bool
+    is_unseen: bool = False
+    is_furniture: bool = False
+    in_article: bool = False
 
 
 class _Block(NamedTuple):
     element: _Element
     text: str
-    link_chars: int
+    own_chars: int
     is_title: bool
 
 
@@ -97,7 +104,7 @@ class _Outliner(HTMLParser):
         super().__init__()
         self.nodes = {site: Node((site,))}
         self.blocks: list[_Block] = []
-        self._stack = [_Element("", self.nodes[site], False, False)]
+        self._stack = [_Element("", self.nodes[site])]
         self._open = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -115,19 +122,25 @@ class _Outliner(HTMLParser):
         role = attributes.get("role")
         names = f"{attributes.get('id') or ''} {attributes.get('class') or ''}".lower().split()
         is_main = tag == "main" or role == "main"
-        is_furniture = not is_main and (
-            parent.is_furniture
-            or tag in _UNSEEN
-            or tag in _FURNITURE_TAGS
+        declared = not is_main and (
+            tag in _FURNITURE_TAGS
             or role in _FURNITURE_ROLES
-            or "hidden" in attributes
-            or "display:none" in (attributes.get("style") or "").replace(" ", "")
             or (not parent.in_article and (tag == "header" or "header" in names))
             or any(map(_names_furniture, names))
         )
-        node = self._node(parent.node, tag, names) if is_block and not is_furniture else parent.node
+        is_unseen = (
+            parent.is_unseen
+            or tag in _UNSEEN
+            or "hidden" in attributes
+            or "display:none" in (attributes.get("style") or "").replace(" ", "")
+            or (declared and not is_block)
+        )
+        node = parent.node
+        if is_block and not is_unseen:
+            node = self._place(node, tag, [*names, _FURNITURE] if declared else names)
+        is_furniture = declared or (parent.is_furniture and not is_main)
         in_article = parent.in_article or is_main or tag == "article"
-        self._stack.append(_Element(tag, node, is_furniture, in_article))
+        self._stack.append(_Element(tag, node, is_unseen, is_furniture, in_article))
         self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -140,7 +153,7 @@ class _Outliner(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self._stack[-1].is_furniture:
+        if not self._stack[-1].is_unseen:
             self._pieces.append(data)
             self._link_chars += len(data) if self._open["a"] else 0
 
@@ -150,10 +163,17 @@ class _Outliner(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            link_chars = min(self._link_chars, len(text))
-            self.blocks.append(_Block(self._stack[-1], text, link_chars, self._open["h1"] > 0))
+            element = self._stack[-1]
+            own_chars = 0 if element.is_furniture else max(len(text) - self._link_chars, 0)
+            self.blocks.append(_Block(element, text, own_chars, self._open["h1"] > 0))
         self._pieces, self._link_chars = [], 0
 
+    def child(self, parent: Node, label: str) -> Node:
+        node_id = stable_id(label, parent.path[-1])
+        if node_id not in self.nodes:
+            self.nodes[node_id] = Node((*parent.path, node_id))
+        return self.nodes[node_id]
+
     def _end_implied(self, tag: str) -> None:
         self.handle_endtag("p")
         siblings, limits = _ENDS_SIBLING.get(tag, ((), ()))
@@ -163,7 +183,7 @@ class _Outliner(HTMLParser):
             if nearest in siblings:
                 self.handle_endtag(nearest)
 
-    def _node(self, parent: Node, tag: str, names: list[str]) -> Node:
+    def _place(self, parent: Node, tag: str, names: list[str]) -> Node:
         """The node that a block belongs to. Serial numbers, as in ``post-17``, make no label."""
         label = " ".join([tag, *sorted({re.sub("[0-9]+", "", name) for name in names})])
         if parent.layout[-1:] != [label]:
@@ -171,30 +191,25 @@ class _Outliner(HTMLParser):
         if (tag in _FLOW and not names) or len(parent.path) == _MAX_DEPTH:
             return parent
         parent.namesakes[label] += 1
-        place = min(parent.namesakes[label], _MAX_NAMESAKES)
-        node_id = stable_id(f"{label} {place}", parent.path[-1])
-        if node_id not in self.nodes:
-            self.nodes[node_id] = Node((*parent.path, node_id))
-        return self.nodes[node_id]
+        return self.child(parent, f"{label} {min(parent.namesakes[label], _MAX_NAMESAKES)}")
 
 
 def outline_page(html: str, site: int) -> tuple[list[Node], list[tuple[int, str]]]:
-    """A page's nodes, and its blocks in page order as pairs of node id and text.
-
-    What the markup itself declares to be no part of the article has no importance on any site, and
-    is left out: scripts, hidden elements, furniture such as ``nav`` or ``class="ad"``, and all that
-    lies outside ``article`` and ``main`` if those hold any text other than links.
-    """
+    """A page's nodes, and all its visible blocks in page order as pairs of node id and text."""
     parser = _Outliner(site)
     parser.feed(html.removeprefix("\ufeff"))
     parser.close()
     parser.end_block()
-    declared = [block for block in parser.blocks if block.element.in_article]
-    has_article = any(block.link_chars < len(block.text) for block in declared)
-    blocks = declared if has_article else parser.blocks
-    for element, text, link_chars, is_title in blocks:
-        element.node.contents.add(stable_id(text))
-        element.node.chars += len(text)
-        element.node.link_chars += link_chars
-        element.node.has_title |= is_title
-    return list(parser.nodes.values()), [(b.element.node.path[-1], b.text) for b in blocks]
+
+    has_article = any(block.own_chars and block.element.in_article for block in parser.blocks)
+    placed = []
+    for element, text, own_chars, is_title in parser.blocks:
+        node = element.node
+        if has_article and own_chars and not element.in_article:
+            node, own_chars = parser.child(node, _FURNITURE), 0
+        node.contents.add(stable_id(text))
+        node.chars += len(text)
+        node.own_chars += own_chars
+        node.has_title |= is_title
+        placed.append((node.path[-1], text))
+    return list(parser.nodes.values()), placed

@@ -5,8 +5,11 @@ trees are merged node by node, each node's importance is the entropy of how it i
 what it says, and branches of low importance are removed from every page. See Yi, Liu and Li,
 "Eliminating noisy information in web pages for data mining" (2003).
 
+Entropy cannot tell rotating adverts or reader comments from articles, which vary just as much. So
+content also loses importance by the share of it that is links or that the markup calls furniture.
+
 Pages are parsed once. The tree is a table made by aggregations over hashes, so no host has to fit
-one task, and only pages' ids and the nodes to remove are joined back to the texts.
+one task. What to remove is decided once per distinct layout, and joined back to the texts.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfmart.llm.batches import within_bytes
-from shelfmart.llm.page_outline import outline_page, stable_id
+from shelfmart.llm.page_outline import Node, outline_page, stable_id
 from shelfmart.llm.rows import one_per, whole_text
 from shelfmart.operators.joins import join_groups
 from shelfmart.workspace import scratch_table
@@ -35,7 +38,7 @@ _NODE = pa.struct(
         "style": pa.int64(),
         "contents": pa.list_(pa.int64()),
         "chars": pa.int64(),
-        "link_chars": pa.int64(),
+        "own_chars": pa.int64(),
         "has_title": pa.bool_(),
     }
 )
@@ -44,19 +47,23 @@ _OUTLINE = pa.schema(
         "page_id": pa.int64(),
         "url": pa.string(),
         "digest": pa.int64(),
+        "layout": pa.int64(),
         "nodes": pa.list_(_NODE),
         "blocks": pa.list_(pa.struct({"node": pa.int64(), "text": pa.string()})),
     }
 )
 
 
+def _described(node: Node) -> tuple:
+    style = stable_id(",".join(node.layout))
+    return node.path, style, sorted(node.contents), node.chars, node.own_chars, node.has_title
+
+
 def _outline(page: dict) -> tuple:
     found, blocks = outline_page(page["html"], stable_id(page["host"].lower() or page["html"]))
-    nodes = [
-        (n.path, stable_id(",".join(n.layout)), sorted(n.contents), n.chars, n.link_chars, n.has_title)
-        for n in found
-    ]
-    return page["page_id"], page["url"], stable_id(repr(nodes)), nodes, blocks
+    nodes = list(map(_described, found))
+    layout = stable_id(repr([(node.path[-1], node.has_title) for node in found if node.chars]))
+    return page["page_id"], page["url"], stable_id(repr(nodes)), layout, nodes, blocks
 
 
 def _outline_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +72,10 @@ def _outline_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def outline_pages(pages: DataFrame) -> DataFrame:
-    """Parse and store every page. Pages of one site with equal outlines share a ``digest``."""
+    """Parse and store every page.
+
+    Copies on one site share a ``digest``, and pages with text in the same nodes a ``layout``.
+    """
     parsed = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
         F.col("url").cast("string").alias("url"),
@@ -75,20 +85,19 @@ def outline_pages(pages: DataFrame) -> DataFrame:
     return scratch_table(parsed, "page_outlines", compression="zstd")
 
 
-def _places(outlines: DataFrame) -> DataFrame:
-    """One row per node of each distinct page. Copies count once, or they would pass for template."""
-    distinct = one_per(outlines.select("digest", "nodes"), "digest")
-    return distinct.select("digest", F.inline("nodes")).withColumn("node", F.element_at("path", -1))
+def _nodes_per(outlines: DataFrame, key: str) -> DataFrame:
+    """One row per node of one page for each key."""
+    distinct = one_per(outlines.select(key, "nodes"), key)
+    return distinct.select(key, F.inline("nodes")).withColumn("node", F.element_at("path", -1))
 
 
 def _merged_nodes(places: DataFrame, min_pages: int) -> DataFrame:
     """Per node: the entropy of its styles, and one less the mean entropy of its blocks over pages.
 
-    Both are scaled by the entropy of as many equal cases as the node has pages. Text in links leads
-    elsewhere, and counts against the content.
+    Both are scaled by the entropy of as many equal cases as the node has pages.
     """
     count, pages = F.col("count"), F.col("pages")
-    sums = [F.sum(name).alias(name) for name in ("chars", "link_chars")]
+    sums = [F.sum(name).alias(name) for name in ("chars", "own_chars")]
     styles = (
         places.groupBy("node", "path", "style")
         .agg(F.count("*").alias("count"), *sums)
@@ -107,14 +116,15 @@ def _merged_nodes(places: DataFrame, min_pages: int) -> DataFrame:
         scaled = F.round(1 - sameness / F.log(pages), 9)
         return F.when(pages >= max(min_pages, 2), scaled).otherwise(without_evidence)
 
-    own_words = 1 - F.try_divide("link_chars", "chars")
+    own_share = F.try_divide("own_chars", "chars")
     return styles.join(spreads, "node", "left").select(
         "node",
         "path",
         "pages",
         "chars",
+        "own_chars",
         variety(F.col("sameness") / pages, 0.0).alias("presentation"),
-        (variety(F.col("spread"), 1.0) * own_words).alias("content"),
+        (variety(F.col("spread"), 1.0) * own_share).alias("content"),
     )
 
 
@@ -123,15 +133,17 @@ def build_style_tree(outlines: DataFrame, min_pages: int = MIN_PAGES) -> DataFra
 
     ``presentation`` and ``content`` are the node's own. ``importance`` is that of its branch: what
     it lacks of 1 is what its presentation lacks, times the mean of what its content and its
-    children lack, weighed by their text. Nodes on under ``min_pages`` pages count as varied.
+    children lack, weighed by their own text. Nodes on under ``min_pages`` pages count as varied,
+    and copies of a page count once, or their article would pass for template.
     """
-    nodes = scratch_table(_merged_nodes(_places(outlines), min_pages), "style_nodes")
-    texts = nodes.where(F.col("chars") > 0).select(
-        F.col("node").alias("leaf"), "chars", "content", F.posexplode("path").alias("depth", "node")
-    )
+    nodes = scratch_table(_merged_nodes(_nodes_per(outlines, "digest"), min_pages), "style_nodes")
+    path = F.posexplode("path").alias("depth", "node")
+    leaf = F.col("node").alias("leaf")
+    texts = nodes.where(F.col("chars") > 0).select(leaf, "own_chars", "content", path)
     upwards = Window.partitionBy("leaf").orderBy(F.desc("depth"))
     lack = (1 - F.col("content")) * F.product(1 - F.col("presentation")).over(upwards)
-    importance = F.round(1 - F.sum(F.col("lack") * F.col("chars")) / F.sum("chars"), 9)
+    mean_lack = F.try_divide(F.sum(F.col("lack") * F.col("own_chars")), F.sum("own_chars"))
+    importance = F.zeroifnull(F.round(1 - mean_lack, 9))
     branches = (
         texts.join(nodes.select("node", "presentation"), "node")
         .withColumn("lack", lack)
@@ -142,43 +154,45 @@ def build_style_tree(outlines: DataFrame, min_pages: int = MIN_PAGES) -> DataFra
 
 
 def _verdicts(tree: DataFrame, threshold: float) -> DataFrame:
-    """Per node with text: whether that is ``dull``, and the dull ``branches`` that it lies in."""
+    """Per node with text: its ``weight``, whether it is ``dull``, and its dull ``branches``."""
     site = F.col("path")[0].alias("site")
     roots = tree.where(F.size("path") == 1)
     cutoffs = roots.select(site, (threshold * F.col("best_content")).alias("cutoff"))
     judged = join_groups(tree.select("*", site), cutoffs, ["site"])
     dull = judged.where(F.col("importance") < F.col("cutoff")).select(F.col("node").alias("branch"))
+    weight = F.col("content") * F.col("chars") / F.col("pages")
+    is_dull = (F.col("content") < F.col("cutoff")) | (F.col("own_chars") == 0)
     return (
         judged.where(F.col("chars") > 0)
         .withColumn("ancestor", F.explode("path"))
         .join(dull, F.col("ancestor") == F.col("branch"), "left")
-        .groupBy("node", "content", (F.col("content") < F.col("cutoff")).alias("dull"))
+        .groupBy("node", weight.alias("weight"), is_dull.alias("dull"))
         .agg(F.collect_list("branch").alias("branches"))
     )
 
 
 def _noise(outlines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The nodes whose text goes, for each distinct page that has any.
+    """The nodes whose text goes, for each layout that has any.
 
     A dull branch goes whole unless it holds the page's title or its weightiest text, as a wrapper
     of a short article in a heavy template does.
     """
-    weight = F.when(~F.col("dull"), F.struct(F.col("content") * F.col("chars"), "node"))
+    weight = F.when(~F.col("dull"), F.struct("weight", "node"))
     titles = F.flatten(F.collect_list(F.when(F.col("has_title") & ~F.col("dull"), F.col("path"))))
     spared = F.concat(F.coalesce(F.max_by("path", weight), F.array()), titles)
 
     def goes(text: Column) -> Column:
         return text.dull | (F.size(F.array_except(text.branches, "spared")) > 0)
 
-    texts = _places(outlines).where(F.col("chars") > 0)
+    texts = _nodes_per(outlines, "layout").where(F.col("chars") > 0)
     return (
         join_groups(texts, verdicts, ["node"])
-        .groupBy("digest")
+        .groupBy("layout")
         .agg(
             spared.alias("spared"),
             F.collect_list(F.struct("node", "dull", "branches")).alias("texts"),
         )
-        .select("digest", F.filter("texts", goes)["node"].alias("noise"))
+        .select("layout", F.filter("texts", goes)["node"].alias("noise"))
         .where(F.size("noise") > 0)
     )
 
@@ -202,7 +216,7 @@ def extract_main_text(
     removed = F.coalesce("noise", F.array())
     kept = F.filter("blocks", lambda block: ~F.array_contains(removed, block.node))
     return (
-        outlines.join(noise, "digest", "left")
+        outlines.join(noise, "layout", "left")
         .select("page_id", "url", F.array_join(kept["text"], "\n").alias("text"))
         .withColumn("n_chars", F.length("text").cast("long"))
     )

@@ -5,10 +5,7 @@ from __future__ import annotations
 import html
 import re
 
-import pytest
-
 from shelfmart.llm import queries
-from shelfmart.llm.page_outline import outline_page
 from shelfmart.llm.style_tree import build_style_tree, extract_main_text, outline_pages
 from shelfmart.llm.tables import read_pages
 from tests.builders import frame
@@ -68,9 +65,10 @@ def test_no_pages(spark):
     assert extract_main_text(frame(spark, [], PAGES)).isEmpty()
 
 
-@pytest.mark.parametrize(
-    ("page", "blocks"),
-    [
+def test_lone_pages_are_read_as_a_browser_would_and_judged_by_their_markup(spark):
+    cases = [
+        ("<nav>m</nav><footer>only furniture</footer>", []),
+        ("<p>a <span class=ad>x</span> b<p role=banner>y", ["a b"]),
         ("<p> a\n\t&amp; <b>b</b>c&#x1F600;&lt;p&gt;<br>d", ["a & bc😀<p>", "d"]),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- c -->a', ["a"]),
         ("<nav>m</nav><header>h</header><p>a<aside>s</aside><form>f</form><footer>z", ["a"]),
@@ -80,8 +78,7 @@ def test_no_pages(spark):
         ("<form><main>a</main></form>", ["a"]),
         ("</div></p><![odd]>a < b", ["a < b"]),
         ("<div>" * 5000 + "deep", ["deep"]),
-    ],
-    ids=range(9),
-)
-def test_markup_is_read_as_a_browser_would(page, blocks):
-    assert [text for _, text in outline_page(page, site=0)[1]] == blocks
+    ]
+    pages = frame(spark, [(n, None, page) for n, (page, _) in enumerate(cases)], PAGES)
+    expected = enumerate("\n".join(blocks) for _, blocks in cases)
+    assert_rows(extract_main_text(pages).select("page_id", "text"), expected)
