@@ -58,11 +58,15 @@ def estimated_tokens(text: Column) -> Column:
 
 def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
     """Per section: any ``system`` turn, and a ``body`` of some history and its own turns."""
+    # The finer blocks spread even a conversation whose rows all have the same few turn numbers.
+    blocks = {
+        "stretch": F.floor(F.col("turn") / _TURN_NUMBERS_PER_BLOCK),
+        "beginning": F.struct(F.isnull("turn"), "turn", "role", F.left("text", F.lit(3))),
+    }
     placed = with_totals_before(
-        turns,
-        "conv_id",
-        F.floor(F.col("turn") / _TURN_NUMBERS_PER_BLOCK),
-        ["turn", "role", "text", "tokens"],
+        turns.withColumns(blocks),
+        ["conv_id", *blocks],
+        ["text", "tokens"],
         {"position": F.lit(1), "before": F.col("tokens")},
     )
     position, size = F.col("position"), budget.section_turns

@@ -14,7 +14,7 @@ documents first, and one that must grow repeats them first.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +24,7 @@ from shelfmart.functions.hashing import row_hash, unit_fraction
 from shelfmart.llm.rows import (
     ROW_KEY,
     document_id,
+    numbered_copies,
     repeat_rows,
     row_key,
     whole_text,
@@ -149,35 +150,27 @@ def _logit(share: Column) -> Column:
 
 
 def _rounded(rated: DataFrame, seed: int) -> DataFrame:
-    """Round rates to ``copies`` by Pareto sampling, which unlike coin flips controls the total.
+    """How many of each row's ``repeats`` are ``rounded_up``, by Pareto sampling.
 
     Documents draw tickets that favour a large fraction, and are rounded up in the order of their
     tickets for as long as that brings the source nearer to its target.
     """
     fraction = F.col("rate") - F.floor("rate")
     luck = unit_fraction(row_hash(["doc_id", "text_hash"], seed))
+    ticket = _logit(luck) - F.zeroifnull(_logit(fraction))
     queued = with_totals_before(
-        rated.withColumn("ticket", _logit(luck) - F.coalesce(_logit(fraction), F.lit(0.0))),
-        "source",
-        F.floor(F.col("ticket") * _BLOCKS_PER_LOGIT),
+        rated.withColumns({"ticket": ticket, "block": F.floor(ticket * _BLOCKS_PER_LOGIT)}),
+        ["source", "block"],
         ["ticket", *rated.columns],
-        {"ahead": F.when(fraction > 0, F.col("size"))},
+        {"ahead": F.when(fraction > 0, F.col("size") * F.col("repeats"))},
     )
-    wanted = F.col("certain") + F.col("ahead") + F.col("size") / 2 <= F.col("target")
-    return queued.withColumn("copies", F.floor("rate") + ((fraction > 0) & wanted).cast("long"))
-
+    missing = F.col("target") - F.col("certain") - F.col("ahead")
+    wanted = F.when(fraction > 0, F.floor(missing / F.col("size") + 0.5))
+    return queued.withColumn("rounded_up", F.least(F.greatest(wanted, F.lit(0)), "repeats"))
 
-def plan_mix(docs: DataFrame, recipe: Recipe, carry: Sequence[Column] = ()) -> DataFrame:
-    """One row per row of ``docs`` with its ``rate``, its ``copies`` and the words ``taken``.
-
-    ``size`` is the number of words, and ``source_size`` and ``target`` are those of the row's
-    ``source``. Copies are the rate rounded up or down, and a source misses its target by about
-    half of one document at most. Reruns agree, however the rows are partitioned.
 
-    A null source is a source of its own. Null and empty texts have size 0 and get no copies.
-    Repeated rows count as separate documents, and other columns are ignored unless named in
-    ``carry``. Texts are read once; the iterations see one row per source and distinct size.
-    """
+def _distinct_plan(docs: DataFrame, recipe: Recipe, *carry: Column) -> tuple[DataFrame, int]:
+    """The plan with one row for all ``repeats`` of a document, and the most that any has."""
     sized = docs.select(
         document_id(),
         F.col("source").cast("string").alias("source"),
@@ -185,25 +178,44 @@ def plan_mix(docs: DataFrame, recipe: Recipe, carry: Sequence[Column] = ()) -> D
         F.xxhash64(whole_text()).alias("text_hash"),
         *carry,
     )
+    sized = sized.groupBy(*sized.columns).agg(F.count("*").alias("repeats"))
     sized = scratch_table(sized, "document_sizes")
-    sizes = sized.groupBy("source", "size").agg(F.count("*").alias("documents"))
-    sources, size = _balance(scratch_table(sizes, "size_counts"), recipe)
+    counts = F.sum("repeats").alias("documents"), F.max("repeats").alias("most_repeats")
+    sizes = scratch_table(sized.groupBy("source", "size").agg(*counts), "size_counts")
+    sources, size = _balance(sizes, recipe)
     sources = sources.select("source", "source_size", "target", "tilt", "certain")
     rated = join_groups(sized, size.join_side(sources), ["source"])
-    return _rounded(rated.withColumn("rate", _rate(recipe.max_copies)), recipe.seed).select(
+    plan = _rounded(rated.withColumn("rate", _rate(recipe.max_copies)), recipe.seed)
+    return plan, sizes.agg(F.max("most_repeats")).first()[0] or 0
+
+
+def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """One row per row of ``docs`` with its ``rate``, its ``copies`` and the words ``taken``.
+
+    ``size`` is the number of words, and ``source_size`` and ``target`` are those of the row's
+    ``source``. Copies are the rate rounded up or down, and a source misses its target by about
+    half of one document at most. Reruns agree, however the rows are partitioned.
+
+    A null source is a source of its own. Null and empty texts have size 0 and get no copies.
+    Repeated rows count as separate documents, and other columns are ignored. Texts are read once
+    and not shuffled; the iterations see one row per source and distinct size.
+    """
+    plan, most_repeats = _distinct_plan(docs, recipe)
+    copies = F.floor("rate") + (F.col("copy") < F.col("rounded_up")).cast("long")
+    return numbered_copies(plan, "repeats", most_repeats).select(
         "doc_id",
         "size",
         "source_size",
         "target",
-        (F.col("copies") * F.col("size")).alias("taken"),
+        (copies * F.col("size")).alias("taken"),
         "source",
         "rate",
-        "copies",
-        *docs.select(*carry).columns,
+        copies.alias("copies"),
     )
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix itself: each row, with all its columns, as often as :func:`plan_mix` takes it."""
-    plan = plan_mix(docs, recipe, carry=[row_key()])
-    return repeat_rows(docs, plan.groupBy(ROW_KEY).agg(F.sum("copies").alias("copies")))
+    plan, most_repeats = _distinct_plan(docs, recipe, row_key())
+    copies = (F.floor("rate") * F.col("repeats") + F.col("rounded_up")).alias("copies")
+    return repeat_rows(docs, plan.select(ROW_KEY, copies), most_repeats * recipe.max_copies)

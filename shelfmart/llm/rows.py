@@ -11,6 +11,8 @@ from shelfmart.functions.hashing import fingerprint
 
 ROW_KEY = "row_key"
 
+_COPIES_AT_ONCE = 1024
+
 
 def document_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
@@ -37,40 +39,50 @@ def one_per(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def repeat_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def numbered_copies(rows: DataFrame, times: str, most: int) -> DataFrame:
+    """Each row as often as its positive column ``times`` says, numbered from 0 in ``copy``.
+
+    If ``most``, a bound on that column, is large, the copies of one row are made by many tasks.
+    """
+    last = F.col(times) - 1
+    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_AT_ONCE))))
+    if most > _COPIES_AT_ONCE:
+        rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    last_here = F.least(last, F.col("copy") + _COPIES_AT_ONCE - 1)
+    return rows.withColumn("copy", F.explode(F.sequence("copy", last_here)))
+
+
+def repeat_rows(rows: DataFrame, wanted: DataFrame, most: int) -> DataFrame:
     """Each distinct row as often as ``copies`` says beside its :func:`row_key` in ``wanted``.
 
-    This carries out a decision that was made on digests, and shuffles the rows once.
+    This carries out a decision that was made on digests. ``most`` is a bound on the copies.
     """
     distinct = one_per(rows.select(row_key(), F.struct("*").alias("row")), ROW_KEY)
     chosen = distinct.join(wanted.where(F.col("copies") > 0), ROW_KEY)
-    return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return numbered_copies(chosen, "copies", most).select("row.*")
 
 
 def with_totals_before(
     rows: DataFrame,
-    group: str,
-    block: Column,
+    keys: Sequence[str],
     order: Sequence[Column | str],
     values: Mapping[str, Column],
 ) -> DataFrame:
-    """Add, under each name of ``values``, its sum over the earlier rows of the same group.
+    """Add, under each name of ``values``, its sum over the earlier rows with the same first key.
 
-    Rows are ordered by ``block``, null last, and then by ``order``. Blocks are summed apart and
-    only their totals meet, so a group of any size is spread over as many tasks as it has blocks.
+    The further keys cut that group into ever smaller blocks. Rows are ordered by them, null last,
+    and then by ``order``. Blocks are summed apart and only their totals meet, so a group of any
+    size is spread over as many tasks as it has blocks.
     """
-    earlier = Window.unboundedPreceding, -1
-    blocks = Window.partitionBy("_cell.group").orderBy(F.asc_nulls_last("_cell.block"))
-    in_block = Window.partitionBy("_cell").orderBy(*order)
-
-    def sum_before(value: Column | str, window) -> Column:
-        return F.coalesce(F.sum(value).over(window.rowsBetween(*earlier)), F.lit(0))
-
-    cells = rows.withColumn("_cell", F.struct(F.col(group).alias("group"), block.alias("block")))
-    offsets = (
-        cells.groupBy("_cell")
-        .agg(*(F.sum(value).alias(name) for name, value in values.items()))
-        .withColumns({name: sum_before(name, blocks) for name in values})
-    )
-    totals = {name: F.col(name) + sum_before(value, in_block) for name, value in values.items()}
-    return cells.join(offsets, "_cell").withColumns(totals).drop("_cell")
+    block = F.struct(*keys).alias("_block")
+    in_block = Window.partitionBy("_block").orderBy(*order)
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    totals = {name: F.zeroifnull(F.sum(value).over(earlier)) for name, value in values.items()}
+    placed = rows.select("*", block)
+    if len(keys) > 1:
+        sums = rows.groupBy(*keys).agg(*(F.sum(values[name]).alias(f"_{name}") for name in values))
+        summed = {name: F.col(f"_{name}") for name in values}
+        offsets = with_totals_before(sums, keys[:-1], [F.asc_nulls_last(keys[-1])], summed)
+        placed = placed.join(offsets.select(block, *values), "_block")
+        totals = {name: F.col(name) + total for name, total in totals.items()}
+    return placed.withColumns(totals).drop("_block")

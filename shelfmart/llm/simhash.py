@@ -93,4 +93,4 @@ def drop_near_duplicates(
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", ROW_KEY))[ROW_KEY]
     groups = group_near_duplicates(docs, shingle_words, max_distance, carry=[row_key()])
     keepers = groups.groupBy("component").agg(first.alias(ROW_KEY), F.lit(1).alias("copies"))
-    return repeat_rows(docs, keepers)
+    return repeat_rows(docs, keepers, most=1)

@@ -152,8 +152,9 @@ def write_token_shards(
             {"shard": [shard], "n_documents": [n_documents], "n_tokens": [n_tokens]}
         )
 
-    order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
-    texts = docs.select(document_id(), whole_text())
+    # Equal rows can stand in any order, so their origin may spread them over several shards.
+    order = F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin"
+    texts = docs.select(document_id(), whole_text(), F.spark_partition_id().alias("origin"))
     files.make_folder(spark, folder)
     shards = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     shards.mapInArrow(write_shard, _MANIFEST).write.parquet(f"{folder}/manifest")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmart.llm import queries, sql
 from shelfmart.llm.mixing import Recipe, fixed_weights, mix_sources, plan_mix
@@ -60,3 +61,11 @@ def test_the_mix_repeats_and_drops_whole_rows(spark):
     mixed = mix_sources(docs, Recipe(fixed_weights({"up": 1, None: 1})))
     assert mixed.columns == docs.columns
     assert_rows(mixed.select("doc_id", "text", "source"), [rows[0]] * 6 + [rows[2]] * 3)
+
+
+def test_thousands_of_equal_rows_are_rounded_one_by_one_in_many_tasks(spark):
+    docs = documents(spark, [*[(None, "a b", "hot")] * 5000, *[(1, "c", "other")] * 2000])
+    mixed = mix_sources(docs, Recipe(fixed_weights({"hot": 3, "other": 1})))
+    found = mixed.select("source", F.spark_partition_id().alias("task")).toPandas()
+    assert found.source.value_counts().to_dict() == {"hot": 4500, "other": 3000}
+    assert found[found.source == "hot"].task.nunique() > 1
