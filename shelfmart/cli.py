@@ -142,7 +142,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live table under the root current from a folder to which Parquet files are added."""
     mart, (kind, source) = _mart(spark, args), LIVE_TABLES[args.table]
-    rows = stream_reader(spark, SCHEMAS[source]).parquet(args.folder)
+    rows = stream_reader(spark, SCHEMAS[source], kind.takes_any_batches).parquet(args.folder)
     table = kind.in_mart(mart, f"live/{args.table}")
     table.start(rows, None if args.once else args.every).awaitTermination()
 

@@ -158,10 +158,15 @@ def first_line(spark: SparkSession, path: str, encoding: str = "UTF-8") -> str |
         stream.close()
 
 
-def stream_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
-    """A reader of new files however old they are; by default Spark skips those a week behind."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(maxFileAge="36500d", maxBytesPerTrigger=MAX_BATCH_BYTES)
+def stream_reader(
+    spark: SparkSession, schema: StructType, bounded: bool = True
+) -> DataStreamReader:
+    """A reader of new files however old they are; by default Spark skips those a week behind.
+
+    Unless ``bounded``, all files that are found together come in one batch.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES) if bounded else reader
 
 
 @dataclass(frozen=True)

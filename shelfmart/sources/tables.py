@@ -50,8 +50,8 @@ def read_whole_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_listings").drop("delivery_id")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream of its files."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, bounded: bool = True) -> DataFrame:
+    """A table as a stream of its files; see :func:`stream_reader`."""
     # A stream needs a folder or a pattern; the braces let the dataset be a single file too.
     pattern = f"{literal_path(data_dir)}/{{{name}{SUFFIX}}}"
-    return stream_reader(spark, SCHEMAS[name]).parquet(pattern)
+    return stream_reader(spark, SCHEMAS[name], bounded).parquet(pattern)

@@ -116,7 +116,7 @@ def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised when streamed sightings set a product's record low."""
-    sightings = stream_table(spark, data_dir, "transformed_listings")
+    sightings = stream_table(spark, data_dir, "transformed_listings", bounded=False)
     return PriceDropAlerts(spark, new_folder(spark, "price_drop_alerts")).catch_up(sightings)
 
 

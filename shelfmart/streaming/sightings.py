@@ -70,6 +70,7 @@ class PriceDropAlerts(LiveTable):
     and a batch looks up only its own products there.
     """
 
+    takes_any_batches = False
     schema = struct_of(product_name=TEXT, alert_date=DATE, new_low=DOUBLE, previous_low=DOUBLE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
