@@ -137,6 +137,17 @@ def test_discount_chances_ignore_the_month_they_predict(spark, shop_archive):
     assert_rows(after, before.collect())
 
 
+def test_discount_chances_tell_slightly_different_histories_apart(spark):
+    def month(name: str, number: int, discounted: int) -> list[dict]:
+        at = f"2025-0{number}-01"
+        return [sighting(name, at=at, discount_flag=int(n < discounted)) for n in range(100)]
+
+    shares = [("always", 100), ("never", 0), ("a", 50), ("b", 51)]
+    rows = [row for name, share in shares for n in (1, 2, 3) for row in month(name, n, share)]
+    chances = dict(predict_discount(facts(spark, rows)).drop("discounted").collect())
+    assert chances["a"] < chances["b"]
+
+
 @pytest.mark.parametrize("earlier_flags", [[], [0], [1, 1]])
 def test_discount_chances_without_a_varied_history(spark, earlier_flags):
     rows = [sighting("a", at="2025-01-01", discount_flag=flag) for flag in earlier_flags]
