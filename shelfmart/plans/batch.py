@@ -11,6 +11,7 @@ from itertools import dropwhile, takewhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmart.functions.text import normalize_name
 from shelfmart.operators.arrivals import last_delivery_per_month, last_per_month
 from shelfmart.operators.cleaning import clean_listings, normalize_names, trim_all
 from shelfmart.operators.joins import union_all
@@ -18,7 +19,7 @@ from shelfmart.operators.star import Star, split_star
 from shelfmart.plans.mart import Mart
 from shelfmart.schemas import REQUIRED_FEED_COLUMNS, require_columns
 from shelfmart.session import map_concurrently
-from shelfmart.sources.feeds import FEED_LABEL, Feed, accept, find_feeds
+from shelfmart.sources.feeds import FEED_LABEL, Feed, accept, delivery_name, find_feeds, read_feeds
 from shelfmart.sources.files import Journal
 from shelfmart.sources.zone import parquet_scan, read_zone, write_zone
 from shelfmart.workspace import unique_name
@@ -76,6 +77,15 @@ def load(mart: Mart) -> None:
     mart.warehouse.load(mart.curated.read_as_found())
 
 
+def _labelled(feeds: list[DataFrame] | list[Feed]) -> DataFrame:
+    """The rows of all feeds as text, with labels that sort as the feeds do."""
+    if isinstance(feeds[0], Feed):
+        landing = feeds[0].path.removesuffix(feeds[0].name) or "."
+        return read_feeds(feeds, delivery_name(feeds[0].spark, landing))
+    texts = (trim_all(normalize_names(feed)) for feed in feeds)
+    return union_all(rows.withColumn(FEED_LABEL, F.lit(n)) for n, rows in enumerate(texts))
+
+
 class BatchRun:
     """Carries feeds through zone, star and catalog into the warehouse.
 
@@ -87,18 +97,18 @@ class BatchRun:
     def __init__(
         self,
         mart: Mart,
-        feeds: Mapping[str, DataFrame],
+        feeds: Mapping[str, DataFrame] | Mapping[str, Feed],
         run_id: str | None = None,
         number_mode: str = "strip",
     ) -> None:
-        """``feeds`` holds each delivery's raw rows by its name, oldest first."""
+        """``feeds`` holds, by name and oldest first, raw rows or the feeds of a landing folder."""
         self.mart = mart
         self.run_id = run_id or unique_name("run")
         self._journal = Journal(mart.spark, mart.folder(f"runs/{self.run_id}"))
         self._number_mode = number_mode
-        self._feeds = {f"zone/{name}": normalize_names(feed) for name, feed in feeds.items()}
-        for name, feed in zip(feeds, self._feeds.values()):
-            require_columns(feed.columns, REQUIRED_FEED_COLUMNS, name)
+        self._feeds = {f"zone/{name}": feed for name, feed in feeds.items()}
+        for name, feed in feeds.items():
+            require_columns(map(normalize_name, feed.columns), REQUIRED_FEED_COLUMNS, name)
         self._later_stages: dict[str, Callable[[], object]] = {
             "star": partial(rebuild_star, mart),
             "catalog": partial(mart.curated.register_as_declared, mart.database),
@@ -132,12 +142,11 @@ class BatchRun:
         earlier = "\n".join(takewhile(lambda name: name != stage, self._stages))
         return f"{stage}.{hashlib.sha256(earlier.encode()).hexdigest()[:16]}"
 
-    def _write_zone(self, feeds: list[DataFrame]) -> None:
+    def _write_zone(self, feeds: list[DataFrame] | list[Feed]) -> None:
         if len(feeds) == 1:
-            clean(feeds[0], self.mart.zone, self._number_mode)
+            clean(_labelled(feeds).drop(FEED_LABEL), self.mart.zone, self._number_mode)
         elif feeds:
-            labelled = (trim_all(f).withColumn(FEED_LABEL, F.lit(n)) for n, f in enumerate(feeds))
-            clean_backlog(union_all(labelled), self.mart.zone, self._number_mode)
+            clean_backlog(_labelled(feeds), self.mart.zone, self._number_mode)
 
     def _load(self, load_tables: Callable[[Star], None]) -> None:
         star = self.mart.curated.read()
@@ -159,6 +168,6 @@ def csv_to_warehouse(
     headers are checked before anything is written, and a refused feed changes nothing.
     """
     feeds = find_feeds(mart.spark, location, one_feed, **options)
-    accepted = {feed.name: feed.read() for feed in accept(feeds)}
+    accepted = {feed.name: feed for feed in accept(feeds)}
     BatchRun(mart, accepted, run_id, number_mode).finish()
     return [feed for feed in feeds if feed.name not in accepted]

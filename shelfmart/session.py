@@ -51,6 +51,9 @@ def map_concurrently(
 
     Returns, or raises the first failure, only after every action has ended.
     """
+    items = list(items)
+    if len(items) == 1:
+        return [action(items[0])]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in running]
