@@ -1,8 +1,8 @@
 """Tables that are derived month by month from another, and rewritten only where that changed.
 
 Every write gives its files new names, so the names in a month's folder tell its state. Each derived
-month holds an empty marker named after the state that it was built from. Whatever job changes a
-month of the source, or replaces a derived month and its marker with it, the two no longer agree.
+month holds an empty marker named after its own state and the one that it was built from. Whatever
+job changes that month on either side, the marker no longer fits.
 """
 
 from __future__ import annotations
@@ -35,19 +35,17 @@ def _data(listing: _Listing, month: Partition) -> list[str]:
     return sorted(name for name in listing.get(month, ()) if not files.is_hidden(name))
 
 
-def _marker(source: _Listing, month: Partition) -> str:
-    return "_built_from_" + hashlib.sha256("/".join(_data(source, month)).encode()).hexdigest()[:16]
-
-
-def _mark(spark: SparkSession, source: _Listing, target: str, month: Partition) -> None:
-    files.touch(spark, f"{parquet.partition_folder(target, MONTH, month)}/{_marker(source, month)}")
+def _marker(source: _Listing, target: _Listing, month: Partition) -> str:
+    names = repr((_data(source, month), _data(target, month)))
+    return "_built_from_" + hashlib.sha256(names.encode()).hexdigest()[:16]
 
 
 def mark_current(spark: SparkSession, source: str, target: str) -> None:
-    """Record that ``target`` has just been built from all of ``source``."""
-    listing = _listing(spark, source)
-    for month in listing:
-        _mark(spark, listing, target, month)
+    """Record that every month of ``target`` is in line with ``source``."""
+    wanted, built = _listing(spark, source), _listing(spark, target)
+    for month in {*wanted, *built}:
+        if (marker := _marker(wanted, built, month)) not in built.get(month, ()):
+            files.touch(spark, f"{parquet.partition_folder(target, MONTH, month)}/{marker}")
 
 
 def rewrite_stale_months(
@@ -59,8 +57,8 @@ def rewrite_stale_months(
     Stale months that it has no rows for are emptied.
     """
     wanted, before = _listing(spark, source) if source else {}, _listing(spark, target)
-    current = {month for month in before if wanted and _marker(wanted, month) in before[month]}
-    stale = {*wanted, *before} - current
+    current = {month for month in before if _marker(wanted, before, month) in before[month]}
+    stale = {*wanted, *before} - current if wanted else {*before}
     if wanted and not stale:
         return
     write(parquet.in_partitions(MONTH, stale) if wanted else F.lit(True))
@@ -69,8 +67,8 @@ def rewrite_stale_months(
     for month in stale:
         if _data(before, month) and _data(before, month) == _data(after, month):
             parquet.overwrite_with_nothing(spark, parquet.partition_folder(target, MONTH, month))
-        if wanted:
-            _mark(spark, wanted, target, month)
+    if wanted:
+        mark_current(spark, source, target)
 
 
 def derive_by_month(rows: DataFrame, source: str, target: str, rebalance: bool) -> DataFrame:

@@ -120,6 +120,15 @@ def test_a_failed_load_leaves_the_old_rows_readable(mart, star, table):
     assert_rows(mart.warehouse.read().stacked(), star.stacked().collect())
 
 
+def test_a_load_by_month_also_undoes_what_others_did_to_the_table(spark, mart, star):
+    write_zone(listings(spark, [AUGUST, AUGUST, SEPTEMBER, UNDATED]), mart.zone)
+    mart.warehouse.load(star, fact_folder=mart.zone)
+    strays = facts(spark, [AUGUST, sighting("stray", at="2020-01-01")])
+    strays.write.insertInto(mart.database.qualified("fact_sales"))
+    mart.warehouse.load(star, fact_folder=mart.zone)
+    assert_rows(mart.warehouse.read().stacked(), star.stacked().collect())
+
+
 def test_a_clustered_warehouse_is_replaced_whole_and_keeps_its_layout(spark, mart, star):
     Mart(spark, mart.root, f"{mart.database_name}_first", fact_buckets=3).warehouse.load(star)
     smaller = split_star(listings(spark, [AUGUST]))
