@@ -9,13 +9,18 @@ import pyarrow as pa
 
 
 def within_bytes(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """All rows in order, in batches of at most ``limit`` bytes. A larger row comes by itself."""
+    """All rows in order, in batches of at most ``limit`` bytes. A larger row comes by itself.
+
+    Arrow keeps freed memory for itself, where numpy and later stages cannot use it, so it is handed
+    back after each batch.
+    """
     for batch in batches:
         if batch.nbytes > limit and len(batch) > 1:
             middle = len(batch) // 2
             yield from within_bytes([batch[:middle], batch[middle:]], limit)
         elif len(batch):
             yield batch
+            pa.default_memory_pool().release_unused()
 
 
 def slices(values: pa.Array, length: int) -> Iterator[pa.Array]:

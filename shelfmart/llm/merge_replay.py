@@ -25,11 +25,12 @@ from shelfmart.llm.batches import offsets_of, slices, spell_out, within_bytes
 from shelfmart.llm.rows import document_id, whole_text
 from shelfmart.llm.vocabulary import SPLIT_PATTERN, Ranks
 
-# The text that one replay covers. It needs about ten times as much memory.
-REPLAY_BYTES = 18 << 20
+# The text that one replay covers. It needs about fifteen times as much memory.
+REPLAY_BYTES = 9 << 20
 
 _DECODE_BYTES = 4 << 20
 _PHRASES_AT_ONCE = 20_000
+_POSITIONS_AT_ONCE = 250_000
 _SPLIT = regex.compile(SPLIT_PATTERN)
 _WORDS = pa.list_(pa.binary())
 _NONE = -1
@@ -78,12 +79,15 @@ class _Replay:
         self.tokens[1:][np.repeat(known, sizes)] = _NONE
         self.tokens[self.fences[:-1][known] + 1] = whole[known]
 
-        positions = np.arange(len(self.tokens), dtype=np.int32)
-        self.before, self.after = positions - 1, positions + 1
-        self.pair_at = np.full(len(positions), _NONE, np.int32)
+        size = len(self.tokens)
+        self.before = np.arange(-1, size - 1, dtype=np.int32)
+        self.after = np.arange(1, size + 1, dtype=np.int32)
+        self.pair_at = np.full(size, _NONE, np.int32)
         self.index: dict[int, list[np.ndarray]] = {}
         self.due: list[int] = []
-        self._post(positions[self.tokens != _NONE])
+        for start in range(0, size, _POSITIONS_AT_ONCE):
+            filled = np.flatnonzero(self.tokens[start : start + _POSITIONS_AT_ONCE] != _NONE)
+            self._post((start + filled).astype(np.int32))
 
     def run(self) -> pa.ListArray:
         """Apply all merges, and return the tokens of each word."""
@@ -178,16 +182,18 @@ def encode_texts(texts: pa.Array, table: MergeTable) -> pa.ListArray:
     """The ids of one or more texts, from one replay over their distinct words."""
     phrases, first_phrases = _phrases(texts)
     words, first_words = _words(phrases.dictionary)
+    pa.default_memory_pool().release_unused()
     spellings = _Replay(words.dictionary.to_numpy(zero_copy_only=False), table).run()
     spellings = spell_out(spellings, words.indices, first_words)
     return spell_out(spellings, phrases.indices, first_phrases)
 
 
-def encode_documents(docs: DataFrame, ranks: Ranks) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: Ranks, replay_bytes: int = REPLAY_BYTES) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_tokens`` and the ``ids`` of its whole text.
 
     The ids are those of the tiktoken library, without special tokens: each match of the split
-    pattern is encoded apart, and of equal pairs the leftmost merges first.
+    pattern is encoded apart, and of equal pairs the leftmost merges first. ``replay_bytes`` trades
+    memory for speed and does not change the ids.
 
     Null and empty texts have no ids. Repeated rows are encoded each time, null ids pass through and
     other columns are ignored.
@@ -196,7 +202,7 @@ def encode_documents(docs: DataFrame, ranks: Ranks) -> DataFrame:
 
     def replay_merges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = MergeTable(*vocabulary.value)
-        for batch in within_bytes(batches, REPLAY_BYTES):
+        for batch in within_bytes(batches, replay_bytes):
             ids = encode_texts(batch["text"], table)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
