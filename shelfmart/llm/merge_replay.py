@@ -188,45 +188,58 @@ def encode_texts(texts: pa.Array, table: MergeTable) -> pa.ListArray:
     return spell_out(spellings, phrases.indices, first_phrases)
 
 
-def encode_documents(docs: DataFrame, ranks: Ranks, replay_bytes: int = REPLAY_BYTES) -> DataFrame:
+def _tokens_by_id(ranks: Ranks) -> pa.Array:
+    """Every id's bytes, null where there is no such token, and one more null at the end."""
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
+
+
+def _decode(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    def joined(some: pa.ListArray) -> pa.Array:
+        ids = some.flatten().fill_null(_NONE).to_numpy().view(np.uint32)
+        pieces = tokens.take(np.minimum(ids, len(tokens) - 1))
+        offsets = offsets_of(some.value_lengths().fill_null(0).to_numpy())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=some.is_null()), b"")
+
+    parts = within_bytes([pa.record_batch({"ids": lists})], _DECODE_BYTES)
+    return pa.concat_arrays([joined(part["ids"]) for part in parts])
+
+
+def encode_documents(
+    docs: DataFrame, ranks: Ranks, replay_bytes: int = REPLAY_BYTES, *, round_trip: bool = False
+) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_tokens`` and the ``ids`` of its whole text.
 
     The ids are those of the tiktoken library, without special tokens: each match of the split
     pattern is encoded apart, and of equal pairs the leftmost merges first. ``replay_bytes`` trades
-    memory for speed and does not change the ids.
+    memory for speed and does not change the ids. With ``round_trip`` the same task also decodes
+    the ids, into the binary column ``decoded``.
 
     Null and empty texts have no ids. Repeated rows are encoded each time, null ids pass through and
     other columns are ignored.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, find_merges(ranks)))
+    shared = ranks, find_merges(ranks), _tokens_by_id(ranks)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(shared)
 
     def replay_merges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = MergeTable(*vocabulary.value)
+        *merging, tokens = vocabulary.value
+        table = MergeTable(*merging)
         for batch in within_bytes(batches, replay_bytes):
             ids = encode_texts(batch["text"], table)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            n_tokens = ids.value_lengths().cast(pa.int64())
+            encoded = pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": n_tokens, "ids": ids})
+            yield encoded.append_column("decoded", _decode(ids, tokens)) if round_trip else encoded
 
-    texts = docs.select(document_id(), whole_text())
-    encoded = texts.mapInArrow(replay_merges, "doc_id long, ids array<int>")
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    schema = "doc_id long, n_tokens long, ids array<int>" + ", decoded binary" * round_trip
+    return docs.select(document_id(), whole_text()).mapInArrow(replay_merges, schema)
 
 
 def decoded(spark: SparkSession, ids: Column | str, ranks: Ranks) -> Column:
     """The bytes that an array of ids stands for; null if it is null or holds an unknown id."""
-    by_id = {rank: token for token, rank in ranks.items()}
-    unknown = max(by_id) + 1
-    tokens = pa.array([by_id.get(number) for number in range(unknown + 1)], pa.binary())
-    shared = spark.sparkContext.broadcast(tokens)
-
-    def joined(lists: pa.ListArray) -> pa.Array:
-        numbers = lists.flatten().fill_null(unknown).to_numpy().view(np.uint32)
-        pieces = shared.value.take(np.minimum(numbers, unknown))
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null()), b"")
+    tokens = spark.sparkContext.broadcast(_tokens_by_id(ranks))
 
     @F.arrow_udf("binary")
     def decode_ids(lists: pa.Array) -> pa.Array:
-        parts = within_bytes([pa.record_batch({"ids": lists})], _DECODE_BYTES)
-        return pa.concat_arrays([joined(part["ids"]) for part in parts])
+        return _decode(lists, tokens.value)
 
     return decode_ids((F.col(ids) if isinstance(ids, str) else ids).cast("array<int>"))

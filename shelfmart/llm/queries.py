@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.llm.compression_bands import judge_quality
-from shelfmart.llm.merge_replay import decoded, encode_documents
+from shelfmart.llm.merge_replay import encode_documents
 from shelfmart.llm.mixing import Recipe, cycling_weights, plan_mix
 from shelfmart.llm.rows import document_id
 from shelfmart.llm.secret_ledger import SecretLedger
@@ -76,12 +76,12 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the bytes."""
-    ranks = standard_ranks()
-    return encode_documents(read_documents(spark, data_dir), ranks).select(
+    docs = read_documents(spark, data_dir)
+    return encode_documents(docs, standard_ranks(), round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decoded(spark, "ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
