@@ -1,7 +1,7 @@
 """A tokenised corpus as binary files of Simple-8b words, in ascending order of ``doc_id``.
 
-A folder holds ``shard-NNNNNN.s8b`` files, whose names are in the corpus's order, and a Parquet
-``manifest`` of them. A shard is ``MAGIC`` followed by frames of whole documents. All numbers are
+A folder holds ``.s8b`` shards, whose names are in the corpus's order, and a Parquet ``manifest``
+of them. A shard is ``MAGIC`` followed by frames of whole documents. All numbers are
 little-endian, and each part of a frame is padded to a multiple of eight bytes:
 
     lengths    four uint64: the number of entries in each of the parts below
@@ -10,8 +10,8 @@ little-endian, and each part of a frame is padded to a multiple of eight bytes:
     words      uint64
     escapes    uint32
 
-Each task writes one shard under a name of its own and then renames it. Every attempt writes the
-same bytes, and the manifest is committed last, so lost or repeated tasks do no harm.
+Every attempt of a task writes a shard under a name of its own, and only the manifest, which Spark
+commits last, says which shards count. So lost, repeated and speculative tasks do no harm.
 """
 
 from __future__ import annotations
@@ -137,17 +137,15 @@ def write_token_shards(
         tokenizer.no_padding()
         task = TaskContext.get()
         file_system, root = FileSystem.from_uri(address)
-        shard = f"shard-{task.partitionId():06d}.s8b"
-        draft = f"{root}/.{shard}.{task.taskAttemptId()}"
+        shard = f"shard-{task.partitionId():08d}-{task.taskAttemptId()}.s8b"
         n_documents = n_tokens = 0
-        with file_system.open_output_stream(draft) as file:
+        with file_system.open_output_stream(f"{root}/{shard}") as file:
             file.write(MAGIC)
             for batch in within_bytes(batches, _ENCODE_BYTES):
                 encoded = {"doc_id": batch["doc_id"], "ids": encode(batch["text"], tokenizer)}
                 frames = within_bytes([pa.record_batch(encoded)], _FRAME_BYTES)
                 n_tokens += sum(_write_frame(file, frame, end_id) for frame in frames)
                 n_documents += len(batch)
-        file_system.move(draft, f"{root}/{shard}")
         yield pa.record_batch(
             {"shard": [shard], "n_documents": [n_documents], "n_tokens": [n_tokens]}
         )
