@@ -102,12 +102,13 @@ def _newton_step(sizes: DataFrame, sources: DataFrame, max_copies: int) -> DataF
     rates can make it overshoot; then the bracket of ``low`` and ``high`` is halved instead.
     """
     rate, words = _rate(max_copies), F.col("size") * F.col("documents")
+    uncapped = F.col("tilt") * F.col("size") <= math.log(max_copies)
     measured = (
         join_groups(sizes, sources, ["source"])
         .groupBy("source", "source_size", "target", "tilt", "low", "high")
         .agg(
             F.sum(words * rate).alias("expected"),
-            F.sum(F.when(rate < max_copies, words * rate * F.col("size"))).alias("curvature"),
+            F.sum(F.when(uncapped, words * rate * F.col("size"))).alias("curvature"),
             F.sum(words * F.floor(rate)).alias("certain"),
         )
     )

@@ -69,3 +69,11 @@ def test_thousands_of_equal_rows_are_rounded_one_by_one_in_many_tasks(spark):
     found = mixed.select("source", F.spark_partition_id().alias("task")).toPandas()
     assert found.source.value_counts().to_dict() == {"hot": 4500, "other": 3000}
     assert found[found.source == "hot"].task.nunique() > 1
+
+
+def test_a_smaller_mix_without_repeats(spark):
+    docs = documents(spark, [(n, "word " * (10 + n % 7), "ab"[n % 2]) for n in range(200)])
+    plan = plan_mix(docs, Recipe(F.col("source_size"), share=0.5, max_copies=1)).toPandas()
+    assert set(plan.copies) == {0, 1}
+    for _, rows in plan.groupby("source"):
+        assert abs(rows.taken.sum() - rows["size"].sum() / 2) <= rows["size"].max() / 2
