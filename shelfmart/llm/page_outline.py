@@ -52,6 +52,9 @@ _FURNITURE_WORDS = frozenset(
 _STATE_WORDS = frozenset("category has is no tag with without".split())
 _FURNITURE = "#furniture"
 
+# Python refuses to read numbers of thousands of digits, and eight already name no character.
+_LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
+
 # Deeper elements join their ancestor's node, and later namesakes their sibling's. No text is lost.
 _MAX_DEPTH = 32
 _MAX_NAMESAKES = 8
@@ -112,8 +115,8 @@ class _Outliner(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _CONTAINERS or tag in _FLOW
         if is_block or tag in ("br", "hr"):
-            self.end_block()
-        if tag in _VOID or tag in _IMPLIED:
+            self._end_block()
+        if tag in _VOID or tag in _IMPLIED or (tag == "a" and "href" not in dict(attrs)):
             return
         if is_block:
             self._end_implied(tag)
@@ -147,7 +150,7 @@ class _Outliner(HTMLParser):
         while self._open[tag]:
             innermost = self._stack[-1].tag
             if innermost in _CONTAINERS or innermost in _FLOW:
-                self.end_block()
+                self._end_block()
             self._open[self._stack.pop().tag] -= 1
             if innermost == tag:
                 return
@@ -161,7 +164,13 @@ class _Outliner(HTMLParser):
         """Skip ``<![...>`` as browsers do; some versions of the base class raise on it."""
         return self.parse_bogus_comment(i, report)
 
-    def end_block(self) -> None:
+    def close(self) -> None:
+        """A tag or comment that the page breaks off in is markup, not text."""
+        if not re.match("<[A-Za-z/!?]", self.rawdata):
+            super().close()
+        self._end_block()
+
+    def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             element = self._stack[-1]
             own_chars = 0 if element.is_furniture else max(len(text) - self._link_chars, 0)
@@ -197,9 +206,8 @@ class _Outliner(HTMLParser):
 def outline_page(html: str, site: int) -> tuple[list[Node], list[tuple[int, str]]]:
     """A page's nodes, and all its visible blocks in page order as pairs of node id and text."""
     parser = _Outliner(site)
-    parser.feed(html.removeprefix("\ufeff"))
+    parser.feed(_LONG_NUMBER.sub(r"&#\1", html.removeprefix("\ufeff")))
     parser.close()
-    parser.end_block()
 
     has_article = any(block.own_chars and block.element.in_article for block in parser.blocks)
     placed = []

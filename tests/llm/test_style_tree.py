@@ -75,6 +75,10 @@ def test_lone_pages_are_read_as_a_browser_would_and_judged_by_their_markup(spark
         ("x<article><header><h1>t</h1></header>a<div id=comments>c</div></article>y", ["t", "a"]),
         ("<div class='has-sidebar'><p class=ad>x<p hidden>y<p class=read>a", ["a"]),
         ("<ul><li class=promo>x<li>a<ul><li>b</ul></ul><table><td>c<td>d", ["a", "b", "c", "d"]),
+        (f"<a name=top>a&#{'9' * 5000};&#{'0' * 5000}65;", ["a\ufffdA"]),
+        ("<p>cut <a href='x", ["cut"]),
+        ("<p>cut<!-- open", ["cut"]),
+        ("<p>cut &amp", ["cut &"]),
         ("<form><main>a</main></form>", ["a"]),
         ("</div></p><![odd]>a < b", ["a < b"]),
         ("<div>" * 5000 + "deep", ["deep"]),
