@@ -16,14 +16,12 @@ commits last, says which shards count. So lost, repeated and speculative tasks d
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from typing import BinaryIO
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,8 +29,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfmart.llm import simple8b
-from shelfmart.llm.batches import offsets_of, slices, spell_out, within_bytes
+from shelfmart.llm.batches import offsets_of, within_bytes
 from shelfmart.llm.rows import document_id, whole_text
+from shelfmart.llm.word_encoder import WordEncoder
 from shelfmart.sources import files
 
 MAGIC = b"S8BTOK01"
@@ -43,37 +42,6 @@ _FRAME_PARTS = (_DOCUMENT, np.dtype(("<u4", 2)), np.dtype("<u8"), np.dtype("<u4"
 
 _ENCODE_BYTES = 24 << 20
 _FRAME_BYTES = 2 << 20
-_TEXT_BYTES_PER_CALL = 256 << 10
-_WORDS_PER_CALL = 512
-_DIVIDER = "\0"
-
-
-def _encode_whole(texts: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
-    def encoded(part: pa.RecordBatch) -> pa.ListArray:
-        found = tokenizer.encode_batch_fast(part["text"].to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in found], pa.list_(pa.uint32()))
-
-    parts = within_bytes([pa.record_batch({"text": texts})], _TEXT_BYTES_PER_CALL)
-    return pa.concat_arrays([encoded(part) for part in parts])
-
-
-def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
-    """Encode many words in one call, with a divider after each, unless that leaves any doubt."""
-    text = f" {_DIVIDER} ".join([*words.to_numpy(zero_copy_only=False), ""])
-    divider, found = tokenizer.encode_batch_fast([_DIVIDER, text], add_special_tokens=False)
-    ids = np.array(found.ids, np.uint32)
-    ends = np.flatnonzero(ids == divider.ids[0]) if len(divider) == 1 else ()
-    if len(ends) != len(words):
-        return _encode_whole(words, tokenizer)
-    return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
-
-
-def _encode_by_word(texts: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
-    split = pc.ascii_split_whitespace(texts)
-    words = split.values.dictionary_encode()
-    parts = slices(words.dictionary, _WORDS_PER_CALL)
-    spellings = pa.concat_arrays([_encode_words(part, tokenizer) for part in parts])
-    return spell_out(spellings, words.indices, split.offsets)
 
 
 def _write_frame(file: BinaryIO, batch: pa.RecordBatch, end_id: int) -> int:
@@ -118,8 +86,7 @@ def write_token_shards(
 ) -> None:
     """Encode every whole text without special tokens, append ``end_id`` and write the shards.
 
-    ``by_word`` encodes each distinct word of a batch once, which is several times faster. It gives
-    the same ids only with tokenizers that cut at white space and drop it.
+    ``by_word`` is several times faster for the tokenizers that :class:`WordEncoder` names.
 
     Null text is empty and gives the end id alone. Null ids come last, equal ids in the order of
     their texts' hashes, and repeated rows are written each time. Other columns are ignored. The
@@ -128,13 +95,10 @@ def write_token_shards(
     spark = docs.sparkSession
     address = _address(spark, folder)
     definition = spark.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path).to_str())
-    encode = _encode_by_word if by_word else _encode_whole
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encoder = WordEncoder(definition.value)
+        encode = encoder.by_word if by_word else encoder.whole
         task = TaskContext.get()
         file_system, root = FileSystem.from_uri(address)
         shard = f"shard-{task.partitionId():08d}-{task.taskAttemptId()}.s8b"
@@ -142,7 +106,7 @@ def write_token_shards(
         with file_system.open_output_stream(f"{root}/{shard}") as file:
             file.write(MAGIC)
             for batch in within_bytes(batches, _ENCODE_BYTES):
-                encoded = {"doc_id": batch["doc_id"], "ids": encode(batch["text"], tokenizer)}
+                encoded = {"doc_id": batch["doc_id"], "ids": encode(batch["text"])}
                 frames = within_bytes([pa.record_batch(encoded)], _FRAME_BYTES)
                 n_tokens += sum(_write_frame(file, frame, end_id) for frame in frames)
                 n_documents += len(batch)
