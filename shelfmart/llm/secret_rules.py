@@ -39,14 +39,16 @@ BASE_RULES = (
     Rule("hex", "[0-9a-f]{24,}"),
 )
 
+# A key block runs to its end line, whatever headers, quotes or escaped line breaks it holds. One
+# that was cut off runs over its headers and as far as its lines of base64 go.
+_KEY_LABEL = "[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_WHOLE_KEY = f"(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+_KEY_LINE = r"(?:Proc-Type|DEK-Info|Version|Comment): [^\r\n\\]*+|[A-Za-z0-9+/=]{16,}+"
+_CUT_OFF_KEY = rf"(?:(?:\s|\\++[nr])*+(?:{_KEY_LINE}))*+"
+
 # Published formats of keys and tokens, and credentials inside addresses and HTTP headers.
 FORMAT_RULES = (
-    Rule(
-        "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+"
-        r"(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-        "PRIVATE KEY-----",
-    ),
+    Rule("private_key", f"-----BEGIN {_KEY_LABEL}(?:{_WHOLE_KEY}|{_CUT_OFF_KEY})", "PRIVATE KEY"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+", ".eyJ"),
     Rule("github_token", r"(?<!\w)(?:gh[opsur]_[A-Za-z0-9]{36,}|github_pat_\w{60,})", "_"),
     Rule("slack_token", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}", "xox"),

@@ -104,3 +104,26 @@ def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(spark, ledge
     masked = ledger.redact(docs, "#")
     assert masked.dtypes == docs.dtypes
     assert_rows(masked, [(new, 99 if new == old else len(new)) for old, new in cases.items()])
+
+
+def test_no_line_of_a_private_key_survives_redaction(spark, ledger):
+    def block(label: str, *lines: str, line_break: str = "\n") -> str:
+        return line_break.join([f"-----BEGIN {label}-----", *lines, f"-----END {label}-----"])
+
+    body = ["madeUp+/" * 8] * 3
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00", ""]
+    encrypted = block("RSA PRIVATE KEY", *headers, *body)
+    in_json = block("PRIVATE KEY", *body, line_break="\\n")
+    keys = [
+        encrypted,
+        in_json,
+        block("PGP PRIVATE KEY BLOCK", "Version: made-up", "", *body, "=AAAA"),
+        block("EC PRIVATE KEY", *body, line_break='\\n" +\n  "'),
+        block("PRIVATE KEY", *body * 20_000, line_break="\n- "),
+        *(key.partition("\n-----END")[0] for key in (encrypted, block("PRIVATE KEY", *body * 9999))),
+        in_json.partition("\\n-----END")[0],
+    ]
+    public = block("PUBLIC KEY", *body)
+    docs = frame(spark, [(f"see {key} and so on",) for key in [*keys, public]], "text string")
+    expected = [("see # and so on",)] * len(keys) + [(f"see {public} and so on",)]
+    assert_rows(ledger.redact(docs, "#"), expected)
