@@ -6,16 +6,20 @@ and those that are always zero. Patterns only grow on the way down, so the diffe
 nodes accumulate, and once they exceed the distance both groups are pruned whole. See Tang et al.,
 "Efficient processing of Hamming-distance-based similarity-search queries over MapReduce" (2015).
 
-Fingerprints within distance ``d`` agree on one of ``d + 1`` blocks of bits, so there is one tree,
-a *bucket*, for each value of each block. A bucket is cut into *runs* of bounded length. The levels
-above the runs are tables that Spark descends by joins, and those inside a run are arrays in a task,
-so a bucket of any size is searched by many tasks.
+Fingerprints within distance ``d`` agree on all but ``d`` blocks of their bits, so there is one
+tree, a *bucket*, for each value of each choice of that many blocks. More blocks mean more choices
+but smaller buckets, so their number grows with the corpus; it never changes the groups. A bucket is
+cut into *runs* of bounded length. The levels above the runs are tables that Spark descends by
+joins, and those inside a run are arrays in a task, so a bucket of any size is searched by many
+tasks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import combinations, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,49 +36,71 @@ _FAN_OUT_BITS = 4
 _SEARCH_BYTES = 4 << 20
 _PAIRS_AT_ONCE = 1 << 16
 
+# Sorting a fingerprint into a bucket shuffles it together with its bucket and its rank.
+_NUMBERS_TO_PLACE = 3
 
-def _in_gray_order(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Each fingerprint once per block, ranked with that block rotated to the front."""
-    width = min(32, 64 // (max_distance + 1))
 
-    def placed(block: int) -> Column:
-        shift = block * width
-        rotated = F.shiftleft("fingerprint", shift).bitwiseOR(
-            F.shiftrightunsigned("fingerprint", -shift % 64)
-        )
-        bucket = F.shiftrightunsigned(rotated, 64 - width) + (block << width)
-        return F.struct(bucket.alias("bucket"), rotated.alias("rank"))
+def choose_blocks(n_fingerprints: int, max_distance: int, run_length: int = RUN_LENGTH) -> int:
+    """The number of blocks that shuffles least, if every run had to meet all in its bucket.
 
-    places = F.array(*map(placed, range(max_distance + 1)))
-    ranked = fingerprints.select("fingerprint", F.inline(places))
+    For distance 3 that is four blocks up to about a billion fingerprints, then five.
+    """
+
+    def shuffled(blocks: int) -> float:
+        bucket_size = n_fingerprints / 2 ** (64 * (blocks - max_distance) / blocks)
+        return math.comb(blocks, max_distance) * (_NUMBERS_TO_PLACE + bucket_size / run_length)
+
+    return min(range(max_distance + 1, 65), key=shuffled)
+
+
+def _masks(blocks: int, max_distance: int) -> list[int]:
+    """The bits of each choice of all but ``max_distance`` blocks, as signed numbers."""
+    edges = [1 << (64 * block // blocks) for block in range(blocks + 1)]
+    choices = combinations([high - low for low, high in pairwise(edges)], blocks - max_distance)
+    return np.array(list(map(sum, choices)), np.uint64).view(np.int64).tolist()
+
+
+def _in_gray_order(fingerprints: DataFrame, masks: list[int]) -> DataFrame:
+    """Each fingerprint with its Gray rank, once in each of its buckets."""
+    buckets = F.array_distinct(F.array(*(F.col("fingerprint").bitwiseAND(m) for m in masks)))
+    ranked = fingerprints.select("fingerprint", F.col("fingerprint").alias("rank"))
     for shift in (1, 2, 4, 8, 16, 32):
         folded = F.col("rank").bitwiseXOR(F.shiftrightunsigned("rank", shift))
         ranked = ranked.withColumn("rank", folded)
-    return ranked.repartitionByRange("bucket", "rank").sortWithinPartitions("bucket", "rank")
+    placed = ranked.withColumn("bucket", F.explode(buckets))
+    return placed.repartitionByRange("bucket", "rank").sortWithinPartitions("bucket", "rank")
 
 
 def _cut_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Cut sorted fingerprints into runs, each named by its first rank and with its pattern."""
+    """Cut sorted fingerprints into runs, each named by its first rank and with its pattern.
+
+    A run between two other buckets is its ``whole`` bucket, and is left out if it has one member.
+    """
     for batch in filter(len, batches):
         buckets, members = batch["bucket"].to_numpy(), batch["fingerprint"].to_numpy()
         place_in_bucket = np.arange(len(batch)) - np.searchsorted(buckets, buckets)
         starts = np.flatnonzero(place_in_bucket % length == 0)
+        bounds = np.append(starts, len(batch))
+        opens_bucket = place_in_bucket[starts[1:]] == 0
+        whole = np.append(False, opens_bucket) & np.append(opens_bucket, False)
         yield pa.record_batch(
             {
                 "bucket": buckets[starts],
                 "run": batch["rank"].take(starts),
+                "whole": whole,
                 "ones": np.bitwise_and.reduceat(members, starts),
                 "zeros": np.bitwise_and.reduceat(~members, starts),
-                "members": pa.ListArray.from_arrays(np.append(starts, len(batch)), members),
+                "members": pa.ListArray.from_arrays(bounds, members),
             }
-        )
+        ).filter(~whole | (np.diff(bounds) > 1))
 
 
 def _close_runs(runs: DataFrame, max_distance: int) -> DataFrame:
     """Descend the upper levels to the pairs of different runs that their patterns leave open."""
     place = F.row_number().over(Window.partitionBy("bucket").orderBy("run")) - 1
     shared = F.count("*").over(Window.partitionBy("bucket")) > 1
-    numbered = runs.drop("members").withColumns({"node": place, "shared": shared})
+    parts = runs.where(~F.col("whole")).drop("whole", "members")
+    numbered = parts.withColumns({"node": place, "shared": shared})
     levels = [scratch_table(numbered.where("shared").drop("shared"), "run_patterns")]
     last_node = levels[0].agg(F.max("node")).first()[0] or 0
     parent = F.shiftright("node", _FAN_OUT_BITS)
@@ -167,19 +193,26 @@ def _search(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa
 
 
 def link_fingerprints(
-    fingerprints: DataFrame, max_distance: int, run_length: int = RUN_LENGTH
+    fingerprints: DataFrame,
+    max_distance: int,
+    run_length: int = RUN_LENGTH,
+    blocks: int | None = None,
 ) -> DataFrame:
     """Rows of ``fingerprint`` and ``hub`` that connect exactly what chains of close pairs connect.
 
-    ``fingerprints`` must be distinct, and is read twice. Those close to no other are left out.
-    Each task reduces the pairs it finds to one hub per group, so a dense cluster gives rows in
-    proportion to its members, not to its pairs.
+    ``fingerprints`` must be distinct, and is read several times. Those close to no other are left
+    out. Each task reduces the pairs it finds to one hub per group, so a dense cluster gives rows in
+    proportion to its members, not to its pairs. ``blocks`` defaults to :func:`choose_blocks`.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be between 0 and 63")
-    cut = _in_gray_order(fingerprints, max_distance).mapInArrow(
+    if blocks is None:
+        blocks = choose_blocks(fingerprints.count(), max_distance, run_length)
+    if not max_distance < blocks <= 64:
+        raise ValueError("blocks must be above max_distance and at most 64")
+    cut = _in_gray_order(fingerprints, _masks(blocks, max_distance)).mapInArrow(
         partial(_cut_runs, length=run_length),
-        "bucket long, run long, ones long, zeros long, members array<long>",
+        "bucket long, run long, whole boolean, ones long, zeros long, members array<long>",
     )
     runs = scratch_table(cut, "gray_runs")
     members = runs.select("bucket", "run", "members")

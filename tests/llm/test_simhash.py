@@ -11,7 +11,7 @@ import pytest
 import xxhash
 
 from shelfmart.llm import queries
-from shelfmart.llm.gray_index import link_fingerprints
+from shelfmart.llm.gray_index import RUN_LENGTH, choose_blocks, link_fingerprints
 from shelfmart.llm.simhash import drop_near_duplicates, group_near_duplicates
 from tests.builders import frame
 from tests.comparison import assert_rows
@@ -50,8 +50,11 @@ def test_the_corpus_falls_into_the_groups_of_comparing_all_pairs(spark, shop_arc
     assert_rows(queries.near_duplicate_groups(spark, shop_archive), expected)
 
 
-@pytest.mark.parametrize(("distance", "run_length"), [(3, 4096), (3, 7), (6, 50)])
-def test_the_index_misses_no_link_even_in_a_hot_bucket(spark, distance, run_length):
+@pytest.mark.parametrize(
+    ("distance", "run_length", "blocks"),
+    [(3, 4096, None), (3, 7, None), (6, 50, None), (3, 4096, 5), (3, 7, 6), (0, 7, None)],
+)
+def test_the_index_misses_no_link_even_in_a_hot_bucket(spark, distance, run_length, blocks):
     rng, values = random.Random(distance), {0, BITS - 1, BITS // 2}
     for _ in range(400):
         value = rng.getrandbits(rng.choice([20, 48, 64]))
@@ -60,10 +63,16 @@ def test_the_index_misses_no_link_even_in_a_hot_bucket(spark, distance, run_leng
             value ^= sum(1 << bit for bit in rng.sample(range(64), distance + rng.randint(0, 1)))
     signed = [(value + BITS // 2) % BITS - BITS // 2 for value in values]
     fingerprints = frame(spark, zip(signed), "fingerprint long")
-    links = link_fingerprints(fingerprints, distance, run_length).collect()
+    links = link_fingerprints(fingerprints, distance, run_length, blocks).collect()
     assert groups_of(links) == groups_of(close_pairs(signed, distance))
 
 
+@pytest.mark.parametrize("n_fingerprints", [0, *(10**digits for digits in range(5, 13))])
+def test_buckets_keep_to_a_few_runs_as_the_corpus_grows(n_fingerprints):
+    blocks = choose_blocks(n_fingerprints, 3)
+    assert blocks <= 6 and n_fingerprints / 2 ** (64 * (blocks - 3) / blocks) < 5 * RUN_LENGTH
+
+
 def test_every_odd_row_is_answered(spark):
     found = group_near_duplicates(documents(spark, odd_rows())).collect()
     hashed = [(doc_id, plain_simhash(text)) for doc_id, text, _ in odd_rows()]
