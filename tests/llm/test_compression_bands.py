@@ -37,6 +37,20 @@ def test_counts_worked_by_hand(spark):
     )
 
 
+def test_repeated_words_are_those_found_by_comparing_all_windows(spark):
+    rng, rows, expected = random.Random(0), [], []
+    for doc_id in range(300):
+        words = rng.choices(["a", "A", "é", "\x1c", "b\u2003c"], k=rng.randrange(20))
+        gaps = rng.choices([*" \t\n\v\f\r", " \n "], k=len(words) + 1)
+        windows = [words[start : start + 3] for start in range(len(words) - 2)]
+        repeated = [start for start, window in enumerate(windows) if windows.count(window) > 1]
+        rows.append((doc_id, "".join(gap + word for gap, word in zip(gaps, [*words, ""]))))
+        covered = {start + step for start in repeated for step in range(3)}
+        expected.append((doc_id, len(words), len(covered)))
+    counts = judge_quality(documents(spark, rows)).select("doc_id", "n_words", "n_repeat_words")
+    assert_rows(counts, expected)
+
+
 def test_each_rule_rejects_its_own_kind_of_text(spark):
     half = [f"w{n}" for n in range(15)]
     cases = [
