@@ -100,23 +100,31 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 def walk(spark: SparkSession, path: str) -> Iterator[File]:
     """A file, or all the files under a folder that Spark's readers would read, lazily."""
     file_system, hadoop_path = _locate(spark, path)
-    status = file_system.getFileStatus(hadoop_path)
-    if status.isFile():
-        yield File(path, status.getLen(), status.getModificationTime())
-    else:
-        for entry in entries(spark, path):
-            yield from walk(spark, entry.path)
+
+    # A listing brings sizes and times along, so no file costs a request of its own.
+    def under(folder) -> Iterator[File]:
+        listing = file_system.listStatusIterator(folder)
+        while listing.hasNext():
+            status = listing.next()
+            address = status.getPath().toString()
+            if not is_hidden(address.rpartition("/")[2]):
+                yield from at(address, status)
+
+    def at(address: str, status) -> Iterator[File]:
+        if status.isFile():
+            yield File(address, status.getLen(), status.getModificationTime())
+        else:
+            yield from under(status.getPath())
+
+    return at(path, file_system.getFileStatus(hadoop_path))
 
 
 def version(spark: SparkSession, path: str) -> str:
-    """A text that changes with a file's size or time.
+    """A text that changes with the size or time of any file that :func:`walk` finds.
 
-    For a folder it follows the number and total size of its files, and the first of them.
+    Markers and other hidden files do not change it.
     """
-    file_system, hadoop_path = _locate(spark, path)
-    summary = file_system.getContentSummary(hadoop_path)
-    first = next(walk(spark, path), File(path, 0, 0))
-    state = summary.getFileCount(), summary.getLength(), first.size, first.modified
+    state = [(file.size, file.modified) for file in sorted(walk(spark, path))]
     return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
 
 
