@@ -114,13 +114,14 @@ def test_no_line_of_a_private_key_survives_redaction(spark, ledger):
     headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00", ""]
     encrypted = block("RSA PRIVATE KEY", *headers, *body)
     in_json = block("PRIVATE KEY", *body, line_break="\\n")
+    long = block("PRIVATE KEY", *body * 9999)
     keys = [
         encrypted,
         in_json,
         block("PGP PRIVATE KEY BLOCK", "Version: made-up", "", *body, "=AAAA"),
         block("EC PRIVATE KEY", *body, line_break='\\n" +\n  "'),
         block("PRIVATE KEY", *body * 20_000, line_break="\n- "),
-        *(key.partition("\n-----END")[0] for key in (encrypted, block("PRIVATE KEY", *body * 9999))),
+        *(key.partition("\n-----END")[0] for key in (encrypted, long)),
         in_json.partition("\\n-----END")[0],
     ]
     public = block("PUBLIC KEY", *body)
