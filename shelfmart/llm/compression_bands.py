@@ -9,12 +9,13 @@ Nothing is shuffled.
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, count, pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,8 @@ SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _WHITE_SPACE = b" \t\n\v\f\r"
+_GAP = re.compile(b"[%s]" % _WHITE_SPACE)
+_BYTES_AT_ONCE = 1 << 16
 _MEASURES = pa.struct(
     {
         **dict.fromkeys((*COUNTS, "n_bytes"), pa.int64()),
@@ -66,13 +69,35 @@ class QualityRules:
     max_stray_chunk_share: float = 0.3
 
 
-def _repeat_words(words: list[bytes]) -> int:
-    windows = list(zip(words, words[1:], words[2:]))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
-        return 0
-    repeated = (start for start, window in enumerate(windows) if counts[window] > 1)
-    return len({start + step for start in repeated for step in range(3)})
+def _pieces(data: bytes) -> Iterator[bytes]:
+    """The whole text in pieces that end at white space, so that no word is cut."""
+    start = 0
+    while gap := _GAP.search(data, start + _BYTES_AT_ONCE):
+        yield data[start : gap.start()]
+        start = gap.start()
+    yield data[start:]
+
+
+def _numbered_words(data: bytes) -> np.ndarray:
+    """For each word, the place where it first stands. Only distinct words are kept as text."""
+    words = chain.from_iterable(map(bytes.split, _pieces(data)))
+    return np.fromiter(map({}.setdefault, words, count()), np.int64)
+
+
+def _repeat_words(words: np.ndarray) -> int:
+    """How many of the numbered words stand in a window of three that occurs twice or more."""
+    base = len(words)
+    pairs = words[:-2] * base + words[1:-1]
+    if base**3 >= 2**63:
+        # Numbered anew, the pairs leave room for a third word in 64 bits.
+        pairs = np.unique(pairs, return_inverse=True)[1]
+    windows = pairs * base + words[2:]
+    order = windows.argsort()
+    windows = windows[order]
+    equal = windows[1:] == windows[:-1]
+    starts = np.zeros(base + 2, bool)
+    starts[2:][order[1:][equal]] = starts[2:][order[:-1][equal]] = True
+    return int(np.count_nonzero(starts[2:] | starts[1:-1] | starts[:-2]))
 
 
 def _measure(text: str, compressor: zstandard.ZstdCompressor, chunk_bytes: int) -> tuple:
@@ -83,7 +108,7 @@ def _measure(text: str, compressor: zstandard.ZstdCompressor, chunk_bytes: int)
         return len(data) - len(data.translate(None, characters))
 
     data = text.encode()
-    words = data.split()
+    words = _numbered_words(data)
     lines = [line for line in data.split(b"\n") if line.strip()]
     # The last chunk reaches back into the one before, so that all have the same length.
     last = len(data) - chunk_bytes

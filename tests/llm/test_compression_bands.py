@@ -51,6 +51,13 @@ def test_repeated_words_are_those_found_by_comparing_all_windows(spark):
     assert_rows(counts, expected)
 
 
+def test_a_long_text_is_counted_whole(spark):
+    words = [f"{n:x}" for n in range(2_200_000)]
+    rows = [(1, "\t".join([*words, *words[:5]])), (2, " ".join(["x" * 200_000] * 4))]
+    counts = judge_quality(documents(spark, rows)).select("doc_id", "n_words", "n_repeat_words")
+    assert_rows(counts, [(1, 2_200_005, 10), (2, 4, 4)])
+
+
 def test_each_rule_rejects_its_own_kind_of_text(spark):
     half = [f"w{n}" for n in range(15)]
     cases = [
