@@ -150,13 +150,14 @@ class SecretLedger:
     def redact(self, versions: DataFrame, mask: str = REDACTED) -> DataFrame:
         """All rows and columns, with the secrets masked. Null text stays null.
 
-        If there is an ``n_chars``, it is brought up to date where the text changes.
+        An ``n_chars`` of type int or long is brought up to date where the text changes; one of
+        any other type stays as it is.
         """
         findings = F.col("findings")
         text = redacted(F.col("version.text").cast("string"), findings, mask)
         masked = self.scan(versions).withColumn("text", text)
         version = F.col("version").withField("text", F.col("text"))
-        if "n_chars" in versions.columns:
+        if dict(versions.dtypes).get("n_chars") in ("int", "bigint"):
             length = F.when(F.size(findings) > 0, F.length("text"))
             version = version.withField("n_chars", F.coalesce(length, "version.n_chars"))
         return masked.select(version.alias("version")).select("version.*")

@@ -106,6 +106,11 @@ def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(spark, ledge
     assert_rows(masked, [(new, 99 if new == old else len(new)) for old, new in cases.items()])
 
 
+def test_redaction_leaves_a_column_that_is_only_named_like_the_length(spark, ledger):
+    docs = frame(spark, [(ACCESS, "many"), ("clean", "few")], "text string, n_chars string")
+    assert_rows(ledger.redact(docs, "#"), [("#", "many"), ("clean", "few")])
+
+
 def test_no_line_of_a_private_key_survives_redaction(spark, ledger):
     def block(label: str, *lines: str, line_break: str = "\n") -> str:
         return line_break.join([f"-----BEGIN {label}-----", *lines, f"-----END {label}-----"])
