@@ -1,17 +1,20 @@
 """Quality rules: word and repetition counts, and bands of zstandard compression ratios.
 
-Prose compresses to a share of its size that depends on little but its length. Far less means
-repetition; far more means noise or encoded data. A document is judged whole and in chunks of fixed
-size, since a repetitive part and a noisy one can cancel out, and long prose can hide either.
-Nothing is shuffled.
+The prose of a corpus compresses to a share of its size that depends on little but its length. Less
+means repetition; more means noise or encoded data. A document is judged whole and in chunks of
+fixed size, since a repetitive part and a noisy one can cancel out, and long prose can hide either.
+
+One corpus's prose can compress like another's junk, so a first pass fits the limits to the corpus.
+No text is shuffled.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import chain, count, pairwise
 from typing import NamedTuple
 
@@ -30,6 +33,10 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _WHITE_SPACE = b" \t\n\v\f\r"
 _GAP = re.compile(b"[%s]" % _WHITE_SPACE)
 _BYTES_AT_ONCE = 1 << 16
+_STEPS_PER_DOUBLING = 2
+_CHUNK_STEP = -1
+_RATIO_CELLS = 2000
+_DEVIATIONS_BETWEEN_QUARTILES = 1.349
 _MEASURES = pa.struct(
     {
         **dict.fromkeys((*COUNTS, "n_bytes"), pa.int64()),
@@ -47,7 +54,8 @@ class Band(NamedTuple):
     high: float
 
 
-# For level 3. Technical prose stays above the lower limits, and base64 exceeds the upper from 2 KB.
+# Wide limits for level 3, used at lengths where a corpus has too few documents to fit its own.
+# Technical prose stays above the lower limits, and base64 exceeds the upper from 2 KB.
 PROSE_BANDS = (
     Band(256, 0.38, 1.05),
     Band(1024, 0.26, 0.82),
@@ -59,14 +67,22 @@ PROSE_BANDS = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Limits between two ``bands`` are interpolated; the outer bands hold beyond their lengths."""
+    """Limits between two ``bands`` are interpolated; the outer bands hold beyond their lengths.
+
+    Without ``bands``, :func:`fit_rules` finds them. Without ``chunk_limits``, a chunk has the
+    limits of a text of its length.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    bands: Sequence[Band] = PROSE_BANDS
+    bands: Sequence[Band] | None = None
     level: int = 3
     chunk_bytes: int = 2048
     max_stray_chunk_share: float = 0.3
+    chunk_limits: tuple[float, float] | None = None
+    max_deviations: float = 3.5
+    min_margins: tuple[float, float] = (0.06, 0.10)
+    min_fit_documents: int = 20
 
 
 def _pieces(data: bytes) -> Iterator[bytes]:
@@ -151,15 +167,110 @@ def _limits(n_bytes: Column, bands: Sequence[Band]) -> tuple[Column, Column]:
     return _limit(n_bytes, list(zip(lengths, lows))), _limit(n_bytes, list(zip(lengths, highs)))
 
 
+def _base_rejection(measures: Column, rules: QualityRules) -> Column:
+    words = measures["n_words"]
+    repeats = 100 * measures["n_repeat_words"] > rules.max_repeat_percent * words
+    return F.when(words < rules.min_words, "too_short").when(repeats, "repeated_words")
+
+
+def _histograms(docs: DataFrame, rules: QualityRules) -> dict[int, dict[float, float]]:
+    """Documents by ratio, for each step of length and for chunks; small for any corpus."""
+    texts = (
+        docs.select(F.xxhash64(whole_text()).alias("digest"), _measures(rules))
+        .where(_base_rejection(F.col("measures"), rules).isNull() & (F.col("measures.n_bytes") > 0))
+        .select("digest", "measures.n_bytes", "measures.ratio", "measures.chunk_ratios")
+        .distinct()
+    )
+
+    def entry(step: Column, ratio: Column, weight: Column) -> Column:
+        # Decimal weights give the same sums in any order.
+        return F.struct(
+            step.cast("int").alias("step"),
+            F.rint(ratio * _RATIO_CELLS).cast("int").alias("cell"),
+            weight.cast("decimal(10, 9)").alias("weight"),
+        )
+
+    whole = entry(F.rint(F.log2("n_bytes") * _STEPS_PER_DOUBLING), F.col("ratio"), F.lit(1))
+    share = 1 / F.size("chunk_ratios")
+    chunks = F.transform("chunk_ratios", lambda ratio: entry(F.lit(_CHUNK_STEP), ratio, share))
+    entries = texts.select(F.inline(F.array_append(chunks, whole)))
+    histograms = defaultdict(dict)
+    for step, cell, weight in entries.groupBy("step", "cell").sum("weight").collect():
+        histograms[step][cell / _RATIO_CELLS] = float(weight)
+    return histograms
+
+
+def _usual_range(histogram: Mapping[float, float], rules: QualityRules) -> tuple[float, float]:
+    ratios, weights = zip(*sorted(histogram.items()))
+    quartiles = np.quantile(ratios, [0.25, 0.5, 0.75], weights=weights, method="inverted_cdf")
+    lower, median, upper = quartiles.tolist()
+    deviation = (upper - lower) / _DEVIATIONS_BETWEEN_QUARTILES
+    below, above = (max(rules.max_deviations * deviation, m * median) for m in rules.min_margins)
+    return median - below, median + above
+
+
+def _agreed_range(step: int, fitted: Mapping[int, tuple[float, float]]) -> tuple[float, float]:
+    """A step's range, checked against two lines through its neighbours' limits.
+
+    Near copies of one text can flood a length. The lines widen a range that this has narrowed, and
+    replace one that it has moved away from the prose.
+    """
+    nearest = sorted(sorted(fitted, key=lambda other: (abs(other - step), other))[1:5])
+    if len(nearest) < 4:
+        return fitted[step]
+    pairs = nearest[::2], nearest[1::2]
+    lines = [np.polyval(np.polyfit(pair, [fitted[n] for n in pair], 1), step) for pair in pairs]
+    (low, high), (lows, highs) = fitted[step], zip(*lines)
+    if min(lows) <= (low + high) / 2 <= max(highs):
+        return min(low, max(lows)), max(high, min(highs))
+    return min(lows), max(highs)
+
+
+def _bands(fitted: Mapping[int, tuple[float, float]]) -> tuple[Band, ...]:
+    """Bands for the fitted steps of length, which widen to ``PROSE_BANDS`` one step further out."""
+    lengths, *wide = zip(*PROSE_BANDS)
+    bands = {band.n_bytes: band for band in PROSE_BANDS}
+    for step in sorted({step + offset for step in fitted for offset in (-1, 0, 1)}):
+        n_bytes = round(2 ** (step / _STEPS_PER_DOUBLING))
+        if step in fitted:
+            limits = _agreed_range(step, fitted)
+        else:
+            limits = [np.interp(math.log(n_bytes), np.log(lengths), side) for side in wide]
+        bands[n_bytes] = Band(n_bytes, *map(float, limits))
+    return tuple(sorted(bands.values()))
+
+
+def fit_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> QualityRules:
+    """The rules with limits just outside the usual ratios of ``docs``, unless they have bands.
+
+    Every distinct text that the counts accept has one vote for its length, and one that its chunks
+    share. Limits lie ``max_deviations`` standard deviations, estimated from the quartiles, on
+    either side of the median, and at least the shares ``min_margins`` of it. The upper margin is
+    wider, since names, numbers and foreign words raise the ratio of sound prose. Lengths with fewer
+    than ``min_fit_documents`` texts get the wide ``PROSE_BANDS``.
+
+    This takes most documents to be prose of one kind. Judge a script or genre that compresses
+    differently on its own. For small batches or a stream, fit once to a corpus and pass the result.
+    """
+    if rules.bands is not None:
+        return rules
+    fitted = {
+        step: _usual_range(histogram, rules)
+        for step, histogram in _histograms(docs, rules).items()
+        if round(sum(histogram.values())) >= rules.min_fit_documents
+    }
+    chunk_limits = fitted.pop(_CHUNK_STEP, None)
+    return replace(rules, bands=_bands(fitted), chunk_limits=rules.chunk_limits or chunk_limits)
+
+
 def _rejection(measures: Column, rules: QualityRules) -> Column:
     """The first rule that a document breaks; null if it breaks none."""
     low, high = _limits(measures["n_bytes"], rules.bands)
-    chunk_limits = _limits(F.lit(rules.chunk_bytes), rules.bands)
-    words, chunks = measures["n_words"], measures["chunk_ratios"]
+    chunk_limits = rules.chunk_limits or _limits(F.lit(rules.chunk_bytes), rules.bands)
+    chunks = measures["chunk_ratios"]
     strays = F.filter(chunks, lambda ratio: ~ratio.between(*chunk_limits))
     return (
-        F.when(words < rules.min_words, "too_short")
-        .when(100 * measures["n_repeat_words"] > rules.max_repeat_percent * words, "repeated_words")
+        _base_rejection(measures, rules)
         .when(measures["ratio"] < low, "repetitive")
         .when(measures["ratio"] > high, "incompressible")
         .when(F.size(strays) > rules.max_stray_chunk_share * F.size(chunks), "stray_chunks")
@@ -174,9 +285,10 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     or more. ``base_failed`` tells whether the counts alone reject the document, and ``rejection``
     names the first broken rule. A value exactly on a limit passes.
 
-    Null text is empty: it has no ratio and is too short. Rows are judged each on its own and whole,
-    whatever their id or length, and other columns are ignored.
+    Null text is empty: it has no ratio and is too short. Rows are judged whole, whatever their id
+    or length, against the limits of :func:`fit_rules`, and other columns are ignored.
     """
+    rules = fit_rules(docs, rules)
     measured = docs.select(document_id(), _measures(rules))
     rejection = F.col("rejection")
     base_failed = rejection.isNotNull() & rejection.isin("too_short", "repeated_words")
@@ -192,5 +304,6 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, repeats included, with all their columns."""
+    rules = fit_rules(docs, rules)
     measured = docs.select(F.struct("*").alias("row"), _measures(rules))
     return measured.where(_rejection(F.col("measures"), rules).isNull()).select("row.*")

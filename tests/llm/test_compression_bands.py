@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import random
+import string
 import textwrap
 
 from shelfmart.llm import queries, sql
@@ -21,6 +22,17 @@ def serial_numbers(count: int) -> str:
     return " ".join(f"the-very-same-long-catalogue-entry-number-{n}" for n in range(count))
 
 
+def random_letters(n_words: int) -> str:
+    rng = random.Random(0)
+    lengths = rng.choices(range(2, 10), k=n_words)
+    return " ".join("".join(rng.choices(string.ascii_lowercase, k=n)) for n in lengths)
+
+
+def with_symbols(text: str) -> str:
+    rng = random.Random(0)
+    return " ".join(word + 3 * rng.choice("#*$%&") for word in text.split())
+
+
 def test_counts_match_their_sql_and_good_documents_stay(spark, shop_archive):
     verdicts = queries.quality_verdicts(spark, shop_archive)
     assert_matches_sql(verdicts, sql.QUALITY_COUNTS, shop_archive)
@@ -75,6 +87,40 @@ def test_each_rule_rejects_its_own_kind_of_text(spark):
     assert_rows(verdicts.select("doc_id", "rejection", "kept"), expected)
 
 
+def test_fitted_limits_reject_symbol_junk_and_random_letters_but_no_prose(spark):
+    good = [*(prose(300 + 6 * seed, seed) for seed in range(200)), prose(70_000)]
+    # Junk made up for the test; the last three are longer than any length that can be fitted.
+    junk = [
+        (with_symbols(prose(600)), "repetitive"),
+        (random_letters(600), "incompressible"),
+        (with_symbols(prose(9000)), "stray_chunks"),
+        (random_letters(9000), "stray_chunks"),
+        (f"{prose(5000)} {random_letters(4000)}", "stray_chunks"),
+    ]
+    cases = [*((text, None) for text in good), *junk]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    verdicts = judge_quality(docs).select("doc_id", "rejection")
+    assert_rows(verdicts, enumerate(why for _, why in cases))
+    assert_rows(keep_quality(docs).select("doc_id"), zip(range(len(good))))
+
+
+def test_long_documents_labelled_bad_go_and_good_ones_stay(spark, large_shop_archive):
+    docs = spark.read.parquet(f"{large_shop_archive}/documents.parquet")
+    labels = spark.read.parquet(f"{large_shop_archive}/labels.parquet")
+    verdicts = judge_quality(docs).where("NOT base_failed").join(labels, "doc_id")
+    rows = verdicts.join(docs.selectExpr("doc_id", "octet_length(text) AS n"), "doc_id").collect()
+    assert {row.kept for row in rows if row.quality == 1} == {True}
+    assert {row.kept for row in rows if row.quality == 0 and row.n >= 2900} == {False}
+
+
+def test_a_flood_of_copies_does_not_set_the_limits(spark):
+    good = [prose(100 + 2 * seed, seed) for seed in range(400)]
+    # Exact and near copies of junk, made up for the test.
+    junk = [*[random_letters(600)] * 500, *(f"{random_letters(220)} {n}" for n in range(500))]
+    kept = keep_quality(documents(spark, enumerate([*good, *junk])))
+    assert_rows(kept.select("doc_id"), zip(range(len(good))))
+
+
 def test_limits_follow_the_length(spark):
     rules = QualityRules(bands=(Band(100, 0.0, 2.0), Band(10**6, 1.0, 2.0)), chunk_bytes=10**7)
     docs = documents(spark, [(1, prose(100)), (2, prose(20_000))])
