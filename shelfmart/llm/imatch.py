@@ -7,6 +7,7 @@ lexicon, some of which miss the change (Kolcz et al., 2004).
 
 The subsets come in ``chains``, in which each keeps a quarter of the one before. The more two
 documents differ, the further down a chain their hashes first agree, which grades their likeness.
+Chains go on until a document has no term left in them, so its length does not limit that.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ IDF_BAND = (1.0, 9.0)
 MAX_BROADCAST_BYTES = 32 << 20
 
 _THINNING = 4
+_DRAWS = 2.0**63
 _SIGNATURE_DIGITS = 16
 
 
@@ -57,7 +59,6 @@ class IMatch:
     """Fingerprints can be compared only if they were made with equal settings and lexicons."""
 
     chains: int = 6
-    depth: int = 6
     min_terms: int = 5
     seed: int = 0
 
@@ -67,17 +68,20 @@ class IMatch:
         """The ``keys``, ``n_terms`` in the lexicon and the ``fingerprint`` of each whole text.
 
         A fingerprint is signatures joined by colons: that of the whole lexicon, then one for each
-        subset, which is empty if the text has no term in it. With under ``min_terms`` terms there
+        subset, which is empty if the text has no term in it. It ends with the last level that has
+        a term, so it grows with the logarithm of ``n_terms``. With under ``min_terms`` terms there
         is too little to match on, and the first signature is a hash of the text itself.
 
         Null text is empty, null keys are keys like any other, rows that repeat both keys and text
         give one row, and other columns are ignored. Rows that are already partitioned by some of
         the keys are not shuffled again.
         """
-        terms = docs.select(
-            *keys,
-            F.xxhash64(whole_text()).alias("_text_hash"),
-            F.posexplode_outer(words(whole_text())).alias("_place", "_word"),
+        # Selected beside the exploded words, the text would be hashed again for each of them.
+        texts = docs.select(
+            *keys, F.xxhash64(whole_text()).alias("_text_hash"), words(whole_text()).alias("_words")
+        )
+        terms = texts.select(
+            *keys, "_text_hash", F.posexplode_outer("_words").alias("_place", "_word")
         )
         known = lexicon.select(F.col("term").alias("_term"))
         # A text's first row stays in any case, so that a text without lexicon terms is not lost.
@@ -91,33 +95,53 @@ class IMatch:
 
         of_text = F.format_string("%016x", "_text_hash")
         enough = F.size("_terms") >= self.min_terms
+        first_limit = F.lit(_DRAWS / _THINNING)
         rows = rows.select(
             *keys,
             F.size("_terms").alias("n_terms"),
             F.when(enough, _signature(F.col("_terms"))).otherwise(of_text).alias("fingerprint"),
-            self._thinned(F.array_repeat("_terms", self.chains), 0).alias("_subsets"),
+            self._thinned(F.array_repeat("_terms", self.chains), first_limit).alias("_subsets"),
         )
-        for level in range(1, self.depth + 1):
-            longer = F.concat_ws(":", "fingerprint", F.transform("_subsets", _signature))
-            thinner = self._thinned(F.col("_subsets"), level)
-            rows = rows.withColumns({"fingerprint": longer, "_subsets": thinner})
-        return rows.drop("_subsets")
+        whole = self._with_chains(F.col("fingerprint"), F.col("_subsets"), first_limit)
+        return rows.withColumn("fingerprint", whole).drop("_subsets")
 
     def likeness(self, one: Column, other: Column) -> Column:
         """From 0 to 1: an estimate of the share of their lexicon terms that two texts both have.
 
         Along a chain the differing terms run out first and the common ones later. In between the
         signatures agree, for about ``log(all terms / differing terms)`` levels. The standard error
-        is at most about ``0.55 / sqrt(chains)``.
+        is at most about ``0.55 / sqrt(chains)``, for texts of any length.
         """
         ones, others = F.split(one, ":"), F.split(other, ":")
-        agree = F.zip_with(ones, others, lambda a, b: (a == b) & (a != ""))
+        agree = F.zip_with(ones, others, lambda a, b: a.eqNullSafe(b) & (a != ""))
         levels = F.size(F.array_remove(agree, False)) / self.chains
         return F.when(ones[0] == others[0], 1.0).otherwise(1 - F.pow(float(_THINNING), -levels))
 
-    def _thinned(self, subsets: Column, level: int) -> Column:
+    def _draw(self, term: Column, chain: Column) -> Column:
+        """A number below ``_DRAWS``. The smaller it is, the longer the term stays in the chain."""
+        return F.shiftrightunsigned(F.xxhash64(self.seed * self.chains + chain, term), 1)
+
+    def _thinned(self, subsets: Column, limit: Column) -> Column:
         def thin(terms: Column, chain: Column) -> Column:
-            draw = (self.seed * (self.depth + 1) + level) * self.chains + chain
-            return F.filter(terms, lambda term: F.xxhash64(draw, term) % _THINNING == 0)
+            return F.filter(terms, lambda term: self._draw(term, chain) < limit)
 
         return F.transform(subsets, thin)
+
+    def _with_chains(self, fingerprint: Column, subsets: Column, limit: Column) -> Column:
+        """Append the signatures of the subsets and of all thinner ones, until no term is left."""
+
+        def least_draw(terms: Column, chain: Column) -> Column:
+            return F.array_min(F.transform(terms, lambda term: self._draw(term, chain)))
+
+        def state(signed: Column, left: Column, below: Column) -> Column:
+            return F.struct(signed.alias("signed"), left.alias("left"), below.alias("below"))
+
+        def descend(at: Column, _: Column) -> Column:
+            signed = F.concat_ws(":", at["signed"], F.transform(at["left"], _signature))
+            below = at["below"] / _THINNING
+            return state(signed, self._thinned(at["left"], below), below)
+
+        least = F.array_min(F.transform(subsets, least_draw))
+        depth = F.floor(F.log(float(_THINNING), _DRAWS / (least + 1.0)))
+        levels = F.sequence(F.lit(1), F.greatest(depth, F.lit(1)))
+        return F.aggregate(levels, state(fingerprint, subsets, limit), descend)["signed"]

@@ -63,6 +63,22 @@ def test_likeness_is_within_its_standard_error_of_the_exact_share(spark, lexicon
     assert np.abs(found - exact).mean() < 0.55 / math.sqrt(chains)
 
 
+def test_likeness_holds_for_texts_of_several_megabytes(spark):
+    def text(first: int, last: int):
+        numbers = F.sequence(F.lit(first), F.lit(last))
+        return F.array_join(F.transform(numbers, lambda n: F.concat(F.lit("term"), n)), " ")
+
+    # The second text shares 0.82 of the terms with the first, the short third next to none.
+    texts = F.array(text(1, 500_000), text(50_001, 550_000), text(1, 20))
+    docs = spark.range(1).select(F.posexplode(texts).alias("doc_id", "text"))
+    terms = spark.range(550_001).select(F.concat(F.lit("term"), "id").alias("term"))
+    prints = [row.fingerprint for row in sorted(IMatch().fingerprints(docs, terms).collect())]
+    both = frame(spark, [(prints[0], other) for other in prints[1:]], "a string, b string")
+    (edited,), (short,) = both.select(IMatch().likeness(both.a, both.b)).collect()
+    assert abs(edited - 450 / 550) < 0.55 / math.sqrt(IMatch.chains)
+    assert short == 0
+
+
 def test_odd_rows_and_an_empty_lexicon(spark, lexicon):
     distinct = {(doc_id, text or "") for doc_id, text, _ in odd_rows()}
     for terms in (lexicon, build_lexicon(documents(spark, []))):
