@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfmart.functions.listings import is_named, is_priced
 from shelfmart.functions.text import words
 from shelfmart.models.holdout import is_held_out
+from shelfmart.models.ridge import predict_unlabelled
 from shelfmart.operators.order_statistics import median_by
 from shelfmart.schemas import NAME, PRICE
 from shelfmart.workspace import materialize
@@ -20,6 +21,9 @@ _PRIOR_PRODUCTS = 1.0
 # Few terms share a feature if there are this many features for each.
 _FEATURES_PER_TERM = 8
 
+# MLlib fetches one number per feature in each of its hundred steps: up to a megabyte at a time.
+_MAX_FETCHED_FEATURES = 1 << 17
+
 
 def _described(listings: DataFrame) -> DataFrame:
     """The ``terms`` of each distinct name, category and description; repeats are split up once."""
@@ -37,7 +41,7 @@ def estimate_price(listings: DataFrame, max_features: int = 1 << 22) -> DataFram
 
     Every term counts, however rare: terms are hashed to sparse features, so no vocabulary is kept,
     and beyond ``max_features`` more of them share one. Estimates stay within the range of the
-    prices learned from.
+    prices learned from. A model too large to fetch in every step is fitted as a table.
     """
     named = listings.where(is_named())
     terms = _described(named)
@@ -51,12 +55,18 @@ def estimate_price(listings: DataFrame, max_features: int = 1 << 22) -> DataFram
         .agg(F.collect_set(code).alias("terms"))
         .join(prices.select(NAME, F.col("median").alias("actual_price")), NAME, "left")
         .withColumn("label", F.when(~is_held_out(), F.log("actual_price")))
+        .withColumn("id", F.monotonically_increasing_id())
     )
 
-    labels = products.agg(F.count("label"), F.min("label"), F.max("label"))
-    examples, lowest, highest = labels.first()
+    labels = products.agg(F.count("label"), F.min("label"), F.max("label"), F.stddev("label"))
+    examples, lowest, highest, spread = labels.first()
     if lowest == highest:
         predicted = products.withColumn("prediction", F.lit(lowest).cast("double"))
+    elif features > _MAX_FETCHED_FEATURES:
+        # The same model as below: HashingTF's features, and MLlib's scaling of the penalty.
+        hashed = F.transform("terms", lambda term: F.pmod(F.hash(term), F.lit(features)))
+        rows = products.withColumn("features", F.array_distinct(hashed))
+        predicted = predict_unlabelled(rows, penalty=_PRIOR_PRODUCTS / spread)
     else:
         hashing = HashingTF(numFeatures=features, binary=True, inputCol="terms")
         vectors = hashing.setOutputCol("features").transform(products)

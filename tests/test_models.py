@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from shelfmart.functions.times import month_number
@@ -14,6 +15,7 @@ from shelfmart.models.discounts import predict_discount
 from shelfmart.models.forecasts import forecast_accuracy, forecast_category_prices, monthly_history
 from shelfmart.models.holdout import is_held_out
 from shelfmart.models.prices import estimate_price
+from shelfmart.models.ridge import predict_unlabelled
 from shelfmart.models.segments import product_segments
 from shelfmart.schemas import DIM_PRODUCT, MONTH, NAME, PRICE
 from shelfmart.sources.tables import read_fact, read_listings, read_table
@@ -107,6 +109,42 @@ def test_estimates_learn_from_a_word_that_is_rarer_than_thousands_of_others(spar
     assert estimates["zenit x"] > 10 * estimates["zebra y"]
 
 
+def test_the_weights_of_a_large_vocabulary_are_not_fetched(spark, monkeypatch):
+    monkeypatch.setattr(LinearRegression, "fit", lambda *_: pytest.fail("fetches every weight"))
+    wordy = " ".join(f"w{number}" for number in range(20_000))
+    rows = [sighting(f"zenit {n}", 900.0) for n in "abc"]
+    rows += [sighting(f"zebra {n}", 9.0) for n in "abc"]
+    rows += [sighting("zenit x", None), sighting("zebra y", None)]
+    rows += [sighting("manual", 90.0, about_product=wordy)]
+    estimates = dict(estimate_price(listings(spark, rows)).drop("actual_price").collect())
+    assert estimates["zenit x"] > 10 * estimates["zebra y"]
+
+
+def test_weights_in_a_table_give_the_same_estimates_as_fetched_ones(spark, monkeypatch):
+    prices = {"red lamp": 20.0, "red desk": 300.0, "oak desk": 500.0, "big oak bed": 900.0}
+    prices |= {"oak lamp": None, "big red bed": None, "plain desk": 250.0}
+    rows = listings(spark, [sighting(name, price) for name, price in prices.items()])
+    fetched = dict(estimate_price(rows).drop("actual_price").collect())
+    monkeypatch.setattr("shelfmart.models.prices._MAX_FETCHED_FEATURES", 0)
+    in_table = dict(estimate_price(rows).drop("actual_price").collect())
+    assert len(fetched) == 3 and in_table == pytest.approx(fetched, rel=1e-3)
+
+
+def test_common_and_rare_features_together_reach_the_exact_ridge_solution(spark):
+    random = np.random.default_rng(0)
+    has, labels = random.random((40, 8)) < 0.3, random.normal(5, size=30)
+    rows = [
+        (n, float(labels[n]) if n < 30 else None, np.flatnonzero(has[n]).tolist())
+        for n in range(40)
+    ]
+    table = frame(spark, rows, "id long, label double, features array<int>")
+    found = predict_unlabelled(table, penalty=0.7, common_features=3, tolerance=1e-16)
+    x = np.c_[np.ones(40), has]
+    weights = np.linalg.solve(x[:30].T @ x[:30] + np.diag([0] + [0.7] * 8), x[:30].T @ labels)
+    expected = dict(enumerate(x[30:] @ weights, start=30))
+    assert dict(found.select("id", "prediction").collect()) == pytest.approx(expected)
+
+
 def test_estimates_ignore_the_prices_of_held_out_products(spark, awkward_archive):
     rows = read_listings(spark, awkward_archive)
     repriced = rows.withColumn(PRICE, F.when(is_held_out(), 7.0).otherwise(F.col(PRICE)))
