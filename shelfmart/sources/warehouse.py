@@ -20,7 +20,12 @@ from shelfmart.session import map_concurrently
 from shelfmart.sources import files
 from shelfmart.sources.catalog import Database
 from shelfmart.sources.months import rewrite_stale_months
-from shelfmart.sources.parquet import no_rows, overwrite_partitions, overwrite_with_nothing
+from shelfmart.sources.parquet import (
+    COMPRESSION,
+    no_rows,
+    overwrite_partitions,
+    overwrite_with_nothing,
+)
 from shelfmart.workspace import scratch_table
 
 _OWN_TABLE = "Laid out by shelfmart"
@@ -121,7 +126,8 @@ class Warehouse:
         if table in DIMENSIONS:
             folder, by = f"{folder}/{_ONLY_PARTITION}", ()
         else:
-            by, clauses = MONTH, f"{clauses} OPTIONS (partitionOverwriteMode 'dynamic')"
+            options = f"partitionOverwriteMode 'dynamic', compression '{COMPRESSION}'"
+            by, clauses = MONTH, f"{clauses} OPTIONS ({options})"
             if self.buckets and not files.exists(spark, folder):
                 files.touch(spark, f"{folder}/{_BUCKETS_MARKER}{self.buckets}")
             if buckets := self._stored_buckets():

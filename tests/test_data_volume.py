@@ -82,3 +82,10 @@ def test_an_interrupted_update_of_the_products_is_repeated(spark, mart, monkeypa
             patch.setattr(Journal, "record", stop)
             current_star(mart)
         assert_star_is_current(mart)
+
+
+def test_a_reload_from_the_zone_stores_the_fact_tightly(spark, mart):
+    batch.clean(feed(spark, SHOP_ROWS), mart.zone)
+    mart.warehouse.load(current_star(mart), fact_folder=mart.zone)
+    assert mart.warehouse.read().fact_sales.count() == 7
+    assert codecs(mart.folder("warehouse/fact_sales")) == {"ZSTD"}
