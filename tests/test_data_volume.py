@@ -16,6 +16,8 @@ from shelfmart.sources.files import Journal, walk
 from shelfmart.sources.replay import LANDED_DELIVERY_OPTIONS, land_deliveries
 from shelfmart.sources.tables import SCHEMAS
 from shelfmart.sources.zone import read_zone, write_zone
+from shelfmart.streaming.deliveries import DeliveryStream
+from shelfmart.streaming.follow_ups import UP_TO, read_load_log
 from tests.builders import CABLE_ROW, SHOP_ROWS, data_files, feed, frame, listings, sighting, utc
 from tests.comparison import assert_rows, plan_of
 
@@ -89,3 +91,14 @@ def test_a_reload_from_the_zone_stores_the_fact_tightly(spark, mart):
     mart.warehouse.load(current_star(mart), fact_folder=mart.zone)
     assert mart.warehouse.read().fact_sales.count() == 7
     assert codecs(mart.folder("warehouse/fact_sales")) == {"ZSTD"}
+
+
+def test_a_delivery_reaches_the_warehouse_with_one_shuffle_of_its_rows(spark, mart, written_plans):
+    raw = frame(spark, [(1, *row) for row in SHOP_ROWS], SCHEMAS["raw_listings"])
+    deliveries = frame(spark, [(1, utc("2025-01-01"))], SCHEMAS["deliveries"])
+    land_deliveries(deliveries, raw, mart.landing)
+    DeliveryStream(mart, UP_TO["warehouse"], options=LANDED_DELIVERY_OPTIONS).catch_up()
+    assert_rows(read_load_log(mart).drop("delivery"), [(7, 6, 3, 1777 / 6)])
+    folders = [mart.zone, mart.folder("curated/dim_product"), mart.folder("curated/fact_sales")]
+    assert [written_plans[folder].count("Exchange") for folder in folders] == [1, 0, 0]
+    assert codecs(mart.root) == {"ZSTD"}
