@@ -19,6 +19,12 @@ from shelfmart.functions.text import column, normalize_name, null_if_empty
 from shelfmart.functions.times import iso_instant, utc_date
 from shelfmart.schemas import DERIVED_COLUMNS, NUMBER_COLUMNS, PRICE, URL_COLUMNS
 
+# The most rows that are gathered under one key.
+MAX_GATHERED_ROWS = 4096
+
+# Keys are counted by hash cell, which bounds the list of crowded ones for any input.
+_KEY_CELLS = 1 << 16
+
 
 def _rewrite(df: DataFrame, names: Iterable[str], rule: Callable[[Column], Column]) -> DataFrame:
     return df.withColumns({name: rule(column(name)) for name in names if name in df.columns})
@@ -46,9 +52,26 @@ def trim_all(df: DataFrame, skip: Collection[str] = ()) -> DataFrame:
     return _rewrite(df, (name for name in df.columns if name not in skip), F.trim)
 
 
-def drop_duplicate_rows(df: DataFrame) -> DataFrame:
-    """Keep one of equal rows. Copies merge before the shuffle, so any number of them is safe."""
-    return df.distinct()
+def _is_crowded(df: DataFrame, key: str) -> Column:
+    """True for every key with too many rows to gather, and for those that share its hash cell."""
+    cell = F.pmod(F.xxhash64(column(key)), F.lit(_KEY_CELLS))
+    crowded = df.groupBy(cell.alias("cell")).count().where(F.col("count") > MAX_GATHERED_ROWS)
+    return cell.isin([row.cell for row in crowded.collect()])
+
+
+def drop_duplicate_rows(df: DataFrame, gather_by: str | None = None) -> DataFrame:
+    """Keep one of equal rows. Copies merge before the shuffle, so any number of them is safe.
+
+    Rows that agree in the column ``gather_by`` travel together and end up in one task, where what
+    they share compresses well however many tasks there are. That column is counted at once, in a
+    pass of its own, so that the rows of very frequent values can still be spread over all tasks.
+    """
+    others = [column(name) for name in df.columns if name != gather_by]
+    if gather_by not in df.columns or not others:
+        return df.distinct()
+    key, spread = column(gather_by), F.when(_is_crowded(df, gather_by), F.xxhash64(*others))
+    gathered = df.groupBy(key, spread).agg(F.collect_set(F.struct(*others)).alias("distinct rows"))
+    return gathered.select(key, F.inline("distinct rows")).select(*map(column, df.columns))
 
 
 def blank_to_null(df: DataFrame) -> DataFrame:
@@ -106,9 +129,12 @@ def add_text_length(df: DataFrame, name: str = "about_product") -> DataFrame:
 
 
 def clean_listings(
-    feed: DataFrame, within: Collection[str] = (), number_mode: str = "strip"
+    feed: DataFrame,
+    within: Collection[str] = (),
+    number_mode: str = "strip",
+    gather_by: str | None = None,
 ) -> DataFrame:
-    """Clean a feed with a single shuffle.
+    """Clean a feed with a single shuffle of its rows.
 
     Repeats are judged once, on the trimmed text. Sightings that differ only in an address or in
     the spelling of a number are separate sightings, and stay although they end up equal.
@@ -119,12 +145,13 @@ def clean_listings(
         within: Columns that tell several feeds apart, such as a delivery's id. They keep their
             type, and rows that differ in them are never repeats.
         number_mode: How numbers are read; see :func:`parse_numbers`.
+        gather_by: A column whose equal values stay together; see :func:`drop_duplicate_rows`.
     """
     return (
         normalize_names(feed)
         .withColumnsRenamed({name: f"feed_{name}" for name in DERIVED_COLUMNS})
         .transform(trim_all, skip=within)
-        .transform(drop_duplicate_rows)
+        .transform(drop_duplicate_rows, gather_by)
         .transform(blank_to_null)
         .transform(drop_columns)
         .transform(parse_numbers, mode=number_mode)

@@ -17,7 +17,7 @@ from shelfmart.operators.cleaning import clean_listings, normalize_names, trim_a
 from shelfmart.operators.joins import union_all
 from shelfmart.operators.star import Star, split_star
 from shelfmart.plans.mart import Mart
-from shelfmart.schemas import REQUIRED_FEED_COLUMNS, require_columns
+from shelfmart.schemas import NAME, REQUIRED_FEED_COLUMNS, require_columns
 from shelfmart.session import map_concurrently
 from shelfmart.sources.feeds import FEED_LABEL, Feed, accept, delivery_name, find_feeds, read_feeds
 from shelfmart.sources.files import Journal
@@ -28,8 +28,13 @@ log = logging.getLogger(__name__)
 
 
 def clean(feed: DataFrame, zone: str, number_mode: str = "strip") -> None:
-    """The cleaning job: the feed's cleaned rows replace the months they fall into."""
-    write_zone(clean_listings(feed, number_mode=number_mode), zone, spread_evenly=True)
+    """The cleaning job: the feed's cleaned rows replace the months they fall into.
+
+    A product's rows of a month share a file, so the zone and each table that follows it store and
+    shuffle the product's text once, and not once for every task that wrote the month.
+    """
+    cleaned = clean_listings(feed, number_mode=number_mode, gather_by=NAME)
+    write_zone(cleaned, zone, spread_evenly=True)
 
 
 def clean_backlog(labelled: DataFrame, zone: str, number_mode: str = "strip") -> None:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from shelfmart.operators.cleaning import clean_listings, drop_duplicate_rows
 from shelfmart.operators.star import split_star
 from shelfmart.plans import batch
 from shelfmart.plans.incremental import current_star
+from shelfmart.schemas import NAME, all_text
 from shelfmart.sources.feeds import read_landing
 from shelfmart.sources.files import Journal, walk
 from shelfmart.sources.replay import LANDED_DELIVERY_OPTIONS, land_deliveries
@@ -45,6 +49,27 @@ def written_plans(monkeypatch) -> dict[str, str]:
     return plans
 
 
+@pytest.fixture
+def many_tasks(configure) -> None:
+    """Shuffles keep eight partitions, as those of a large feed would."""
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+
+def sightings_of(name: str | None, count: int) -> list[tuple]:
+    """Made-up feed rows that differ only in their address."""
+    return [(name, *CABLE_ROW[1:8], f"u{number}", "i") for number in range(count)]
+
+
+def files_per_product(spark, folder: str) -> dict[str | None, int]:
+    stored = spark.read.parquet(folder).select(NAME, "_metadata.file_path")
+    return dict(stored.groupBy(NAME).agg(F.count_distinct("file_path")).collect())
+
+
 def test_a_feed_reaches_the_zone_in_one_shuffle(spark, mart, written_plans):
     batch.clean(feed(spark, SHOP_ROWS), mart.zone)
     assert written_plans[mart.zone].count("Exchange") == 1
@@ -102,3 +127,31 @@ def test_a_delivery_reaches_the_warehouse_with_one_shuffle_of_its_rows(spark, ma
     folders = [mart.zone, mart.folder("curated/dim_product"), mart.folder("curated/fact_sales")]
     assert [written_plans[folder].count("Exchange") for folder in folders] == [1, 0, 0]
     assert codecs(mart.root) == {"ZSTD"}
+
+
+def test_a_product_is_not_scattered_over_the_files_of_any_layer(spark, mart, many_tasks):
+    names = [f"Cable {number}" for number in range(20)]
+    rows = [(1, *row) for name in names for row in sightings_of(name, 30)]
+    deliveries = frame(spark, [(1, utc("2025-01-01"))], SCHEMAS["deliveries"])
+    land_deliveries(deliveries, frame(spark, rows * 2, SCHEMAS["raw_listings"]), mart.landing)
+    DeliveryStream(mart, UP_TO["warehouse"], options=LANDED_DELIVERY_OPTIONS).catch_up()
+    assert_rows(read_load_log(mart).drop("delivery"), [(600, 20, 1, 12.0)])
+    for layer in ("transformed", "curated/fact_sales", "warehouse/fact_sales"):
+        assert len(data_files(mart.folder(layer))) > 1
+        assert files_per_product(spark, mart.folder(layer)) == dict.fromkeys(names, 1)
+
+
+@pytest.mark.parametrize("hot", ["Cable", None])
+def test_only_a_hot_product_is_cleaned_by_many_tasks(spark, mart, many_tasks, hot):
+    rows = feed(spark, [*sightings_of(hot, 5000), *sightings_of("Lamp", 30)] * 2)
+    batch.clean(rows, mart.zone)
+    assert files_per_product(spark, mart.zone) == {hot: 8, "Lamp": 1}
+    assert_rows(read_zone(spark, mart.zone), clean_listings(rows).collect())
+
+
+@pytest.mark.parametrize("key", ["a.b", "count", "absent"])
+def test_gathering_keeps_exactly_the_distinct_rows(spark, key):
+    distinct, names = list(product([None, "", "x", "X"], repeat=3)), ["`q`", "a.b", "count"]
+    kept = drop_duplicate_rows(frame(spark, distinct * 3, all_text(names)).repartition(4), key)
+    assert kept.columns == names
+    assert_rows(kept, distinct)
