stream_reload_warehouse: count names once for a whole batch

Symptom: Before cleaning each delivery, the stream went through the whole cached batch again only to find that delivery's very frequent product names.
Evidence: On 1.5 million raw rows in seven deliveries, the batch was scanned 15 times, seven of them for these counts; the run read 6,337 MB in 141 stages and 766 tasks.
Fix: One pass counts the names of all deliveries in the batch, and the cleaning job takes the outcome instead of counting for itself. Hot products are spread as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2007 -> 1462 s, shuffle 2.47 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 65.16 -> 40.24 GB, longest task 35 -> 26 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 9291 -> 8336 s, shuffle 15.21 -> 15.72 GB, spill 1.38 -> 1.03 GB, read 244.95 -> 160.75 GB, longest task 50 -> 38 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1616 -> 2026 s, shuffle 2.61 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 60.44 -> 37.36 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -52,24 +52,38 @@ def trim_all(df: DataFrame, skip: Collection[str] = ()) -> DataFrame:
     return _rewrite(df, (name for name in df.columns if name not in skip), F.trim)
 
 
-def _is_crowded(df: DataFrame, key: str) -> Column:
+def _cell(key: str) -> Column:
+    return F.pmod(F.xxhash64(column(key)), F.lit(_KEY_CELLS))
+
+
+def crowded_cells(df: DataFrame, key: str, within: Collection[str] = ()) -> DataFrame:
+    """Each hash ``cell`` of ``key`` with too many rows to gather, counted ``within`` each feed."""
+    counted = df.groupBy(*within, _cell(key).alias("cell")).count()
+    return counted.where(F.col("count") > MAX_GATHERED_ROWS).drop("count")
+
+
+def _is_crowded(df: DataFrame, key: str, crowded: Collection[int] | None) -> Column:
     """True for every key with too many rows to gather, and for those that share its hash cell."""
-    cell = F.pmod(F.xxhash64(column(key)), F.lit(_KEY_CELLS))
-    crowded = df.groupBy(cell.alias("cell")).count().where(F.col("count") > MAX_GATHERED_ROWS)
-    return cell.isin([row.cell for row in crowded.collect()])
+    if crowded is None:
+        crowded = [row.cell for row in crowded_cells(df, key).collect()]
+    return _cell(key).isin(list(crowded))
 
 
-def drop_duplicate_rows(df: DataFrame, gather_by: str | None = None) -> DataFrame:
+def drop_duplicate_rows(
+    df: DataFrame, gather_by: str | None = None, crowded: Collection[int] | None = None
+) -> DataFrame:
     """Keep one of equal rows. Copies merge before the shuffle, so any number of them is safe.
 
     Rows that agree in the column ``gather_by`` travel together and end up in one task, where what
     they share compresses well however many tasks there are. That column is counted at once, in a
     pass of its own, so that the rows of very frequent values can still be spread over all tasks.
+    Giving its :func:`crowded_cells` as ``crowded`` saves that pass. They never affect the result.
     """
     others = [column(name) for name in df.columns if name != gather_by]
     if gather_by not in df.columns or not others:
         return df.distinct()
-    key, spread = column(gather_by), F.when(_is_crowded(df, gather_by), F.xxhash64(*others))
+    key = column(gather_by)
+    spread = F.when(_is_crowded(df, gather_by, crowded), F.xxhash64(*others))
     gathered = df.groupBy(key, spread).agg(F.collect_set(F.struct(*others)).alias("distinct rows"))
     return gathered.select(key, F.inline("distinct rows")).select(*map(column, df.columns))
 
@@ -133,6 +147,7 @@ def clean_listings(
     within: Collection[str] = (),
     number_mode: str = "strip",
     gather_by: str | None = None,
+    crowded: Collection[int] | None = None,
 ) -> DataFrame:
     """Clean a feed with a single shuffle of its rows.
 
@@ -146,12 +161,13 @@ def clean_listings(
             type, and rows that differ in them are never repeats.
         number_mode: How numbers are read; see :func:`parse_numbers`.
         gather_by: A column whose equal values stay together; see :func:`drop_duplicate_rows`.
+        crowded: The :func:`crowded_cells` of that column's trimmed text, if they are known.
     """
     return (
         normalize_names(feed)
         .withColumnsRenamed({name: f"feed_{name}" for name in DERIVED_COLUMNS})
         .transform(trim_all, skip=within)
-        .transform(drop_duplicate_rows, gather_by)
+        .transform(drop_duplicate_rows, gather_by, crowded)
         .transform(blank_to_null)
         .transform(drop_columns)
         .transform(parse_numbers, mode=number_mode)

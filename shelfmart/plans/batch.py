@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import dropwhile, takewhile
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.functions.text import normalize_name
 from shelfmart.operators.arrivals import last_delivery_per_month, last_per_month
-from shelfmart.operators.cleaning import clean_listings, normalize_names, trim_all
+from shelfmart.operators.cleaning import clean_listings, crowded_cells, normalize_names, trim_all
 from shelfmart.operators.joins import union_all
 from shelfmart.operators.star import Star, split_star
 from shelfmart.plans.mart import Mart
@@ -27,16 +27,30 @@ from shelfmart.workspace import unique_name
 log = logging.getLogger(__name__)
 
 
-def clean(feed: DataFrame, zone: str, number_mode: str = "strip") -> None:
+def clean(
+    feed: DataFrame, zone: str, number_mode: str = "strip", crowded: Collection[int] | None = None
+) -> None:
     """The cleaning job: the feed's cleaned rows replace the months they fall into.
 
     A product's rows of a month share a file, so the zone and each table that follows it store and
     shuffle the product's text once, and not once for every task that wrote the month.
+    Given the feed's :func:`crowded_names` as ``crowded``, the job reads the feed only once.
     """
-    cleaned = clean_listings(feed, number_mode=number_mode, gather_by=NAME)
+    cleaned = clean_listings(feed, number_mode=number_mode, gather_by=NAME, crowded=crowded)
     write_zone(cleaned, zone, spread_evenly=True)
 
 
+def crowded_names(labelled: DataFrame, labels: Sequence[str]) -> dict[str, list[int]]:
+    """For each of these feeds, the hash cells of its very frequent names. One pass counts all."""
+    # A feed's number makes a smaller grouping key than its label.
+    number = F.array_position(F.lit(list(labels)), F.col(FEED_LABEL)) - 1
+    names = labelled.select(number.alias("feed"), F.trim(NAME).alias(NAME)).where("feed >= 0")
+    crowded = {label: [] for label in labels}
+    for feed, cell in crowded_cells(names, NAME, within=["feed"]).collect():
+        crowded[labels[feed]].append(cell)
+    return crowded
+
+
 def clean_backlog(labelled: DataFrame, zone: str, number_mode: str = "strip") -> None:
     """Like cleaning feeds in the order of their ``FEED_LABEL``, with one write for all of them."""
     clean(last_per_month(labelled, FEED_LABEL), zone, number_mode)

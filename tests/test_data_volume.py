@@ -14,8 +14,8 @@ from shelfmart.operators.cleaning import clean_listings, drop_duplicate_rows
 from shelfmart.operators.star import split_star
 from shelfmart.plans import batch
 from shelfmart.plans.incremental import current_star
-from shelfmart.schemas import NAME, all_text
-from shelfmart.sources.feeds import read_landing
+from shelfmart.schemas import FEED_COLUMNS, NAME, all_text
+from shelfmart.sources.feeds import FEED_LABEL, read_landing
 from shelfmart.sources.files import Journal, walk
 from shelfmart.sources.replay import LANDED_DELIVERY_OPTIONS, land_deliveries
 from shelfmart.sources.tables import SCHEMAS
@@ -49,6 +49,21 @@ def written_plans(monkeypatch) -> dict[str, str]:
     return plans
 
 
+@pytest.fixture
+def name_counts(spark, monkeypatch) -> list[str]:
+    """The plan of each pass that has counted names."""
+    frame_class = type(spark.range(0))
+    plans, collect = [], frame_class.collect
+
+    def record(df):
+        if "cell" in df.columns:
+            plans.append(plan_of(df))
+        return collect(df)
+
+    monkeypatch.setattr(frame_class, "collect", record)
+    return plans
+
+
 @pytest.fixture
 def many_tasks(configure) -> None:
     """Shuffles keep eight partitions, as those of a large feed would."""
@@ -65,6 +80,13 @@ def sightings_of(name: str | None, count: int) -> list[tuple]:
     return [(name, *CABLE_ROW[1:8], f"u{number}", "i") for number in range(count)]
 
 
+def land_each(mart, *deliveries: list[tuple]) -> None:
+    raw = [(number, *row) for number, rows in enumerate(deliveries) for row in rows]
+    listed = [(number, utc("2025-01-01")) for number in range(len(deliveries))]
+    manifest = frame(mart.spark, listed, SCHEMAS["deliveries"])
+    land_deliveries(manifest, frame(mart.spark, raw, SCHEMAS["raw_listings"]), mart.landing)
+
+
 def files_per_product(spark, folder: str) -> dict[str | None, int]:
     stored = spark.read.parquet(folder).select(NAME, "_metadata.file_path")
     return dict(stored.groupBy(NAME).agg(F.count_distinct("file_path")).collect())
@@ -155,3 +177,27 @@ def test_gathering_keeps_exactly_the_distinct_rows(spark, key):
     kept = drop_duplicate_rows(frame(spark, distinct * 3, all_text(names)).repartition(4), key)
     assert kept.columns == names
     assert_rows(kept, distinct)
+
+
+def test_one_pass_finds_the_hot_products_of_every_delivery(spark, mart, many_tasks, name_counts):
+    padded = [*sightings_of("Cable", 3000), *sightings_of(" Cable ", 3000)]
+    few, unnamed, seen = sightings_of("Cable", 30), sightings_of(None, 5000), []
+    land_each(mart, padded, few + unnamed, few)
+
+    def look(mart, _) -> None:
+        seen.append(files_per_product(spark, mart.zone))
+
+    DeliveryStream(mart, [look], options=LANDED_DELIVERY_OPTIONS).catch_up()
+    assert seen == [{"Cable": 8}, {"Cable": 1, None: 8}, {"Cable": 1}]
+    assert len(name_counts) == 1
+
+
+def test_known_crowded_names_change_no_row(spark, mart):
+    unnamed = sightings_of(None, 5000)
+    labelled = frame(spark, [("a", *row) for row in unnamed], all_text([FEED_LABEL, *FEED_COLUMNS]))
+    crowded = batch.crowded_names(labelled, ["a", "empty"])
+    assert [len(cells) for cells in crowded.values()] == [1, 0]
+    rows = feed(spark, [*SHOP_ROWS, *unnamed[:3], *sightings_of("", 3), (None,) * 10] * 2)
+    for cells in crowded.values():
+        batch.clean(rows, mart.zone, crowded=cells)
+        assert_rows(read_zone(spark, mart.zone), clean_listings(rows).collect())
