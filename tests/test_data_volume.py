@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -22,7 +23,17 @@ from shelfmart.sources.tables import SCHEMAS
 from shelfmart.sources.zone import read_zone, write_zone
 from shelfmart.streaming.deliveries import DeliveryStream
 from shelfmart.streaming.follow_ups import UP_TO, read_load_log
-from tests.builders import CABLE_ROW, SHOP_ROWS, data_files, feed, frame, listings, sighting, utc
+from tests.builders import (
+    CABLE_ROW,
+    SHOP_ROWS,
+    data_files,
+    feed,
+    frame,
+    listings,
+    sighting,
+    utc,
+    write_csv,
+)
 from tests.comparison import assert_rows, plan_of
 
 
@@ -87,6 +98,14 @@ def land_each(mart, *deliveries: list[tuple]) -> None:
     land_deliveries(manifest, frame(mart.spark, raw, SCHEMAS["raw_listings"]), mart.landing)
 
 
+def stop_in_the_first_delivery(mart, **options) -> None:
+    def stop(*_) -> None:
+        raise InterruptedError
+
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        DeliveryStream(mart, [stop], options=options).catch_up()
+
+
 def files_per_product(spark, folder: str) -> dict[str | None, int]:
     stored = spark.read.parquet(folder).select(NAME, "_metadata.file_path")
     return dict(stored.groupBy(NAME).agg(F.count_distinct("file_path")).collect())
@@ -201,3 +220,26 @@ def test_known_crowded_names_change_no_row(spark, mart):
     for cells in crowded.values():
         batch.clean(rows, mart.zone, crowded=cells)
         assert_rows(read_zone(spark, mart.zone), clean_listings(rows).collect())
+
+
+def test_a_restart_spreads_hot_products_without_a_new_count(spark, mart, many_tasks, name_counts):
+    rows = [*sightings_of(None, 5000), *sightings_of("Lamp", 30), (None,) * 10] * 2
+    land_each(mart, [CABLE_ROW], rows)
+    stop_in_the_first_delivery(mart, **LANDED_DELIVERY_OPTIONS)
+    DeliveryStream(mart, [lambda *_: None], options=LANDED_DELIVERY_OPTIONS).catch_up()
+    assert len(name_counts) == 1
+    assert files_per_product(spark, mart.zone) == {None: 9, "Lamp": 1}
+    assert_rows(read_zone(spark, mart.zone), clean_listings(feed(spark, rows)).collect())
+
+
+def test_a_restart_looks_again_at_deliveries_that_changed_meanwhile(spark, mart, name_counts):
+    for name, rows in [("1", [CABLE_ROW]), ("2", [CABLE_ROW]), ("3", []), ("4", [CABLE_ROW])]:
+        write_csv(Path(mart.landing, f"{name}.csv"), rows)
+    stop_in_the_first_delivery(mart)
+    write_csv(Path(mart.landing, "2.csv"), [])
+    write_csv(Path(mart.landing, "4.csv"), SHOP_ROWS)
+    applied = []
+    DeliveryStream(mart, [lambda _, delivery: applied.append(delivery.name)]).catch_up()
+    assert applied == ["1.csv", "4.csv"]
+    assert len(name_counts) == 2
+    assert_rows(read_zone(spark, mart.zone), clean_listings(feed(spark, SHOP_ROWS)).collect())
