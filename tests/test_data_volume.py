@@ -243,3 +243,35 @@ def test_a_restart_looks_again_at_deliveries_that_changed_meanwhile(spark, mart,
     assert applied == ["1.csv", "4.csv"]
     assert len(name_counts) == 2
     assert_rows(read_zone(spark, mart.zone), clean_listings(feed(spark, SHOP_ROWS)).collect())
+
+
+def test_a_growing_backlog_is_cleaned_by_more_tasks(spark, mart, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    stream, tasks = DeliveryStream(mart, task_bytes=20_000), []
+    for count in (1000, 8000):
+        rows = [row for number in range(count) for row in sightings_of(f"Cable {number}", 2)]
+        rows += [*SHOP_ROWS, (None,) * 10, *sightings_of("", 2)] * 2
+        write_csv(Path(mart.landing, f"{count}a.csv"), [CABLE_ROW])
+        write_csv(Path(mart.landing, f"{count}b.csv"), rows)
+        stream.catch_up()
+        tasks.append(sum("month=9" in name for name in data_files(mart.zone)))
+        assert_rows(read_zone(spark, mart.zone), clean_listings(feed(spark, rows)).collect())
+    assert tasks[1] >= 4 * tasks[0]
+
+
+def test_the_stream_reads_in_small_tasks_and_leaves_the_session_alone(spark, mart, configure):
+    configure({"spark.sql.files.openCostInBytes": "1"})
+    parts = 3 * spark.sparkContext.defaultParallelism
+    for part in range(parts):
+        write_csv(Path(mart.landing, f"1/part-{part}.csv"), sightings_of("Cable", 100))
+    settings, seen = spark.conf.getAll, []
+
+    class Watched(DeliveryStream):
+        def _apply_batch(self, rows, batch_id) -> None:
+            super()._apply_batch(rows, batch_id)
+            tasks = rows.select(F.spark_partition_id()).distinct().count()
+            seen.append((tasks, len(spark.streams.active), spark.conf.getAll))
+
+    Watched(mart, task_bytes=10_000).catch_up()
+    assert seen == [(parts, 1, settings)]
+    assert read_zone(spark, mart.zone).count() == 100
