@@ -275,3 +275,10 @@ def test_the_stream_reads_in_small_tasks_and_leaves_the_session_alone(spark, mar
     Watched(mart, task_bytes=10_000).catch_up()
     assert seen == [(parts, 1, settings)]
     assert read_zone(spark, mart.zone).count() == 100
+
+
+def test_a_load_is_logged_in_one_shuffle_that_counts_null_keys_too(mart, written_plans):
+    land_each(mart, [(None,) * 10] * 2, [CABLE_ROW] * 2)
+    DeliveryStream(mart, UP_TO["warehouse"], options=LANDED_DELIVERY_OPTIONS).catch_up()
+    assert_rows(read_load_log(mart).drop("delivery"), [(1, 1, 1, None), (2, 2, 2, 12.0)])
+    assert written_plans[mart.folder("load_log")].count("Exchange") == 1
